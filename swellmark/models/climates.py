@@ -53,7 +53,7 @@ def _with_distances(clustered: DataFrame, k: int) -> tuple[DataFrame, list[int]]
     axes = range(len(TRAITS))
     point = F.col("point")
     means = dict(clustered.groupBy("cluster_no").agg(F.array(*[F.avg(point[axis]) for axis in axes])).collect())
-    centre = F.lit([means.get(number) for number in range(k)]).cast("array<array<double>>")[F.col("cluster_no")]
+    centre = F.get(F.lit([means.get(number) for number in range(k)]).cast("array<array<double>>"), "cluster_no")
     distance = F.sqrt(sum((point[axis] - centre[axis]) ** 2 for axis in axes))
     return clustered.withColumn("distance", distance), [number for number in range(k) if number not in means]
 

@@ -35,5 +35,9 @@ def forecast_temperature(good: DataFrame, learn_before: int) -> DataFrame:
     step = fit_median(cases.where(is_past), list(offsets), "step", RESOLUTION_KELVIN)
     forecast = previous if step is None else F.col("anchor") + step
     return cases.where(~is_past).select(
-        "station", "hour_ts", F.col("value").alias("actual"), previous.alias("previous_value"), forecast.alias("forecast")
+        "station",
+        "hour_ts",
+        F.col("value").alias("actual"),
+        previous.alias("previous_value"),
+        forecast.alias("forecast"),
     )

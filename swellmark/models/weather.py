@@ -97,7 +97,8 @@ def _hourly_anomalies(good: DataFrame) -> DataFrame:
     return (
         resample(good, [1])
         .where(F.col("mean").isNotNull())
-        .select(*SERIES, "mean", F.col("bucket_ts").alias("hour_ts"), F.month(utc_date(F.col("bucket_ts"))).alias("month"))
+        .withColumnRenamed("bucket_ts", "hour_ts")
+        .withColumn("month", F.month(utc_date(F.col("hour_ts"))))
         .withColumn("origin", F.when(circular, prevailing).otherwise(0.0))
         .withColumn("level", F.when(circular, signed_turn(F.col("mean") - F.col("origin"))).otherwise(F.col("mean")))
         .withColumn("mid_rank", mid_rank)

@@ -57,8 +57,8 @@ def nearest(homes: DataFrame, k: int = 3) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*keys).orderBy("distance_km", "neighbour"))
         return candidates.withColumn("place", place).where(F.col("place") <= n)
 
-    around_site = closest(probes.join(found, ["level", "cell"]).select(*SITE, "neighbour", km.alias("distance_km")), SITE, k + 1)
-    others = homes.join(around_site, SITE).where(F.col("station") != F.col("neighbour"))
+    around_site = probes.join(found, ["level", "cell"]).select(*SITE, "neighbour", km.alias("distance_km"))
+    others = homes.join(closest(around_site, SITE, k + 1), SITE).where(F.col("station") != F.col("neighbour"))
     return closest(others, ["station"], k).select("station", "place", "neighbour", "distance_km")
 
 

@@ -24,7 +24,8 @@ def monthly_profiles(current: DataFrame) -> DataFrame:
         .agg(pearson(F.col("value"), F.col("previous")).alias("autocorr"))
     )
     described = describe_counts(count_readings(months, SERIES_MONTH), SERIES_MONTH, *_counts(), sort_limit=None)
-    return label_months(described.join(autocorrelations, SERIES_MONTH).select(*SERIES_MONTH, *_statistics(), "autocorr"))
+    profiles = described.join(autocorrelations, SERIES_MONTH)
+    return label_months(profiles.select(*SERIES_MONTH, *_statistics(), "autocorr"))
 
 
 def fleet_profiles(deliveries: DataFrame) -> DataFrame:

@@ -47,7 +47,8 @@ def of_fields(deliveries: DataFrame, *field_names: str) -> DataFrame:
 
 def side_by_side(values: DataFrame, keys: list[str], **fields: str) -> DataFrame:
     """One row per ``keys``, with the ``value`` of each given field in the column that its keyword names."""
-    columns = [F.max(F.when(F.col("field_name") == field, F.col("value"))).alias(name) for name, field in fields.items()]
+    field_name, value = F.col("field_name"), F.col("value")
+    columns = [F.max(F.when(field_name == field, value)).alias(name) for name, field in fields.items()]
     return of_fields(values, *fields.values()).groupBy(*keys).agg(*columns)
 
 

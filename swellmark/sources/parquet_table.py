@@ -62,8 +62,8 @@ class ParquetTable:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into and leave the others alone."""
-        writer = rows.hint("rebalance", self.partition).write.option("partitionOverwriteMode", "dynamic").partitionBy(self.partition)
-        writer.parquet(self.location.uri, mode="overwrite")
+        writer = rows.hint("rebalance", self.partition).write.option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(self.partition).parquet(self.location.uri, mode="overwrite")
 
     def merge(self, rows: DataFrame, keys: Sequence[str], outdated: DataFrame | None = None) -> None:
         """Put ``rows`` in place of the stored rows that have the same keys.

@@ -33,5 +33,6 @@ def stream_convert_source_files(
             write_lines(converted_lines(stretches), root)
             manifest.append(conversion_summary(stretches).withColumn("month", month))
 
-    process_available(stream_table(spark, data_dir, "source_files", files_per_batch), root / "conversion_stream", convert)
+    arrivals = stream_table(spark, data_dir, "source_files", files_per_batch)
+    process_available(arrivals, root / "conversion_stream", convert)
     return manifest.read().drop("month")

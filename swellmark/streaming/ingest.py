@@ -64,9 +64,9 @@ def stream_profile_alerts(
 
     def raise_alerts(batch: DataFrame, _batch_id: int) -> None:
         z_score = ((F.col("raw_value") - F.col("mean")) / F.col("stddev")).alias("z_score")
-        scored = join_facts(batch, baselines, BASELINE, "reading_id")
-        far = scored.select("reading_id", *READING, "raw_value", "profile_path", z_score).where(F.abs("z_score") > sigmas)
-        with cached(with_calendar(far)) as raised:
+        matched = join_facts(batch, baselines, BASELINE, "reading_id")
+        scored = matched.select("reading_id", *READING, "raw_value", "profile_path", z_score)
+        with cached(with_calendar(scored.where(F.abs("z_score") > sigmas))) as raised:
             append_once(alerts, raised)
 
     process_available(values, root, raise_alerts)

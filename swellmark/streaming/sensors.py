@@ -35,7 +35,7 @@ def stream_latest_values(
     )
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch) as changed:
+        with cached(batch.repartition("bucket")) as changed:
             latest.merge(changed, SERIES)
 
     process_available(newest, root, upsert, output_mode="update")

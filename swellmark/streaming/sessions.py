@@ -57,7 +57,11 @@ def _pieces(batch: DataFrame, new_times: DataFrame, max_gap: int) -> DataFrame:
         batch.groupBy("station", slot, "field_name")
         .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
         .groupBy("station", "slot")
-        .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.collect_list("field_name").alias("fields"))
+        .agg(
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.collect_list("field_name").alias("fields"),
+        )
         .join(new_times.groupBy("station", slot).count(), ["station", "slot"], "left")
         .withColumn("n_times", F.zeroifnull("count"))
         .select(PIECE)
