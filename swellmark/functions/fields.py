@@ -32,7 +32,8 @@ def quantity_of(field_name: Column) -> Column:
 
 def sensor_number(field_name: Column) -> Column:
     """The n of ``<quantity>.<n>``; null for a name of any other form."""
-    return F.when(field_name.rlike(r"\.[1-9][0-9]{0,8}\z"), leaf_of(field_name).try_cast("int"))
+    digits = leaf_of(field_name)
+    return F.when(field_name.contains(".") & digits.rlike(r"^[1-9][0-9]{0,8}\z"), digits.try_cast("int"))
 
 
 def is_direction(field_name: Column) -> Column:

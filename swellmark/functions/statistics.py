@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 # Hourly means of a constant series differ by rounding; a span up to this counts as constant.
@@ -34,16 +34,22 @@ QUANTILE_NUMERATOR = (0.010328, 0.802853, 2.515517)
 QUANTILE_DENOMINATOR = (0.001308, 0.189269, 1.432788, 1.0)
 
 
-def span(value: Column) -> Column:
+def over(aggregate: Column, window: WindowSpec | None) -> Column:
+    """An aggregate over ``window`` or, without one, over the group."""
+    return aggregate.over(window) if window else aggregate
+
+
+def span(value: Column, window: WindowSpec | None = None) -> Column:
     """Aggregate: the distance from the smallest value to the largest."""
-    return F.max(value) - F.min(value)
+    return over(F.max(value), window) - over(F.min(value), window)
 
 
-def pearson(x: Column, y: Column, constant_span: float = 0.0) -> Column:
+def pearson(x: Column, y: Column, constant_span: float = 0.0, window: WindowSpec | None = None) -> Column:
     """Aggregate: the correlation over pairs without null; null if a side spans at most ``constant_span``."""
     x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
-    correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    return F.when((span(x) > constant_span) & (span(y) > constant_span), clip(correlation, -1.0, 1.0))
+    spread = over(F.stddev_pop(x), window) * over(F.stddev_pop(y), window)
+    correlation = clip(F.try_divide(over(F.covar_pop(x, y), window), spread), -1.0, 1.0)
+    return F.when((span(x, window) > constant_span) & (span(y, window) > constant_span), correlation)
 
 
 def clip(value: Column, low: Column | float, high: Column | float) -> Column:

@@ -16,7 +16,12 @@ NUMBER_PATTERN = r"(?:[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++
 
 def parse_number(text: Column) -> Column:
     """A plain decimal, ``inf`` or ``-inf`` as a double; null for any other text."""
-    return F.when(text.rlike(rf"^{NUMBER_PATTERN}\z"), text.try_cast("double"))
+    return _to_double(text, text.rlike(rf"^{NUMBER_PATTERN}\z"))
+
+
+def cell_number(cell: Column) -> Column:
+    """A cell that is known to be a number or null, as a double."""
+    return _to_double(cell, ~cell.isin(*NULL_CELLS))
 
 
 def parse_finite(text: Column) -> Column:
@@ -79,11 +84,16 @@ def csv_line(first: Column, cells: Column) -> Column:
     return F.array_join(F.concat(F.array(first.cast("string")), cells), ",", "")
 
 
-def count_fields(header: Column) -> Column:
-    """How many cells follow the first one in a written header line."""
-    return F.regexp_count(F.regexp_replace(header, '"[^"]*"', ""), F.lit(","))
-
-
 def list_or_empty(elements: Column) -> Column:
     """A list, with null counting as empty."""
     return F.coalesce(elements, F.array())
+
+
+def _to_double(text: Column, is_number: Column) -> Column:
+    # Three cells in four are flags, a digit or a byte literal, and are settled before the slow tests.
+    is_digit = (F.octet_length(text) == 1) & text.between("0", "9")
+    return (
+        F.when(is_digit, text.try_cast("int").cast("double"))
+        .when(text.startswith("b"), None)
+        .when(is_number, text.try_cast("double"))
+    )

@@ -25,8 +25,8 @@ def cluster_climates(values: DataFrame, n_clusters: int = N_CLUSTERS, seed: int
     k = points.select("point").distinct().limit(n_clusters).count()
 
     clustered, missing = _with_distances(_assign(points, k, seed), k)
-    while missing:
-        clustered, missing = _with_distances(_found_cluster(clustered, missing[0]), k)
+    for number in missing:
+        clustered, _ = _with_distances(_found_cluster(clustered, number), k)
     closest_first = Window.partitionBy("cluster_no").orderBy("distance", "station")
     typical = clustered.withColumn("place", F.row_number().over(closest_first)).where(F.col("place") == 1)
     return clustered.join(typical.select("station", "place"), "station", "left").select(

@@ -22,9 +22,7 @@ NARROWEST = 0.01
 BIN_WIDTH = 0.005
 MAX_STEPS = 200
 CONVERGED = 1e-4
-FIT_SCHEMA = """
-    station string, field_name string, low_weight double,
-    low_centre double, low_width double, high_centre double, high_width double"""
+FIT_SCHEMA = "low_weight double, low_centre double, low_width double, high_centre double, high_width double"
 
 
 def fit_mixtures(values: DataFrame) -> DataFrame:
@@ -40,12 +38,17 @@ def fit_mixtures(values: DataFrame) -> DataFrame:
     def standardized(facts: DataFrame) -> DataFrame:
         return join_facts(counts, facts, SERIES, "num_value").withColumn("z", (F.col("num_value") - mean) / stddev)
 
-    bins = (
+    bin_sums = F.array(F.sum(n_rows), F.sum(n_rows * z), F.sum(n_rows * z * z))
+    fits = materialize(
         standardized(moments)
         .groupBy(*SERIES, F.ceil(z / BIN_WIDTH).alias("bin"))
-        .agg(F.sum(n_rows).alias("n"), F.sum(n_rows * z).alias("total"), F.sum(n_rows * z * z).alias("squares"))
+        .agg(bin_sums.alias("sums"))
+        .groupBy(*SERIES)
+        .agg(F.flatten(F.sort_array(F.collect_list(F.struct("bin", "sums"))).sums).alias("histogram"))
+        .withColumn("fit", F.pandas_udf(_fit_histograms, FIT_SCHEMA)("histogram"))
+        .select(*SERIES, "fit.*")
+        .join(moments, SERIES)
     )
-    fits = materialize(bins.groupBy(*SERIES).applyInPandas(_fit_bins, FIT_SCHEMA).join(moments, SERIES))
     gains = standardized(fits).groupBy(*SERIES).agg((F.sum(n_rows * _log_gain(z)) / F.sum(n_rows)).alias("gain"))
 
     def in_units(side: str) -> list[Column]:
@@ -64,10 +67,16 @@ def _log_gain(z: Column) -> Column:
     return F.greatest(low, high) + F.zeroifnull(F.log1p(F.exp(-F.abs(low - high)))) + z * z / 2
 
 
-def _fit_bins(bins: pd.DataFrame) -> pd.DataFrame:
-    """Run from several starts at once and keep the best. Arrays are indexed by start, component and bin."""
-    sums = bins[["n", "total", "squares"]].to_numpy(float)[bins["bin"].argsort()]
-    sums /= sums[:, 0].sum()
+def _fit_histograms(histograms: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([_fit_bins(histogram.reshape(-1, 3)) for histogram in histograms])
+
+
+def _fit_bins(bins: np.ndarray) -> list[float]:
+    """Fit bins of count, sum and sum of squares from several starts at once, and keep the best.
+
+    Arrays are indexed by start, component and bin.
+    """
+    sums = bins / bins[:, 0].sum()
     share = sums[:, 0]
     bin_moments = sums.T / share
     z = bin_moments[1]
@@ -89,5 +98,4 @@ def _fit_bins(bins: pd.DataFrame) -> pd.DataFrame:
     best = likelihood.argmax()
     low, high = centre[best].argsort()
     width = np.sqrt(variance[best])
-    fit = [min(weight[best, low], 1.0), centre[best, low], width[low], centre[best, high], width[high]]
-    return pd.DataFrame([[bins["station"].iloc[0], bins["field_name"].iloc[0], *fit]])
+    return [min(weight[best, low], 1.0), centre[best, low], width[low], centre[best, high], width[high]]

@@ -3,6 +3,10 @@
 The number of passes grows with the logarithm of a component's size, not with its diameter.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,13 +18,28 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
     Roots themselves, and so all nodes without an edge to another, have no row.
     """
-    ends = edges.where(F.col("a") != F.col("b"))
-    downward = materialize(ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct())
+    downward = _contract(edges.select(F.col("a").alias("node"), F.col("b").alias("root")))
     while not _is_settled(downward):
-        downward = materialize(_small_star(_large_star(downward)))
+        downward = _contract(_small_star(_large_star(downward)))
     return downward
 
 
+def _contract(edges: DataFrame) -> DataFrame:
+    return materialize(edges.mapInPandas(_batch_stars, edges.schema).distinct())
+
+
+def _batch_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Replace each batch of edges by stars that connect the same nodes: a map-side combine that saves passes."""
+    for edges in batches:
+        ends, nodes = pd.factorize(edges.to_numpy().ravel(), sort=True)
+        a, b, root = ends[::2], ends[1::2], np.arange(len(nodes))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root != root[root]).any():
+                root = root[root]
+        yield pd.DataFrame({"node": nodes, "root": nodes[root]}).query("node != root")
+
+
 def _both_ways(downward: DataFrame) -> DataFrame:
     return downward.selectExpr("stack(2, node, root, root, node) as (centre, other)")
 
@@ -41,4 +60,4 @@ def _small_star(downward: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the least of them."""
     least = downward.groupBy("node").agg(F.min("root").alias("least"))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return downward.join(least, "node").select(moved.alias("node"), F.col("least").alias("root")).distinct()
+    return downward.join(least, "node").select(moved.alias("node"), F.col("least").alias("root"))

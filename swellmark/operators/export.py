@@ -7,8 +7,7 @@ from swellmark.functions.fields import TIME_FIELDS
 from swellmark.functions.paths import OBSERVATION
 from swellmark.functions.times import DAY, datetime_text, floor_to, month_label, month_of
 from swellmark.functions.values import csv_cell, csv_line
-
-STATION_DAY = ["station", "day"]
+from swellmark.operators.readings import STATION_DAY
 
 
 def wide_rows(current: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from swellmark.functions.statistics import clip, most_frequent
+from swellmark.functions.statistics import clip, most_frequent, over
 from swellmark.operators.partitioning import join_facts
 from swellmark.workspace import materialize
 
@@ -56,15 +56,11 @@ def _groups_fit(counts: DataFrame, keys: Sequence[str], limit: int) -> bool:
 
 def _group_totals(window: WindowSpec | None = None) -> list[Column]:
     """``group_size`` and ``group_mean``, as aggregates or over ``window``."""
-
-    def total(aggregate: Column) -> Column:
-        return aggregate.over(window) if window else aggregate
-
     value = F.col("num_value")
-    mean = total(F.sum(value * F.col("n_rows"))) / total(F.sum(_weight()))
+    mean = over(F.sum(value * F.col("n_rows")), window) / over(F.sum(_weight()), window)
     # Clipping undoes rounding, so that a constant group has exactly its value as mean and no spread.
-    mean = clip(mean, total(F.min(value)), total(F.max(value)))
-    return [total(F.count("*")).alias("group_size"), mean.alias("group_mean")]
+    mean = clip(mean, over(F.min(value), window), over(F.max(value), window))
+    return [over(F.count("*"), window).alias("group_size"), mean.alias("group_mean")]
 
 
 def _reaches_middles(ordered: WindowSpec, weight: Column) -> tuple[Column, Column]:

@@ -28,10 +28,12 @@ def similar_pairs(catalog: DataFrame, threshold: float = 0.9, tile_size: int = T
 
     size = F.size("fields")
     prefix = F.slice("fields", 1, (size - F.ceil(size * threshold - 1e-9) + 1).cast("int"))
-    members = _rarest_first(_layouts(catalog)).select("*", F.posexplode(prefix).alias("depth", "bucket"))
-    n_tiles = members.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
+    layouts = materialize(_rarest_first(_layouts(catalog)))
+    members = layouts.select("layout", F.posexplode(prefix).alias("depth", "bucket"))
+    shared_buckets = members.groupBy("bucket").count().where(F.col("count") > 1)
     return (
-        members.join(n_tiles, "bucket")
+        members.join(shared_buckets.select("bucket", F.ceil(F.col("count") / tile_size).alias("n_tiles")), "bucket")
+        .join(layouts.hint("merge"), "layout")
         .withColumn("tile", F.pmod(F.xxhash64("layout"), "n_tiles"))
         .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
         .withColumns({"low_tile": F.least("tile", "other_tile"), "high_tile": F.greatest("tile", "other_tile")})

@@ -5,6 +5,7 @@ pairs just as great-circle ones do, and the poles and longitude 180 need no spec
 """
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -66,36 +67,64 @@ def link_groups(homes: DataFrame, link_km: float = LINK_KM, tile_size: int = TIL
     """Group stations by chains of links of at most ``link_km``, and count each station's links.
 
     Cells are so small that all stations in one are linked, so groups are components of the graph of
-    cells. Nearby cells are compared tile by tile, and only counts leave the task, never pairs.
+    cells, whose size the Earth's surface bounds.
+    """
+    links = materialize(_count_links(homes, chord_length(link_km), tile_size))
+    cell, other_cell = F.col("cell").cast("string"), F.col("other_cell").cast("string")
+    roots = component_roots(links.select(cell.alias("a"), other_cell.alias("b")).distinct())
+    stations = (
+        links.groupBy("station", cell.alias("node"))
+        .agg((F.sum("n_within") - 1).alias("n_links"))
+        .join(roots, "node", "left")
+        .withColumn("root", F.coalesce("root", "node"))
+    )
+    groups = stations.groupBy("root").agg(F.min("station").alias("group_name"), F.count("*").alias("group_size"))
+    return stations.join(groups, "root").select("station", "group_name", "group_size", "n_links")
+
+
+def _count_links(homes: DataFrame, reach: float, tile_size: int) -> DataFrame:
+    """For each station in its ``cell``, how many stations of each ``other_cell`` lie within reach.
+
+    A cell whose bounding box lies wholly in or out of reach is settled by its count. The others are
+    searched tile by tile, and only counts leave the task, never pairs.
     """
-    reach = chord_length(link_km)
     size = F.lit(reach / math.sqrt(3) * (1 - 1e-6))
     points = homes.withColumns(unit_vector(F.col("latitude"), F.col("longitude"))).withColumn("cell", _cell(size))
-    n_tiles = points.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
+    others = points.withColumnRenamed("cell", "other_cell")
+    cells = others.groupBy("other_cell").agg(
+        F.count("*").alias("n_within"),
+        F.ceil(F.count("*") / tile_size).alias("n_tiles"),
+        F.struct(*[F.min(axis).alias(axis) for axis in AXES]).alias("low"),
+        F.struct(*[F.max(axis).alias(axis) for axis in AXES]).alias("high"),
+    )
     tiles = (
-        points.join(n_tiles, "cell")
-        .groupBy(F.col("cell").alias("other_cell"), F.pmod(F.xxhash64("station"), "n_tiles").alias("tile"))
+        others.join(cells, "other_cell")
+        .groupBy("other_cell", F.pmod(F.xxhash64("station"), "n_tiles").alias("tile"))
         .agg(F.collect_list(F.struct(*AXES)).alias("members"))
     )
-    linked = F.filter("members", lambda other: sum((other[axis] - F.col(axis)) ** 2 for axis in AXES) <= reach**2)
-    links = materialize(
-        points.withColumn("other_cell", _cells_within(F.lit(reach), size))
-        .join(n_tiles.withColumnRenamed("cell", "other_cell"), "other_cell")
+
+    def in_reach(offsets: Iterable[Column]) -> Column:
+        return sum(offset**2 for offset in offsets) <= reach**2
+
+    to_box = [(F.col("low")[axis] - F.col(axis), F.col(axis) - F.col("high")[axis]) for axis in AXES]
+    some_in_reach = in_reach(F.greatest(*sides, F.lit(0.0)) for sides in to_box)
+    all_in_reach = in_reach(F.least(*sides) for sides in to_box)
+    linked = F.filter("members", lambda member: in_reach(member[axis] - F.col(axis) for axis in AXES))
+
+    nearby = points.withColumn("other_cell", _cells_within(F.lit(reach), size)).join(cells, "other_cell")
+    searched = (
+        nearby.where(some_in_reach & ~all_in_reach)
         .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
-        .join(tiles.hint("shuffle_hash"), ["other_cell", "tile"])
+        .join(tiles, ["other_cell", "tile"])
+        .withColumn("n_within", F.size(linked))
+    )
+    return (
+        nearby.where(all_in_reach)
+        .unionByName(searched.select(nearby.columns))
         .groupBy("station", "cell", "other_cell")
-        .agg(F.sum(F.size(linked)).alias("n_within"))
+        .agg(F.sum("n_within").alias("n_within"))
         .where(F.col("n_within") > 0)
     )
-    roots = component_roots(links.select(F.col("cell").alias("a"), F.col("other_cell").alias("b")))
-    stations = (
-        links.groupBy("station", F.col("cell").alias("node"))
-        .agg((F.sum("n_within") - 1).alias("n_links"))
-        .join(roots, "node", "left")
-        .withColumn("root", F.coalesce("root", "node"))
-    )
-    groups = stations.groupBy("root").agg(F.min("station").alias("group_name"), F.count("*").alias("group_size"))
-    return stations.join(groups, "root").select("station", "group_name", "group_size", "n_links")
 
 
 def _cell_size() -> Column:

@@ -8,19 +8,20 @@ than its cells.
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swellmark.functions.paths import OBSERVATION
 from swellmark.functions.statistics import most_frequent
 from swellmark.functions.times import HOUR
 from swellmark.functions.values import cell_or_null
-from swellmark.operators.ordered import with_previous
+from swellmark.operators.ordered import with_previous, with_row_number
 from swellmark.operators.partitioning import task_count
 from swellmark.workspace import materialize
 
-# A month of one-minute rows fits into one block.
-BLOCK_LINES = 65_536
+BLOCK_LINES = 1024
+# A file with more lines is *long*: no task may hold all of it. A month of minutes is not long.
+LONG_FILE_LINES = 65_536
 BLOCK = ["file_path", "block"]
 FIELD = ["file_path", "pos"]
 
@@ -32,8 +33,15 @@ class ObservationFiles:
     ``only`` restricts the files to its ``file_path`` column.
     """
 
-    def __init__(self, lines: DataFrame, only: DataFrame | None = None, block_lines: int = BLOCK_LINES) -> None:
-        self.block_lines = block_lines
+    def __init__(
+        self,
+        lines: DataFrame,
+        only: DataFrame | None = None,
+        *,
+        block_lines: int = BLOCK_LINES,
+        long_file_lines: int = LONG_FILE_LINES,
+    ) -> None:
+        self._long_file_lines = long_file_lines
         self._n_tasks = task_count(lines)
         if only is not None:
             lines = lines.join(only, "file_path", "left_semi")
@@ -41,7 +49,7 @@ class ObservationFiles:
 
     @cached_property
     def has_long_files(self) -> bool:
-        """Whether any file has more than one block."""
+        """Whether any file has more than ``long_file_lines`` lines."""
         return not self._blocks.where("is_long").isEmpty()
 
     @cached_property
@@ -49,11 +57,6 @@ class ObservationFiles:
         """One row per file, with its ``field_names``."""
         return self._blocks.where("has_header").select("file_path", "field_names")
 
-    @cached_property
-    def fields(self) -> DataFrame:
-        """One row per file and field: ``pos`` from 1 and ``field_name``."""
-        return explode_fields(self.headers, ["file_path"], field_name="field_names")
-
     @cached_property
     def lines(self) -> DataFrame:
         """Every line with its ``line_kind``: header, empty, bad_time, too_many_cells or data."""
@@ -64,7 +67,7 @@ class ObservationFiles:
 
         The columns of ``per_file`` are attached block by block, so that no file is a hot join key.
         """
-        blocks = self._blocks if per_file is None else self._blocks.join(per_file, "file_path")
+        blocks = self._blocks if per_file is None else self._blocks.join(per_file.hint("merge"), "file_path")
         padding = F.repeat(F.lit(","), F.col("n_fields") - F.col("n_commas"))
         cells = F.slice(F.split(F.concat("line_text", padding), ","), 2, F.col("n_fields"))
         ts = F.substring_index("line_text", ",", 1).try_cast("bigint")
@@ -74,16 +77,19 @@ class ObservationFiles:
     @cached_property
     def _blocks(self) -> DataFrame:
         """One row per block, each with its file's header."""
-        whole_file = Window.partitionBy("file_path")
+        files = self._lines.groupBy("file_path").agg(
+            F.min(F.struct("line_no", "block", "line_text")).alias("header"),
+            (F.count("*") > self._long_file_lines).alias("is_long"),
+        )
         names = F.split("header.line_text", ",")
         return materialize(
-            self._lines.groupBy(*BLOCK)
-            .agg(F.min(F.struct("line_no", "line_text")).alias("opener"))
-            .withColumns({"header": F.min("opener").over(whole_file), "n_blocks": F.count("*").over(whole_file)})
+            self._lines.select(BLOCK)
+            .distinct()
+            .join(files.hint("merge"), "file_path")
             .select(
                 *BLOCK,
-                (F.col("opener") == F.col("header")).alias("has_header"),
-                (F.col("n_blocks") > 1).alias("is_long"),
+                "is_long",
+                (F.col("block") == F.col("header.block")).alias("has_header"),
                 F.col("header.line_no").alias("header_line"),
                 F.slice(names, 2, F.size(names)).alias("field_names"),
                 (F.size(names) - 1).alias("n_fields"),
@@ -99,23 +105,34 @@ class ObservationFiles:
             .when(F.col("n_commas") > F.col("n_fields"), "too_many_cells")
             .otherwise("data")
         )
+        # Headers compress so well that their size on disk would lure Spark into a huge broadcast.
         return (
             self._lines.repartition(self._n_tasks, *BLOCK)
-            .join(blocks.hint("shuffle_hash"), BLOCK)
+            .join(blocks.hint("merge"), BLOCK)
             .withColumn("n_commas", F.octet_length(text) - F.octet_length(F.replace(text, F.lit(","))))
             .withColumn("line_kind", kind)
             .drop("has_header", "header_line")
         )
 
 
-def explode_fields(rows: DataFrame, keep: Sequence[str], **lists: str | Column) -> DataFrame:
-    """One row per field of each row: ``pos`` from 1 and, under each keyword, that list's element."""
-    zipped = rows.withColumns({name: F.col(c) if isinstance(c, str) else c for name, c in lists.items()})
-    return zipped.select(*keep, F.posexplode(F.arrays_zip(*lists)).alias("index", "field")).select(
-        *keep, (F.col("index") + 1).alias("pos"), "field.*"
+def explode_fields(rows: DataFrame, keep: Sequence[str], **lists: str) -> DataFrame:
+    """One row per element of the first list: ``pos`` from 1 and, under each keyword, that list's element."""
+    (first_name, first_list), *others = lists.items()
+    # A plain explode makes Spark compute the list a second time, only to see whether it is empty.
+    cells = rows.select("*", F.posexplode_outer(first_list).alias("index", "element"))
+    return cells.where(F.col("index").isNotNull()).select(
+        *keep,
+        (F.col("index") + 1).alias("pos"),
+        F.col("element").alias(first_name),
+        *[F.get(elements, "index").alias(name) for name, elements in others],
     )
 
 
+def number_rows(rows: DataFrame) -> DataFrame:
+    """Add ``row_no``, which counts a file's data rows from 1 and ignores the lines between them."""
+    return with_row_number(rows, ["file_path"], "block", ["line_no"], "row_no")
+
+
 def long_cells(files: ObservationFiles) -> DataFrame:
     """One row per data row and field, with the cell's text and the file's station and month."""
     rows = files.rows().withColumns(OBSERVATION.parse().parts("station", "year_month"))

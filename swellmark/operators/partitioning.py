@@ -33,4 +33,4 @@ def join_facts(rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by
         return rows.join(F.broadcast(facts), list(keys))
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(core_count(rows))))
     copies = salted.select(*keys, "salt").distinct().join(facts, list(keys))
-    return salted.join(copies.hint("shuffle_hash"), [*keys, "salt"]).drop("salt")
+    return salted.join(copies.hint("merge"), [*keys, "salt"]).drop("salt")

@@ -1,5 +1,7 @@
 """Exact statistics and distribution tests on the values of current readings."""
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,19 +14,17 @@ from swellmark.workspace import materialize
 
 CLIP_SIGMAS = 3.0
 CLIP_PASSES = 10
+CLIPPED_SCHEMA = """
+    n_values bigint, n_left bigint, n_rounds int, mean double, stddev double, min_value double, max_value double"""
 
 
 def monthly_profiles(current: DataFrame) -> DataFrame:
     """The profile of every series and month. An invalid reading breaks both of its lag-1 pairs."""
-    months = current.select(*SERIES_MONTH, "ts", "value")
-    previous = F.lag("value").over(Window.partitionBy(*SERIES_MONTH).orderBy("ts"))
-    autocorrelations = (
-        months.withColumn("previous", previous)
-        .groupBy(*SERIES_MONTH)
-        .agg(pearson(F.col("value"), F.col("previous")).alias("autocorr"))
-    )
-    described = describe_counts(count_readings(months, SERIES_MONTH), SERIES_MONTH, *_counts(), sort_limit=None)
-    profiles = described.join(autocorrelations, SERIES_MONTH)
+    month = Window.partitionBy(*SERIES_MONTH)
+    keys = [*SERIES_MONTH, "autocorr"]
+    paired = current.withColumn("previous", F.lag("value").over(month.orderBy("ts")))
+    correlated = paired.withColumn("autocorr", pearson(F.col("value"), F.col("previous"), window=month))
+    profiles = describe_counts(count_readings(correlated, keys), keys, *_counts(), sort_limit=None)
     return label_months(profiles.select(*SERIES_MONTH, *_statistics(), "autocorr"))
 
 
@@ -56,7 +56,7 @@ def distances_from_normal(values: DataFrame) -> DataFrame:
     value, n_rows, n_values = F.col("num_value"), F.col("n_rows"), F.col("n_values")
     deviation, expected, at_or_below = value - F.col("mean"), F.col("expected"), F.col("at_or_below")
     steps = (
-        count_readings(values, SERIES_MONTH)
+        count_readings(values.repartition(*SERIES_MONTH), SERIES_MONTH)
         .withColumns(
             {
                 "n_values": F.sum(n_rows).over(whole_month),
@@ -106,30 +106,15 @@ def monthly_drift(values: DataFrame) -> DataFrame:
 def sigma_clipped(values: DataFrame, sigmas: float = CLIP_SIGMAS, passes: int = CLIP_PASSES) -> DataFrame:
     """Per series and month, statistics after repeatedly dropping values beyond ``sigmas`` deviations.
 
-    All passes run on the month's frequency table, inside one stage.
+    Each month stops as soon as a pass drops nothing, which a chain of Spark stages could not do.
     """
-    month = Window.partitionBy(*SERIES_MONTH)
-    value, n_rows, n_left = F.col("num_value"), F.col("n_rows"), F.col("n_left")
-    deviation = value - F.col("mean")
-    totals = {
-        "n_left": F.sum(n_rows).over(month),
-        "mean": F.sum(n_rows * value).over(month) / F.sum(n_rows).over(month),
-        "n_rounds": F.col("n_rounds") + (F.sum(n_rows).over(month) < n_left).cast("int"),
-    }
-    # A lone distinct value has no spread, whatever rounding does to its mean.
-    squares = F.when(n_rows == n_left, 0.0).otherwise(F.sum(n_rows * deviation**2).over(month))
-    stddev = F.sqrt(F.try_divide(squares, n_left - 1))
-    stays = (n_rows == n_left) | (F.abs(deviation) <= sigmas * F.col("stddev"))
-
-    def measure(counts: DataFrame) -> DataFrame:
-        return counts.withColumns(totals).withColumn("stddev", stddev)
-
-    start = {"n_values": totals["n_left"], "n_left": F.lit(0), "n_rounds": F.lit(0)}
-    remaining = measure(count_readings(values, SERIES_MONTH).withColumns(start))
-    for _ in range(passes):
-        remaining = measure(remaining.where(stays))
-    months = remaining.groupBy(*SERIES_MONTH, "n_values", "n_left", "n_rounds", "mean", "stddev")
-    return label_months(months.agg(F.min(value).alias("min_value"), F.max(value).alias("max_value")))
+
+    @F.pandas_udf(CLIPPED_SCHEMA)
+    def clip_months(months: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_clip(month, sigmas, passes) for month in months])
+
+    months = values.groupBy(*SERIES_MONTH).agg(F.collect_list("value").alias("values"))
+    return label_months(months.withColumn("clipped", clip_months("values")).select(*SERIES_MONTH, "clipped.*"))
 
 
 def count_readings(readings: DataFrame, keys: list[str]) -> DataFrame:
@@ -137,6 +122,17 @@ def count_readings(readings: DataFrame, keys: list[str]) -> DataFrame:
     return readings.groupBy(*keys, F.col("value").alias("num_value")).agg(F.count("*").alias("n_rows"))
 
 
+def _clip(values: np.ndarray, sigmas: float, passes: int) -> tuple:
+    left, n_passes = np.sort(values), 0
+    while n_passes < passes and left[0] < left[-1]:
+        near = np.abs(left - left.mean()) <= sigmas * left.std(ddof=1)
+        if near.all():
+            break
+        left, n_passes = left[near], n_passes + 1
+    stddev = (left - left[0]).std(ddof=1) if len(left) > 1 else None
+    return len(values), len(left), n_passes, left.mean(), stddev, left[0], left[-1]
+
+
 def _counts() -> list[Column]:
     return [
         F.sum("n_rows").alias("num_values"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from swellmark.functions.fields import is_direction
 from swellmark.functions.geometry import direction_of
 from swellmark.functions.statistics import ROUNDING_SPAN, pearson, span
-from swellmark.functions.times import HOUR, floor_to, hour_of_day, utc_date
+from swellmark.functions.times import DAY, HOUR, floor_to, hour_of_day, utc_date
 from swellmark.operators.readings import SERIES
 
 # The sampling intervals that synthesis offers, in hours.
@@ -20,10 +20,16 @@ MAX_LAG_HOURS = 24
 
 
 def resample(values: DataFrame, frequencies: Sequence[int] = FREQUENCIES) -> DataFrame:
-    """Statistics per series and bucket of each frequency. Directions are averaged as unit vectors."""
+    """Statistics per series and bucket of each frequency. Directions are averaged as unit vectors.
+
+    All buckets are put together from hours, within the task that holds the series' day.
+    """
+    if any(hours < 1 or 24 % hours for hours in frequencies):
+        raise ValueError("Every frequency must divide the day into whole buckets.")
+    days = values.withColumn("day", floor_to(F.col("ts"), DAY)).repartition(*SERIES, "day")
     circular = is_direction(F.col("field_name"))
     angle = F.when(circular, F.radians("value"))
-    hours = values.groupBy(*SERIES, floor_to(F.col("ts"), HOUR).alias("hour_ts")).agg(
+    hours = days.groupBy(*SERIES, "day", floor_to(F.col("ts"), HOUR).alias("hour_ts")).agg(
         F.count("*").alias("n_values"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
@@ -35,13 +41,15 @@ def resample(values: DataFrame, frequencies: Sequence[int] = FREQUENCIES) -> Dat
     mean = F.when(circular, direction_of(F.sum("east") / n, F.sum("north") / n)).otherwise(F.sum("total") / n)
     return (
         hours.withColumn("freq_hours", F.explode(F.lit(list(frequencies))))
-        .groupBy(*SERIES, "freq_hours", floor_to(F.col("hour_ts"), F.col("freq_hours") * HOUR).alias("bucket_ts"))
+        .withColumn("bucket_ts", floor_to(F.col("hour_ts"), F.col("freq_hours") * HOUR))
+        .groupBy(*SERIES, "day", "freq_hours", "bucket_ts")
         .agg(
             n.alias("n_values"),
             F.min("min_value").alias("min_value"),
             F.max("max_value").alias("max_value"),
             mean.alias("mean"),
         )
+        .drop("day")
     )
 
 

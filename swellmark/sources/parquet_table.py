@@ -1,5 +1,6 @@
 """Appends and upserts on a plain partitioned Parquet table, safe to repeat after a stop."""
 
+import secrets
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -51,8 +52,10 @@ class ParquetTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. What one task holds of a partition becomes one file, seen whole or not at all."""
-        writer = rows.write.option("maxRecordsPerFile", 0).partitionBy(self.partition)
-        writer.parquet(self.location.uri, mode="append")
+        # Under the default attempt number, Hadoop would also commit what a killed append left behind.
+        attempt = secrets.randbits(31)
+        writer = rows.write.option("maxRecordsPerFile", 0).option("mapreduce.job.application.attempt.id", attempt)
+        writer.partitionBy(self.partition).parquet(self.location.uri, mode="append")
 
     def unseen(self, rows: DataFrame, keys: Sequence[str], *finer: str) -> DataFrame:
         """The rows whose keys are not stored. Appending only these makes an append safe to repeat."""
@@ -62,8 +65,8 @@ class ParquetTable:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into and leave the others alone."""
-        writer = rows.hint("rebalance", self.partition).write.option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.partition).parquet(self.location.uri, mode="overwrite")
+        writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(self.partition)
+        writer.parquet(self.location.uri, mode="overwrite")
 
     def merge(self, rows: DataFrame, keys: Sequence[str], outdated: DataFrame | None = None) -> None:
         """Put ``rows`` in place of the stored rows that have the same keys.

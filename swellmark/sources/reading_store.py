@@ -27,7 +27,8 @@ class ReadingStore:
         """Insert new keys and update corrected ones. Batches may come in any order and more than once."""
         revisions = _by_month(as_revisions(deliveries))
         rivals = self._table.read_near(revisions).join(revisions, READING, "left_semi")
-        self._table.merge(_by_month(fold_revisions(revisions.unionByName(rivals))), READING, outdated=revisions)
+        winners = _by_month(fold_revisions(revisions.unionByName(rivals)))
+        self._table.merge(winners, READING, outdated=revisions)
 
 
 def _by_month(rows: DataFrame) -> DataFrame:

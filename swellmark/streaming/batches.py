@@ -5,15 +5,18 @@ release state. History is therefore kept in tables, of which a batch reads only
 touches. Spark repeats a batch after a stop, so every batch function is safe to repeat.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swellmark.functions.times import month_label, utc_date
+from swellmark.functions.times import DAY, floor_to, month_label, utc_date
+from swellmark.operators.readings import STATION_DAY
 from swellmark.sources.filesystem import Location
 from swellmark.sources.parquet_table import ParquetTable
 from swellmark.sources.tables import SCHEMAS
+from swellmark.workspace import cached
 
 CALENDAR_SCHEMA = "day string, month string"
 STATION_BUCKETS = 8
@@ -40,7 +43,7 @@ def station_bucket() -> Column:
 
 def append_once(table: ParquetTable, deliveries: DataFrame) -> None:
     """Append each ``reading_id`` that the table lacks. Copies share their time, so few days are searched."""
-    fresh = table.unseen(deliveries, ["reading_id"], "day").distinct()
+    fresh = table.unseen(with_calendar(deliveries.distinct()), ["reading_id"], "day")
     table.append(fresh.sortWithinPartitions("month", "day"))
 
 
@@ -51,7 +54,11 @@ class DeliveryLog:
         self._columns = ["reading_id", "station", "field_name", "ts", "raw_value", *columns, "day", "month"]
         self._table = ParquetTable(root / "deliveries", f"{SCHEMAS['readings']}, {CALENDAR_SCHEMA}", "month")
 
-    def record(self, batch: DataFrame) -> DataFrame:
-        """Add a batch with calendar columns, and return all deliveries of the days that it touches."""
-        self._table.append(batch.select(self._columns).sortWithinPartitions("month", "day"))
-        return self._table.read_near(batch, "day")
+    @contextmanager
+    def record(self, batch: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """Add a batch, and provide the station-days that it touches with all of their deliveries so far."""
+        dated = with_calendar(batch).select(self._columns)
+        self._table.append(dated.sortWithinPartitions("month", "day"))
+        days = batch.select("station", floor_to(F.col("ts"), DAY).alias("ts")).distinct()
+        with cached(with_calendar(days).drop("ts")) as touched:
+            yield touched, self._table.read_near(touched, "day").join(touched, STATION_DAY, "left_semi")

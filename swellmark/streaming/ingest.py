@@ -11,7 +11,7 @@ from swellmark.operators.readings import READING, SERIES
 from swellmark.operators.stored_profiles import normal_parameters
 from swellmark.sources.parquet_table import ParquetTable
 from swellmark.sources.tables import read_table, stream_table
-from swellmark.streaming.batches import CALENDAR_SCHEMA, append_once, process_available, with_calendar
+from swellmark.streaming.batches import CALENDAR_SCHEMA, append_once, process_available
 from swellmark.workspace import cached, materialize, output_folder
 
 DELIVERY_SCHEMA = "reading_id bigint, station string, field_name string, ts bigint"
@@ -35,9 +35,8 @@ def stream_ingest_readings(
 
     def take_in(batch: DataFrame, _batch_id: int) -> None:
         is_early = F.col("delay_seconds") < 0
-        with cached(with_calendar(batch)) as dated:
-            append_once(accepted, dated.where(~is_early))
-            append_once(quarantine, dated.where(is_early))
+        append_once(accepted, batch.where(~is_early))
+        append_once(quarantine, batch.where(is_early))
 
     process_available(deliveries, root, take_in)
     taken = accepted.read().withColumn("destination", F.lit("accepted"))
@@ -66,7 +65,7 @@ def stream_profile_alerts(
         z_score = ((F.col("raw_value") - F.col("mean")) / F.col("stddev")).alias("z_score")
         matched = join_facts(batch, baselines, BASELINE, "reading_id")
         scored = matched.select("reading_id", *READING, "raw_value", "profile_path", z_score)
-        with cached(with_calendar(scored.where(F.abs("z_score") > sigmas))) as raised:
+        with cached(scored.where(F.abs("z_score") > sigmas)) as raised:
             append_once(alerts, raised)
 
     process_available(values, root, raise_alerts)

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swellmark.functions.fields import quantity_of
 from swellmark.functions.values import valid_or_null
-from swellmark.operators.readings import READING, SERIES, valid_readings
+from swellmark.operators.readings import READING, SERIES, STATION_DAY, valid_readings
 from swellmark.operators.sensors import MEASUREMENT, twin_pairs
 from swellmark.sources.parquet_table import ParquetTable
 from swellmark.sources.tables import stream_table
@@ -49,17 +48,14 @@ def stream_twin_differences(
     root = output_folder(spark, output_root) / "twin_differences"
     log, pairs = DeliveryLog(root), ParquetTable(root / "pairs", PAIR_SCHEMA, "day")
     name = F.col("field_name")
-    quantity = quantity_of(name).alias("quantity")
 
     def pair_up(batch: DataFrame, _batch_id: int) -> None:
-        with cached(with_calendar(batch)) as dated:
-            touched = dated.select("station", quantity, "ts", "day").distinct()
-            deliveries = log.record(dated).select("*", quantity).join(touched, MEASUREMENT, "left_semi")
+        with log.record(batch) as (touched, deliveries):
             paired = twin_pairs(valid_readings(deliveries)).withColumnsRenamed(
                 {"first_value": "first_sensor", "value": "second_sensor"}
             )
             rows = with_calendar(paired).select(*MEASUREMENT, "first_sensor", "second_sensor", "difference", "day")
-            pairs.merge(rows, MEASUREMENT, touched)
+            pairs.merge(rows.hint("rebalance", "day"), STATION_DAY, touched)
 
     twins = stream_table(spark, data_dir, "readings", files_per_batch).where(name.endswith(".1") | name.endswith(".2"))
     process_available(twins.select("reading_id", *READING, "raw_value"), root, pair_up)

@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from swellmark.functions.statistics import clip
 from swellmark.functions.times import DAY, HOUR, floor_to, utc_time
-from swellmark.operators.readings import QC_GOOD, SERIES, SERIES_MONTH, current_readings
+from swellmark.operators.readings import QC_GOOD, SERIES, SERIES_MONTH, STATION_DAY, current_readings
 from swellmark.sources.parquet_table import ParquetTable
 from swellmark.sources.tables import SCHEMAS, stream_table
 from swellmark.streaming.batches import CALENDAR_SCHEMA, DeliveryLog, append_once, process_available, with_calendar
-from swellmark.workspace import cached, output_folder
+from swellmark.workspace import output_folder
 
-SERIES_HOUR = [*SERIES, "hour_ts"]
-SERIES_DAY = [*SERIES_MONTH, "day"]
+STATION_MONTH = ["station", "month"]
 HOUR_SCHEMA = """
     station string, field_name string, hour_ts bigint, n_readings bigint, n_valid bigint,
     min_value double, max_value double, mean double, day string"""
@@ -40,14 +39,11 @@ def stream_hourly_summary(
     hour_ts = floor_to(F.col("ts"), HOUR).alias("hour_ts")
 
     def summarize(batch: DataFrame, _batch_id: int) -> None:
-        with cached(with_calendar(batch)) as dated:
-            append_once(late_rows, dated.where(is_late))
-            on_time = dated.where(~is_late)
-            touched = on_time.select(*SERIES, hour_ts, "day").distinct()
-            deliveries = log.record(on_time).select("*", hour_ts).join(touched, SERIES_HOUR, "left_semi")
+        append_once(late_rows, batch.where(is_late))
+        with log.record(batch.where(~is_late)) as (touched, deliveries):
             counts = [F.count("*").alias("n_readings"), F.count("value").alias("n_valid")]
             summary = current_readings(deliveries).groupBy(*SERIES, hour_ts).agg(*counts, *_range_and_mean())
-            hours.merge(with_calendar(summary, "hour_ts").drop("month"), SERIES_HOUR, touched)
+            hours.merge(with_calendar(summary, "hour_ts").drop("month").hint("rebalance", "day"), STATION_DAY, touched)
 
     process_available(stream_table(spark, data_dir, "readings", files_per_batch), root, summarize)
     return hours.read().drop("day")
@@ -64,19 +60,17 @@ def stream_running_profile(
     log, profiles = DeliveryLog(root, "qc"), ParquetTable(root / "profiles", PROFILE_SCHEMA, "month")
 
     def update(batch: DataFrame, _batch_id: int) -> None:
-        with cached(with_calendar(batch)) as dated:
-            touched = dated.select(SERIES_DAY).distinct()
-            fresh_days = _describe_days(log.record(dated).join(touched, SERIES_DAY, "left_semi"))
+        with log.record(batch) as (touched, deliveries):
             other_days = (
                 profiles.read_near(touched)
-                .join(touched, SERIES_MONTH, "left_semi")
+                .join(touched, STATION_MONTH, "left_semi")
                 .select(*SERIES_MONTH, F.inline("days"))
-                .join(touched, SERIES_DAY, "left_anti")
+                .join(touched, STATION_DAY, "left_anti")
             )
-            profiles.merge(_pool_days(fresh_days.unionByName(other_days)), SERIES_MONTH, touched)
+            profiles.merge(_pool_days(_describe_days(deliveries).unionByName(other_days)), STATION_MONTH, touched)
 
-    deliveries = stream_table(spark, data_dir, "readings", files_per_batch)
-    process_available(deliveries.drop("detail_qc", "release_flag", "received_at"), root, update)
+    arrivals = stream_table(spark, data_dir, "readings", files_per_batch)
+    process_available(arrivals.drop("detail_qc", "release_flag", "received_at"), root, update)
     return profiles.read().drop("days", "month")
 
 
@@ -85,14 +79,15 @@ def _range_and_mean() -> list[Column]:
 
 
 def _describe_days(deliveries: DataFrame) -> DataFrame:
-    days = with_calendar(current_readings(deliveries)).groupBy(*SERIES_DAY)
-    return days.agg(
+    days = current_readings(deliveries).groupBy(*SERIES, floor_to(F.col("ts"), DAY).alias("day_ts"))
+    described = days.agg(
         F.count("*").alias("num_values"),
         F.count_if(F.col("value").isNull()).alias("num_nulls"),
         F.count_if(F.col("qc") == QC_GOOD).alias("n_good"),
         *_range_and_mean(),
         F.stddev("value").alias("stddev"),
     )
+    return with_calendar(described, "day_ts").drop("day_ts")
 
 
 def _pool_days(days: DataFrame) -> DataFrame:

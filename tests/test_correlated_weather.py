@@ -24,7 +24,8 @@ def drawn(spark, tmp_path_factory):
     rng, ids = np.random.default_rng(0), count()
     regional = persistent_noise(rng)
     rows = [reading(next(ids), "LONE", "wind_speed.1", NEW_YEAR, 3.0), reading(next(ids), "LONE", "dead.1", 0, None)]
-    for station, latitude, weather in [("A", 10.0, regional), ("B", 10.5, regional), ("FAR", -40.0, persistent_noise(rng))]:
+    stations = [("A", 10.0, regional), ("B", 10.5, regional), ("FAR", -40.0, persistent_noise(rng))]
+    for station, latitude, weather in stations:
         wind = np.exp(1.5 + 0.6 * weather + 0.1 * persistent_noise(rng))
         fields = {
             "latitude.1": np.full(len(HOURS), latitude),

@@ -46,7 +46,8 @@ def test_previous_rows_cross_blocks_but_not_groups(spark):
     orders = {"a": [1, 2, 3, 10, 35, 36, 50], "b": [4]}
     rows = [(key, order // 10, order, None if order == 3 else order) for key in orders for order in orders[key]]
     result = with_previous(frame(spark, "key string, block int, t int, x int", rows), ["key"], "block", "t", "x")
-    assert dict(rows_of(result.select("t", "previous"))) == {1: None, 2: 1, 3: 2, 10: None, 35: 10, 36: 35, 50: 36, 4: None}
+    expected = {1: None, 2: 1, 3: 2, 10: None, 35: 10, 36: 35, 50: 36, 4: None}
+    assert dict(rows_of(result.select("t", "previous"))) == expected
 
 
 def test_ranks_run_on_across_range_partitions(spark, settings):
@@ -56,7 +57,9 @@ def test_ranks_run_on_across_range_partitions(spark, settings):
     assert ranks == {number: (400 if number < 400 else 500) - number for number in range(500)}
 
 
-def test_components_of_a_long_shuffled_chain_and_a_star(spark):
+@pytest.mark.parametrize("edges_per_batch", ["2", "1000"])
+def test_components_of_a_long_shuffled_chain_and_a_star(spark, settings, edges_per_batch):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", edges_per_batch)
     chain = random.Random(0).sample(range(150), 150)
     edges = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 520)), (700, 700)]
     roots = dict(rows_of(component_roots(frame(spark, "a int, b int", edges))))

@@ -33,18 +33,20 @@ def odd_lines(spark, tmp_path_factory):
         (profile_files, "profile_csv_files"),
     ],
 )
-def test_blocks_do_not_change_the_result(spark, odd_lines, operator, statement):
-    files = ObservationFiles(read_table(spark, odd_lines, "csv_lines"), block_lines=4)
+def test_blocks_do_not_change_the_result(spark, odd_lines, monkeypatch, operator, statement):
+    monkeypatch.setattr("swellmark.operators.spectrum.TASK_VALUES", 5)
+    files = ObservationFiles(read_table(spark, odd_lines, "csv_lines"), block_lines=4, long_file_lines=3)
     assert files.has_long_files
     assert_matches_sql(operator(files).drop("distrib"), connect(odd_lines), statement)
 
 
-def test_distributed_transform_equals_the_plain_one(spark):
+@pytest.mark.parametrize(("lengths", "task_values"), [((2, 3, 64, 65), 1), ((1009, 2048, 2049, 5003), 2048)])
+def test_distributed_transform_equals_the_plain_one(spark, lengths, task_values):
     rng = np.random.default_rng(0)
-    series = {n: 1000 + rng.normal(size=n) for n in (2, 3, 64, 65, 1009)}
+    series = {n: 1000 + rng.normal(size=n) for n in lengths}
     samples = [("f", n, n, index, value) for n, values in series.items() for index, value in enumerate(values)]
     schema = "file_path string, pos int, n bigint, index bigint, value double"
-    segments = amplitude_segments(frame(spark, schema, samples), task_values=256).orderBy("first_bin").collect()
+    segments = amplitude_segments(frame(spark, schema, samples), task_values).orderBy("first_bin").collect()
     for n, values in series.items():
         amplitudes = np.concatenate([segment.amplitudes for segment in segments if segment.pos == n])
         np.testing.assert_allclose(amplitudes, np.abs(np.fft.rfft(values)), atol=1e-8)

@@ -141,7 +141,8 @@ def test_mixtures_are_converged_and_report_their_true_gain(spark, data_dir, duck
         low = log_density(x, fit.low_weight, fit.low_mean, fit.low_stddev)
         mixture = np.logaddexp(low, log_density(x, 1 - fit.low_weight, fit.high_mean, fit.high_stddev))
         single = log_density(x, 1, x.mean(), x.std()).mean()
-        assert [fit.mean, fit.stddev, fit.gain] == pytest.approx([x.mean(), x.std(), mixture.mean() - single], abs=1e-7, rel=1e-7)
+        expected = [x.mean(), x.std(), mixture.mean() - single]
+        assert [fit.mean, fit.stddev, fit.gain] == pytest.approx(expected, abs=1e-7, rel=1e-7)
         assert fit.low_mean <= fit.high_mean and min(fit.low_stddev, fit.high_stddev) >= 0.01 * fit.stddev
         rivals = [single, refitted(x, 1.0 * (x <= x.mean())), refitted(x, np.exp(low - mixture))]
         assert mixture.mean() >= max(rivals) - 0.005

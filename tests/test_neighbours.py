@@ -42,5 +42,8 @@ def test_nearest_stations(spark, homes, n_stations):
 def test_groups_and_link_counts(spark, homes):
     linked = distance_matrix(homes) <= 150
     reached = np.linalg.matrix_power(linked, len(homes))
-    expected = [(home[0], homes[far.argmax()][0], far.sum(), near.sum() - 1) for home, near, far in zip(homes, linked, reached)]
+    expected = [
+        (home[0], homes[group.argmax()][0], group.sum(), links.sum() - 1)
+        for home, links, group in zip(homes, linked, reached)
+    ]
     assert sorted(rows_of(link_groups(frame(spark, HOME_SCHEMA, homes), tile_size=16))) == expected

@@ -1,6 +1,7 @@
 """Tables and files stay whole through stops, repeats and hostile paths."""
 
 import random
+import shutil
 from types import SimpleNamespace
 
 import pytest
@@ -45,6 +46,14 @@ def test_merge_stopped_with_a_partition_half_swapped_is_finished_later(spark, ta
     assert sorted(rows_of(table.read().where("part = 'a'"))) == [(1, "newer", "a"), (2, "old", "a")]
 
 
+def test_files_that_a_killed_append_left_behind_never_become_rows(spark, table, tmp_path):
+    folder = tmp_path / "a [table]"
+    leftover = folder / "_temporary/0/task_202101010000_0001_m_000000/part=z"
+    shutil.copytree(folder / "part=c", leftover)
+    table.append(frame(spark, SCHEMA, [(5, "new", "c")]))
+    assert sorted(key for key, _, _ in rows_of(table.read())) == [1, 2, 3, 4, 5]
+
+
 def test_reading_store_ignores_the_order_and_repetition_of_batches(spark, tmp_path):
     rows = odd_tables()["readings"]
     random.Random(0).shuffle(rows)
@@ -56,10 +65,11 @@ def test_reading_store_ignores_the_order_and_repetition_of_batches(spark, tmp_pa
 
 
 def test_lines_survive_writing_and_reading_in_splits(spark, tmp_path, settings):
-    lines = file_lines("é +/long.csv", [f"line {n}" if n % 7 else "" for n in range(900)]) + file_lines("b.csv", ["h"])
+    lines = file_lines("é +/long.csv", ["" if n % 9 == 4 else f"{n},value" for n in range(900)])
+    lines += file_lines("b.csv", [',"a,b",c'])
     root = Location(spark, tmp_path / "out put")
     receipts = write_lines(frame(spark, "csv_lines", lines[::-1]), root).drop("stored_path")
-    assert sorted(rows_of(receipts)) == [("b.csv", 0, "h", "", ""), ("é +/long.csv", 899, "", "line 1", "line 899")]
+    assert sorted(rows_of(receipts)) == [("b.csv", 0, 2, "", ""), ("é +/long.csv", 799, 1, "1", "899")]
     settings("spark.sql.files.maxPartitionBytes", "1000")
     assert sorted(rows_of(read_lines(root, "*", root))) == sorted(lines)
 

@@ -47,13 +47,17 @@ def test_conformance_reports_are_tab_separated_and_rounded(spark, tmp_path):
     write_table(tmp_path, "exemplar_fields", [(1, "base0.base1.datetime"), (2, "p.s.wind"), (3, "p.s.wind")])
     check_source_conformance(spark, str(tmp_path), output_root=str(tmp_path / "out"))
     (match,), (order,) = ((tmp_path / "out" / name).rglob("*.csv") for name in ("match_report", "order_report"))
-    assert match.read_text() == "Dataset\t#Fields\t#Standard\t#MatchStandard\t%Matched\nsea/2021/01/a.nc\t4\t3\t2\t66.7%\n"
+    assert match.read_text().splitlines() == [
+        "Dataset\t#Fields\t#Standard\t#MatchStandard\t%Matched",
+        "sea/2021/01/a.nc\t4\t3\t2\t66.7%",
+    ]
     assert order.read_text().splitlines()[1] == "sea/2021/01/a.nc\t3\t2\t1\t0.5\t1\t2\t4"
 
 
 def test_reloading_a_file_replaces_its_cells_and_its_quarantine_only(spark, tmp_path):
     one, other, root = "sea/2021/01/csv/A_1.csv", "sea/2021/01/csv/B_1.csv", str(tmp_path / "out")
-    write_table(tmp_path / "first", "csv_lines", file_lines(one, [",a", "1,x", "bad"]) + file_lines(other, [",b", "1,y"]))
+    write_table(tmp_path / "first", "csv_lines", file_lines(one, [",a", "1,x", "bad"]))
+    write_table(tmp_path / "first", "csv_lines", file_lines(other, [",b", "1,y"]))
     write_table(tmp_path / "second", "csv_lines", file_lines(one, [",a", "1,z"]))
     load_csv_cells(spark, str(tmp_path / "first"), output_root=root)
     assert spark.read.parquet(f"{root}/rejected_lines").count() == 1
