@@ -64,7 +64,8 @@ def most_frequent(value: Column, count: Column) -> Column:
 
 def normal_cdf(z: Column) -> Column:
     """The standard normal distribution function, to an absolute error near 1e-15."""
-    distance = F.abs(z)
+    # The tail is 0 long before 40; further out the polynomials would overflow.
+    distance = F.least(F.abs(z), F.lit(40.0))
     ratio = _polynomial(TAIL_NUMERATOR, distance) / _polynomial(TAIL_DENOMINATOR, distance)
     return 0.5 + F.signum(z) * (0.5 - F.exp(-z * z / 2) * ratio)
 

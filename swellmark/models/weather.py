@@ -177,7 +177,9 @@ def _draw_anomalies(models: pd.DataFrame, n_hours: int) -> np.ndarray:
     correlation = np.eye(len(models))
     for a, links in models["links"].dropna().items():
         for link in links:
-            correlation[a, place[link["field_b"]]] = correlation[place[link["field_b"]], a] = link["correlation"]
+            # Links are learnt over all months, and the other field may be absent from this one.
+            if (b := place.get(link["field_b"])) is not None:
+                correlation[a, b] = correlation[b, a] = link["correlation"]
 
     own, shared = (
         np.array([np.random.default_rng(seed).standard_normal(n_hours) for seed in models[column]])

@@ -1,9 +1,9 @@
-"""Combining the valid readings of a station's different sensors."""
+"""Combining and comparing the valid readings of different sensors."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swellmark.functions.fields import WAVE_HEIGHT, WIND_DIRECTION, WIND_SPEED, quantity_of, sensor_number
+from swellmark.functions.fields import WAVE_HEIGHT, WIND_DIRECTION, WIND_SPEED, is_direction, quantity_of, sensor_number
 from swellmark.functions.geometry import signed_turn
 from swellmark.functions.times import DAY, HOUR
 from swellmark.operators.readings import QC_GOOD, label_months, side_by_side
@@ -28,13 +28,29 @@ def twin_agreement(values: DataFrame) -> DataFrame:
         .groupBy("station", "quantity", "sensor_no", "month")
         .agg(
             F.count("*").alias("n_pairs"),
-            F.avg(difference).alias("bias"),
-            F.sqrt(F.avg(difference * difference)).alias("rms_difference"),
+            *_bias_and_spread(difference),
             F.max(F.abs(difference)).alias("max_difference"),
         )
     )
 
 
+def agreement_with_neighbours(hourly: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Compare each series hour by hour with the same field at each of its station's ``neighbours``.
+
+    ``hourly`` has a ``mean`` per series and ``bucket_ts``.
+    """
+    theirs = hourly.select(F.col("station").alias("neighbour"), "field_name", "bucket_ts", F.col("mean").alias("other"))
+    gap, difference = F.col("mean") - F.col("other"), F.col("difference")
+    return (
+        hourly.join(neighbours, "station")
+        .join(theirs, ["neighbour", "field_name", "bucket_ts"])
+        .where(gap.isNotNull())
+        .withColumn("difference", F.when(is_direction(F.col("field_name")), signed_turn(gap)).otherwise(gap))
+        .groupBy("station", "field_name", "neighbour", "distance_km")
+        .agg(F.count("*").alias("n_hours"), *_bias_and_spread(difference))
+    )
+
+
 def best_sensor(values: DataFrame) -> DataFrame:
     """Per quantity and time, the good reading of the lowest sensor, preferring released readings."""
     withheld = ~F.col("release_flag").eqNullSafe(1)
@@ -74,6 +90,10 @@ def waves_with_wind(values: DataFrame, max_age: int = HOUR) -> DataFrame:
     )
 
 
+def _bias_and_spread(difference: Column) -> list[Column]:
+    return [F.avg(difference).alias("bias"), F.sqrt(F.avg(difference * difference)).alias("rms_difference")]
+
+
 def _day(ts: Column) -> Column:
     return F.floor(ts / DAY)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from swellmark.functions.distributions import EMPTY_DISTRIBUTION, lower_edges, parse_distribution
 from swellmark.functions.fields import field_kind
 from swellmark.functions.paths import PROFILE
+from swellmark.functions.statistics import normal_cdf
 from swellmark.functions.values import number_text, parse_finite, parse_number
 from swellmark.operators.archive import first_file_per_station
 from swellmark.operators.profiling import COUNTS
@@ -86,6 +87,30 @@ def to_typed_form(stored: DataFrame) -> DataFrame:
     )
 
 
+def shares_out_of_range(stored: DataFrame) -> DataFrame:
+    """For each field that is drawn from a normal distribution with spread: how many draws leave its range.
+
+    ``share_negative`` is given for fields that were never below zero, such as wind speeds.
+    """
+    low, high = parse_finite(F.col("min_text")), parse_finite(F.col("max_text"))
+    mean, stddev = normal_parameters()
+
+    def share_below(limit: Column) -> Column:
+        return normal_cdf((limit - F.col("mean")) / F.col("stddev"))
+
+    return (
+        stored.where(field_kind(F.col("field_name")) == "normal")
+        .withColumns({"mean": mean, "stddev": stddev, "min_num": low, "max_num": high})
+        .where(F.col("stddev") > 0)
+        .select(
+            *["file_path", "field_name", "min_num", "max_num"],
+            share_below(F.col("min_num")).alias("share_below"),
+            (1 - share_below(F.col("max_num"))).alias("share_above"),
+            F.when(F.col("min_num") >= 0, share_below(F.lit(0.0))).alias("share_negative"),
+        )
+    )
+
+
 def distribution_entries(stored: DataFrame) -> DataFrame:
     """One row per entry of each well-formed distribution, with the interval of [0, 1) that picks it."""
     return (

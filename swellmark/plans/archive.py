@@ -26,6 +26,11 @@ def basis_year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.year_coverage(read_table(spark, data_dir, "file_listing"))
 
 
+def substitute_basis_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name a file of another year for each month that a station's best basis year would leave out."""
+    return archive.substitute_months(read_table(spark, data_dir, "file_listing"))
+
+
 def validate_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each typed request into run parameters, or refuse it without stopping the others."""
     listing = read_table(spark, data_dir, "file_listing")

@@ -1,11 +1,16 @@
 """Jobs on the positions of stations."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from swellmark.functions.fields import LATITUDE, LONGITUDE
 from swellmark.operators.neighbours import LINK_KM, link_groups, nearest
 from swellmark.operators.positions import daily_drift, station_homes
 from swellmark.operators.readings import current_readings
+from swellmark.operators.sensors import agreement_with_neighbours
+from swellmark.operators.series import resample
 from swellmark.sources.tables import read_table
+from swellmark.workspace import materialize
 
 
 def nearest_stations(spark: SparkSession, data_dir: str, *, k: int = 3) -> DataFrame:
@@ -13,6 +18,14 @@ def nearest_stations(spark: SparkSession, data_dir: str, *, k: int = 3) -> DataF
     return nearest(station_homes(_current(spark, data_dir)), k)
 
 
+def neighbour_agreement(spark: SparkSession, data_dir: str, *, k: int = 3, link_km: float = LINK_KM) -> DataFrame:
+    """Check each sensor against the station's nearest neighbours within reach, which needs no twin sensor."""
+    current = _current(spark, data_dir)
+    neighbours = nearest(station_homes(current), k).where(F.col("distance_km") <= link_km)
+    weather = current.where(F.col("value").isNotNull() & ~F.col("field_name").isin(LATITUDE, LONGITUDE))
+    return agreement_with_neighbours(resample(weather, [1]), materialize(neighbours))
+
+
 def station_groups(spark: SparkSession, data_dir: str, *, link_km: float = LINK_KM) -> DataFrame:
     """Group stations into sea areas by chains of close neighbours."""
     return link_groups(station_homes(_current(spark, data_dir)), link_km)

@@ -3,33 +3,33 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swellmark.functions.times import month_label, utc_date
+from swellmark.functions.times import utc_date
 from swellmark.operators.readings import READING, as_revisions, fold_revisions
 from swellmark.sources.filesystem import Location
 from swellmark.sources.parquet_table import ParquetTable
 
 SCHEMA = """
     station string, field_name string, ts bigint, reading_id bigint, clean_value double,
-    qc int, detail_qc string, release_flag int, corrected boolean, month string"""
+    qc int, detail_qc string, release_flag int, corrected boolean, day string"""
 
 
 class ReadingStore:
-    """One row per station, field and time, by month of that time."""
+    """One row per station, field and time, by day of that time, so that a late row rewrites little."""
 
     def __init__(self, root: Location) -> None:
-        self._table = ParquetTable(root / "current_readings", SCHEMA, "month")
+        self._table = ParquetTable(root / "current_readings", SCHEMA, "day")
 
     def read(self) -> DataFrame:
         """All current readings."""
-        return self._table.read().drop("month")
+        return self._table.read().drop("day")
 
     def merge(self, deliveries: DataFrame) -> None:
         """Insert new keys and update corrected ones. Batches may come in any order and more than once."""
-        revisions = _by_month(as_revisions(deliveries))
+        revisions = _by_day(as_revisions(deliveries))
         rivals = self._table.read_near(revisions).join(revisions, READING, "left_semi")
-        winners = _by_month(fold_revisions(revisions.unionByName(rivals)))
-        self._table.merge(winners, READING, outdated=revisions)
+        winners = _by_day(fold_revisions(revisions.unionByName(rivals)))
+        self._table.merge(winners.hint("rebalance", "day"), READING, outdated=revisions)
 
 
-def _by_month(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("month", month_label(utc_date(F.col("ts"))))
+def _by_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("day", utc_date(F.col("ts")).cast("string"))

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from swellmark.functions.paths import SOURCE
-from swellmark.operators.conversion import conversion_summary, converted_lines, flatten_files
+from swellmark.operators.conversion import conversion_summary, flatten_files
 from swellmark.operators.partitioning import task_count
+from swellmark.plans.conversion import write_conversion
 from swellmark.sources.parquet_table import ParquetTable
 from swellmark.sources.tables import stream_table
-from swellmark.sources.text_files import write_lines
 from swellmark.streaming.batches import process_available
 from swellmark.workspace import cached, output_folder
 
@@ -30,7 +30,7 @@ def stream_convert_source_files(
     def convert(batch: DataFrame, _batch_id: int) -> None:
         fresh = manifest.unseen(batch.withColumn("month", month), ["file_path"])
         with cached(flatten_files(fresh, task_count(batch))) as stretches:
-            write_lines(converted_lines(stretches), root)
+            write_conversion(stretches, root)
             manifest.append(conversion_summary(stretches).withColumn("month", month))
 
     arrivals = stream_table(spark, data_dir, "source_files", files_per_batch)

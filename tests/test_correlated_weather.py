@@ -1,12 +1,13 @@
 """Correlated synthesis reproduces the structure that the test builds into a month of readings."""
 
+from collections import Counter
 from itertools import count
 
 import numpy as np
 import pytest
 
 from swellmark.plans.learning import synthesize_correlated_weather
-from tests.support import NEW_YEAR, reading, write_table
+from tests.support import NEW_YEAR, reading, rows_of, write_table
 
 HOURS = np.arange(744)
 
@@ -75,3 +76,13 @@ def test_links_between_fields_and_between_neighbours(values):
 def test_flags_come_in_runs(drawn):
     flags = drawn.sort_values(["station", "field_name", "ts"]).qc
     assert 0.03 < flags.mean() < 0.07 and flags.autocorr() > 0.6
+
+
+def test_a_field_is_drawn_only_for_its_own_months_and_one_seed_repeats(spark, tmp_path):
+    rows = [reading(hour + 10, "A", "a.1", NEW_YEAR + 3600 * hour, float(hour % 3)) for hour in range(-10, 10)]
+    rows += [reading(hour + 50, "A", "b.1", NEW_YEAR + 3600 * hour, float(hour % 4)) for hour in range(10)]
+    write_table(tmp_path, "readings", rows)
+    result = synthesize_correlated_weather(spark, str(tmp_path))
+    drawn = sorted(rows_of(result))
+    assert Counter(field for _, field, *_ in drawn) == {"a.1": 2 * 744, "b.1": 744}
+    assert sorted(rows_of(result.repartition(3))) == drawn
