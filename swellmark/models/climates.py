@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swellmark.functions.fields import AIR_PRESSURE, AIR_TEMPERATURE, WIND_SPEED
+from swellmark.functions.statistics import span
 from swellmark.operators.reading_profiles import series_medians
 from swellmark.operators.readings import of_fields, side_by_side
 from swellmark.workspace import materialize
@@ -35,7 +36,10 @@ def cluster_climates(values: DataFrame, n_clusters: int = N_CLUSTERS, seed: int
 
 
 def _standardized(stations: DataFrame) -> Column:
-    scales = stations.select(*[F.struct(F.avg(name), F.stddev_pop(name)) for name in TRAITS]).first()
+    # Rounding can leave a constant a tiny deviation, so its span decides whether it varies.
+    scales = stations.select(
+        *[F.struct(F.avg(name), F.when(span(F.col(name)) > 0, F.stddev_pop(name))) for name in TRAITS]
+    ).first()
     scores = [(F.col(name) - mean) / stddev if stddev else F.lit(0.0) for name, (mean, stddev) in zip(TRAITS, scales)]
     return F.array(*scores)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swellmark.functions.fields import AIR_PRESSURE, AIR_TEMPERATURE, SEA_TEMPERATURE, WIND_GUST, WIND_SPEED
+from swellmark.functions.statistics import span
 from swellmark.operators.readings import side_by_side
 
 CORE_FIELDS = (WIND_SPEED, WIND_GUST, AIR_PRESSURE, AIR_TEMPERATURE, SEA_TEMPERATURE)
@@ -22,17 +23,19 @@ def principal_components(good: DataFrame, fields: Sequence[str] = CORE_FIELDS) -
     """
     columns = {f"field_{number}": field for number, field in enumerate(fields)}
     samples = side_by_side(good, ["station", "ts"], **columns).dropna()
-    covariances = [F.zeroifnull(F.covar_pop(a, b)) for a, b in combinations_with_replacement(columns, 2)]
-    n_samples, *upper_triangle = samples.agg(F.count("*"), *covariances).first()
+    covariances = [F.covar_pop(a, b) for a, b in combinations_with_replacement(columns, 2)]
+    narrowest = F.array_min(F.array(*[span(F.col(column)) for column in columns]))
+    n_samples, all_vary, *upper_triangle = samples.agg(F.count("*"), narrowest > 0, *covariances).first()
+    if not all_vary:
+        return good.sparkSession.createDataFrame([], SCHEMA)
 
     covariance = np.zeros((len(fields), len(fields)))
     covariance[np.triu_indices(len(fields))] = upper_triangle
     spread = np.sqrt(covariance.diagonal())
+    variances, vectors = np.linalg.eigh(covariance / np.outer(spread, spread), UPLO="U")
     rows = []
-    if spread.all():
-        variances, vectors = np.linalg.eigh(covariance / np.outer(spread, spread), UPLO="U")
-        for number, (variance, vector) in enumerate(zip(variances[::-1], vectors.T[::-1]), start=1):
-            loadings = vector * np.sign(vector[np.abs(vector).argmax()])
-            share = max(float(variance), 0.0) / len(fields)
-            rows += [(number, field, n_samples, float(loading), share) for field, loading in zip(fields, loadings)]
+    for number, (variance, vector) in enumerate(zip(variances[::-1], vectors.T[::-1]), start=1):
+        loadings = vector * np.sign(vector[np.abs(vector).argmax()])
+        share = max(float(variance), 0.0) / len(fields)
+        rows += [(number, field, n_samples, float(loading), share) for field, loading in zip(fields, loadings)]
     return good.sparkSession.createDataFrame(rows, SCHEMA)

@@ -97,9 +97,9 @@ def differences(catalog: DataFrame, exemplar: DataFrame) -> DataFrame:
     return (
         _compare(named_fields(catalog), exemplar)
         .withColumn("missing_fields", F.array_except(standard, "matched_fields"))
+        .withColumn("conforms", same_fields & (F.col("n_moved") == 0))
         .select(
-            *["file_path", "missing_fields", "nonstandard_fields", "n_matched", "n_moved", "order_deviation"],
-            (same_fields & (F.col("n_moved") == 0)).alias("conforms"),
+            "file_path", "missing_fields", "nonstandard_fields", "n_matched", "n_moved", "order_deviation", "conforms"
         )
     )
 

@@ -1,8 +1,7 @@
 """Observation files, each with its own header, parsed from one table of lines.
 
-Lines are shuffled once, by file and block of line numbers, so a very long file spreads over many
-tasks. They stay whole for as long as possible: a line is a hundred times cheaper to move or sort
-than its cells.
+Lines are shuffled by file and block of line numbers, so a long file spreads over many tasks. They
+stay whole for as long as possible: a line is far cheaper to move or sort than its hundred cells.
 """
 
 from collections.abc import Sequence

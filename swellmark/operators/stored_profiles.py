@@ -8,7 +8,7 @@ from swellmark.functions.fields import field_kind
 from swellmark.functions.paths import PROFILE
 from swellmark.functions.statistics import normal_cdf
 from swellmark.functions.values import number_text, parse_finite, parse_number
-from swellmark.operators.archive import first_file_per_station
+from swellmark.operators.archive import distinct_paths, first_file_per_station
 from swellmark.operators.profiling import COUNTS
 
 INAPPLICABLE = "NA"
@@ -83,7 +83,10 @@ def to_typed_form(stored: DataFrame) -> DataFrame:
         observed("mode"),
         parse_number(F.col("autocorr_text")).alias("autocorr"),
         parse_number(F.col("fft_text")).alias("fft_hours"),
-        *["pos", "data_type", *COUNTS, "distribution"],
+        "pos",
+        "data_type",
+        *COUNTS,
+        "distribution",
     )
 
 
@@ -103,7 +106,10 @@ def shares_out_of_range(stored: DataFrame) -> DataFrame:
         .withColumns({"mean": mean, "stddev": stddev, "min_num": low, "max_num": high})
         .where(F.col("stddev") > 0)
         .select(
-            *["file_path", "field_name", "min_num", "max_num"],
+            "file_path",
+            "field_name",
+            "min_num",
+            "max_num",
             share_below(F.col("min_num")).alias("share_below"),
             (1 - share_below(F.col("max_num"))).alias("share_above"),
             F.when(F.col("min_num") >= 0, share_below(F.lit(0.0))).alias("share_negative"),
@@ -139,7 +145,7 @@ def malformed_distributions(stored: DataFrame) -> DataFrame:
 def station_profiles(stored: DataFrame) -> DataFrame:
     """The one profile that stands for each station in each month folder, with the parts of its path."""
     path = PROFILE.parse()
-    chosen = first_file_per_station(stored.select("file_path").distinct(), path.stem)
+    chosen = first_file_per_station(distinct_paths(stored), path.stem)
     return chosen.withColumns({"base": path.base, "basis_year": path.year, "month": path.month})
 
 

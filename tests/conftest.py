@@ -19,7 +19,6 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with daylight saving and a half-hour offset shows any result that is not in UTC.
         "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.python.unix.domain.socket.enabled": "true",
         "spark.driver.memory": "6g",
         # Tests are over before the JVM's optimizing compiler would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

@@ -91,3 +91,12 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_a_local_session_without_a_checkpoint_folder_gets_one_and_keeps_it(monkeypatch, tmp_path):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    monkeypatch.setattr("swellmark.workspace.Location", lambda _, folder: folder)
+    made = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: made[-1], setCheckpointDir=made.append)
+    local = SimpleNamespace(conf={}, sparkContext=context)
+    assert [shared_folder(local), shared_folder(local)] == [str(folder) for folder in tmp_path.iterdir()] * 2
