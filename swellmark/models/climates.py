@@ -2,11 +2,12 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swellmark.functions.fields import AIR_PRESSURE, AIR_TEMPERATURE, WIND_SPEED
 from swellmark.functions.statistics import span
+from swellmark.operators.ordered import first_rows
 from swellmark.operators.reading_profiles import series_medians
 from swellmark.operators.readings import of_fields, side_by_side
 from swellmark.workspace import materialize
@@ -28,8 +29,7 @@ def cluster_climates(values: DataFrame, n_clusters: int = N_CLUSTERS, seed: int
     clustered, missing = _with_distances(_assign(points, k, seed), k)
     for number in missing:
         clustered, _ = _with_distances(_found_cluster(clustered, number), k)
-    closest_first = Window.partitionBy("cluster_no").orderBy("distance", "station")
-    typical = clustered.withColumn("place", F.row_number().over(closest_first)).where(F.col("place") == 1)
+    typical = first_rows(clustered, ["cluster_no"], ["distance", "station"])
     return clustered.join(typical.select("station", "place"), "station", "left").select(
         "station", *TRAITS, "cluster_no", "distance", F.col("place").isNotNull().alias("is_typical")
     )

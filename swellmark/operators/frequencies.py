@@ -10,11 +10,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from swellmark.functions.statistics import clip, most_frequent, over
-from swellmark.operators.partitioning import join_facts
+from swellmark.operators.partitioning import SORT_LIMIT, groups_fit, join_facts
 from swellmark.workspace import materialize
 
-# The most distinct values of one group that a task is asked to sort.
-SORT_LIMIT = 1_000_000
 HISTOGRAM_BINS = 4096
 
 
@@ -28,7 +26,7 @@ def describe_counts(
     found by histograms instead of sorting. That check reads ``counts`` once more, so materialize it
     first, or pass None for groups with a known bound.
     """
-    if sort_limit is None or _groups_fit(counts, keys, sort_limit):
+    if sort_limit is None or groups_fit(counts, keys, sort_limit):
         prepared = _prepare_by_sorting(counts, keys)
     else:
         prepared = _prepare_by_narrowing(counts, keys, sort_limit)
@@ -50,10 +48,6 @@ def _weight() -> Column:
     return F.when(F.col("num_value").isNotNull(), F.col("n_rows"))
 
 
-def _groups_fit(counts: DataFrame, keys: Sequence[str], limit: int) -> bool:
-    return counts.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()
-
-
 def _group_totals(window: WindowSpec | None = None) -> list[Column]:
     """``group_size`` and ``group_mean``, as aggregates or over ``window``."""
     value = F.col("num_value")
@@ -83,7 +77,7 @@ def _prepare_by_sorting(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _prepare_by_narrowing(counts: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     narrowed = counts.where(F.col("num_value").isNotNull()).select(*keys, "num_value", "n_rows")
-    while not _groups_fit(narrowed, keys, max(limit, 2)):
+    while not groups_fit(narrowed, keys, max(limit, 2)):
         narrowed = materialize(_narrow(narrowed, keys))
     middles = (
         _prepare_by_sorting(narrowed, keys)

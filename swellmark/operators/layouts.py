@@ -1,29 +1,26 @@
 """Field lists of station files, compared with each other and with the exemplar's.
 
-A file's field list is the header line of its wide table, so it is handled as one value. What grows
-with the archive is the number of files, and no step gathers those, not even the files of one layout.
+Fields stay rows, and become a list only for results that name them in one. The files of one layout,
+which may be most of the archive, are only ever counted.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swellmark.functions.fields import leaf_of, number_names
 from swellmark.functions.paths import SOURCE, can_be_basis
 from swellmark.operators.frequencies import describe_counts
-from swellmark.operators.ordered import with_previous, with_rank
+from swellmark.operators.ordered import with_place, with_previous, with_rank
 from swellmark.workspace import materialize
 
 MAX_EXEMPLAR_FIELDS = 10_000
 
 
-def named_fields(catalog: DataFrame) -> DataFrame:
+def named_fields(catalog: DataFrame, sort_limit: int = SORT_LIMIT) -> DataFrame:
     """Give each variable of a catalogue its ``field_name`` and its ``position`` in the file, from 1."""
-    leaf = leaf_of(F.col("var_path"))
-    position = F.row_number().over(Window.partitionBy("file_path").orderBy("pos"))
-    occurrence = F.row_number().over(Window.partitionBy("file_path", leaf).orderBy("position"))
-    return catalog.withColumn("position", position).select(
-        "file_path", "position", F.concat_ws(".", leaf, occurrence).alias("field_name")
-    )
+    return _name_fields(catalog, with_place if groups_fit(catalog, ["file_path"], sort_limit) else with_rank)
 
 
 def field_lists(catalog: DataFrame) -> DataFrame:
@@ -34,7 +31,7 @@ def field_lists(catalog: DataFrame) -> DataFrame:
 
 def exemplar_positions(exemplar: DataFrame) -> DataFrame:
     """The exemplar's fields with their ``exemplar_position``."""
-    fields = named_fields(exemplar.withColumn("file_path", F.lit("exemplar")))
+    fields = _name_fields(exemplar.withColumn("file_path", F.lit("exemplar")), with_place)
     return fields.select("field_name", F.col("position").alias("exemplar_position"))
 
 
@@ -131,8 +128,10 @@ def families(catalog: DataFrame) -> DataFrame:
     """One row per distinct field list, ranked by the number of files that have it."""
     station = SOURCE.parse().station
     counted = materialize(
-        field_lists(catalog)
-        .groupBy(list_digest(F.col("fields")).alias("family"), F.size("fields").alias("n_fields"))
+        named_fields(catalog)
+        .groupBy("file_path")
+        .agg(set_digest("position", "field_name").alias("family"), F.count("*").cast("int").alias("n_fields"))
+        .groupBy("family", "n_fields")
         .agg(
             F.min("file_path").alias("first_path"),
             F.count("*").alias("n_files"),
@@ -148,7 +147,7 @@ def prevalence(catalog: DataFrame, exemplar: DataFrame) -> DataFrame:
     """How many files have each field and where it stands in them, beside its place in the exemplar."""
     position = F.col("position").cast("double").alias("num_value")
     counts = named_fields(catalog).groupBy("field_name", position).agg(F.count("*").alias("n_rows"))
-    # A field has no more distinct positions than the longest list has fields.
+    # It takes about n * n / 2 catalogue rows to give one field n distinct positions, so these groups are small.
     described = describe_counts(counts, ["field_name"], F.sum("n_rows").alias("n_files"), sort_limit=None)
     n_files = F.zeroifnull("n_files")
     return described.join(exemplar_positions(exemplar), "field_name", "full").select(
@@ -162,9 +161,18 @@ def prevalence(catalog: DataFrame, exemplar: DataFrame) -> DataFrame:
     )
 
 
-def list_digest(fields: Column) -> Column:
-    """A short grouping key that stands for a whole list of names."""
-    return F.sha2(F.to_json(fields), 256)
+def set_digest(*columns: str) -> Column:
+    """Aggregate: a 128-bit key that stands for a group's distinct rows, whatever their order."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), *columns)).alias(half) for half in ("high", "low")]
+    return F.struct(*halves)
+
+
+def _name_fields(catalog: DataFrame, number: Callable[..., DataFrame]) -> DataFrame:
+    leaves = catalog.select("file_path", "pos", leaf_of(F.col("var_path")).alias("leaf"))
+    placed = number(leaves, ["file_path"], ["pos"], "position")
+    return number(placed, ["file_path", "leaf"], ["pos"], "occurrence").select(
+        "file_path", F.col("position").cast("int"), F.concat_ws(".", "leaf", "occurrence").alias("field_name")
+    )
 
 
 def _compare(fields: DataFrame, exemplar: DataFrame) -> DataFrame:

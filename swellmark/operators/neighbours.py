@@ -7,11 +7,12 @@ pairs just as great-circle ones do, and the poles and longitude 180 need no spec
 import math
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swellmark.functions.geometry import chord_length, distance_km, unit_vector
 from swellmark.operators.components import component_roots
+from swellmark.operators.ordered import first_rows
 from swellmark.workspace import materialize
 
 AXES = ("x", "y", "z")
@@ -33,8 +34,7 @@ def nearest(homes: DataFrame, k: int = 3) -> DataFrame:
     """
     # Stations at one site share their search, and only the first few of them can be anyone's neighbour.
     targets = (
-        homes.withColumn("place", F.row_number().over(Window.partitionBy(*SITE).orderBy("station")))
-        .where(F.col("place") <= k + 1)
+        first_rows(homes, SITE, ["station"], k + 1)
         .withColumns(unit_vector(F.col("latitude"), F.col("longitude")))
         .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(N_LEVELS - 1))))
         .withColumn("cell", _cell(_cell_size()))
@@ -53,14 +53,12 @@ def nearest(homes: DataFrame, k: int = 3) -> DataFrame:
     )
     found = targets.select("level", "cell", F.col("station").alias("neighbour"), F.struct(*SITE).alias("there"))
     km = distance_km(F.col("latitude"), F.col("longitude"), F.col("there.latitude"), F.col("there.longitude"))
+    candidates = probes.join(found, ["level", "cell"]).select(*SITE, "neighbour", km.alias("distance_km"))
 
-    def closest(candidates: DataFrame, keys: list[str], n: int) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*keys).orderBy("distance_km", "neighbour"))
-        return candidates.withColumn("place", place).where(F.col("place") <= n)
-
-    around_site = probes.join(found, ["level", "cell"]).select(*SITE, "neighbour", km.alias("distance_km"))
-    others = homes.join(closest(around_site, SITE, k + 1), SITE).where(F.col("station") != F.col("neighbour"))
-    return closest(others, ["station"], k).select("station", "place", "neighbour", "distance_km")
+    closest_first = ["distance_km", "neighbour"]
+    around_site = first_rows(candidates, SITE, closest_first, k + 1)
+    others = homes.join(around_site, SITE).where(F.col("station") != F.col("neighbour"))
+    return first_rows(others, ["station"], closest_first, k).select("station", "place", "neighbour", "distance_km")
 
 
 def link_groups(homes: DataFrame, link_km: float = LINK_KM, tile_size: int = TILE_SIZE) -> DataFrame:

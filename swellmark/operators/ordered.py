@@ -13,6 +13,16 @@ from pyspark.sql import functions as F
 from swellmark.workspace import materialize
 
 
+def with_place(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], name: str = "place") -> DataFrame:
+    """Number each group's rows from 1 by a plain window, for groups that are known to fit a task."""
+    return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+
+
+def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], n: int = 1) -> DataFrame:
+    """Each group's first ``n`` rows with their ``place``. Spark cuts before the shuffle, so groups may be huge."""
+    return with_place(rows, keys, order).where(F.col("place") <= n)
+
+
 def with_previous(rows: DataFrame, keys: Sequence[str], block: str, order: str, column: str) -> DataFrame:
     """Add ``previous``: the ``column`` of the group's preceding row, null for its first row."""
     in_block = Window.partitionBy(*keys, block).orderBy(order)

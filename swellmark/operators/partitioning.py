@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 64 * 2**20
+# The most rows of a group without a natural bound that one task is asked to sort.
+SORT_LIMIT = 1_000_000
 
 
 def core_count(rows: DataFrame) -> int:
@@ -21,6 +23,11 @@ def task_count(table: DataFrame) -> int:
     return max(core_count(table), table.rdd.getNumPartitions())
 
 
+def groups_fit(rows: DataFrame, keys: Sequence[str], limit: int) -> bool:
+    """Whether no group has more than ``limit`` rows."""
+    return rows.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()
+
+
 def join_facts(rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """Inner-join one fact per key to rows, of which a single key may hold a large share.
 

@@ -9,6 +9,7 @@ from swellmark.functions.paths import PROFILE
 from swellmark.functions.statistics import normal_cdf
 from swellmark.functions.values import number_text, parse_finite, parse_number
 from swellmark.operators.archive import distinct_paths, first_file_per_station
+from swellmark.operators.ordered import first_rows
 from swellmark.operators.profiling import COUNTS
 
 INAPPLICABLE = "NA"
@@ -45,8 +46,7 @@ def to_stored_form(profiles: DataFrame, profile_path: Column) -> DataFrame:
 
 def first_of_each_name(stored: DataFrame) -> DataFrame:
     """Of a profile's equally named fields, only the first."""
-    place = F.row_number().over(Window.partitionBy("file_path", "field_name").orderBy("pos"))
-    return stored.withColumn("place", place).where(F.col("place") == 1).drop("place")
+    return first_rows(stored, ["file_path", "field_name"], ["pos"]).drop("place")
 
 
 def normal_parameters() -> tuple[Column, Column]:

@@ -1,11 +1,12 @@
 """Streams that append each delivery once: the intake of readings, and alerts on them."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swellmark.functions.paths import PROFILE
 from swellmark.functions.times import epoch_seconds, utc_date
 from swellmark.functions.values import is_valid, valid_or_null
+from swellmark.operators.ordered import first_rows
 from swellmark.operators.partitioning import join_facts
 from swellmark.operators.readings import READING, SERIES
 from swellmark.operators.stored_profiles import normal_parameters
@@ -76,11 +77,7 @@ def _baselines(stored: DataFrame) -> DataFrame:
     """Per series and calendar month, the usable stored row of the latest year."""
     path = PROFILE.parse()
     mean, stddev = normal_parameters()
-    latest_first = Window.partitionBy(*BASELINE).orderBy(path.year.desc(), "file_path")
-    return (
-        stored.withColumns({"station": path.station, "month_of_year": path.month, "mean": mean, "stddev": stddev})
-        .where(F.col("station").isNotNull() & (F.col("stddev") > 0))
-        .withColumn("place", F.row_number().over(latest_first))
-        .where(F.col("place") == 1)
-        .select(*BASELINE, F.col("file_path").alias("profile_path"), "mean", "stddev")
-    )
+    parsed = stored.withColumns({"station": path.station, "month_of_year": path.month, "mean": mean, "stddev": stddev})
+    usable = parsed.where(F.col("station").isNotNull() & (F.col("stddev") > 0))
+    latest = first_rows(usable, BASELINE, [path.year.desc(), "file_path"])
+    return latest.select(*BASELINE, F.col("file_path").alias("profile_path"), "mean", "stddev")

@@ -10,6 +10,7 @@ from swellmark.operators import partitioning
 from swellmark.operators.components import component_roots
 from swellmark.operators.frequencies import describe_counts
 from swellmark.operators.layout_similarity import similar_pairs
+from swellmark.operators.layouts import named_fields
 from swellmark.operators.ordered import with_previous, with_rank
 from tests.support import assert_matches_sql, assert_same_rows, connect, frame, rows_of, write_table
 
@@ -66,6 +67,13 @@ def test_components_of_a_long_shuffled_chain_and_a_star(spark, settings, edges_p
     assert roots == dict.fromkeys(range(1, 150), 0) | dict.fromkeys([*range(501, 520), 999], 500)
 
 
+def test_fields_of_a_huge_file_are_named_as_in_a_small_one(spark, settings):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    catalog = frame(spark, "field_catalog", [("f", 5 * number, f"p.s.v{number % 3}") for number in range(90)])
+    expected = [("f", number + 1, f"v{number % 3}.{number // 3 + 1}") for number in range(90)]
+    assert sorted(rows_of(named_fields(catalog, sort_limit=10))) == expected
+
+
 def test_tiled_similarity_join_finds_every_pair_once(spark, tmp_path):
     rng = random.Random(0)
     sets = [rng.sample(range(23), rng.randint(18, 23)) for _ in range(70)]

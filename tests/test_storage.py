@@ -74,6 +74,16 @@ def test_lines_survive_writing_and_reading_in_splits(spark, tmp_path, settings):
     assert sorted(rows_of(read_lines(root, "*", root))) == sorted(lines)
 
 
+def test_a_task_that_fails_in_the_middle_of_a_file_leaves_the_old_file(spark, tmp_path, settings):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    (tmp_path / "f.csv").write_text("old")
+    text = "if(id < 5000, 'new', raise_error('stopped by the test')) as line_text"
+    lines = spark.range(6000, numPartitions=1).selectExpr("'f.csv' as file_path", text)
+    with pytest.raises(Exception, match="stopped by the test"):
+        write_lines(lines, Location(spark, tmp_path), in_order=True)
+    assert [file.read_text() for file in tmp_path.glob("*.csv")] == ["old"]
+
+
 def test_paths_from_the_data_stay_under_the_root_and_apart(tmp_path):
     paths = ["../x", "/x", "x", "a//x", "a/./x", "a/x", "%2E./x", "C:\\x", "ü" * 200 + "1", "ü" * 201 + "1"]
     places = [(tmp_path / stored_path(path)).resolve() for path in paths]
