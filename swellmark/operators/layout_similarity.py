@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swellmark.operators.layouts import named_fields, set_digest
+from swellmark.operators.layouts import field_lists, list_digest
 from swellmark.workspace import materialize
 
 TILE_SIZE = 2000
@@ -44,16 +44,13 @@ def similar_pairs(catalog: DataFrame, threshold: float = 0.9, tile_size: int = T
 
 
 def _layouts(catalog: DataFrame) -> DataFrame:
-    """The fields of the first file of each layout, with the number of its files."""
-    layouts = materialize(
-        named_fields(catalog)
-        .groupBy("file_path")
-        .agg(set_digest("field_name").alias("digest"))
-        .groupBy("digest")
-        .agg(F.min("file_path").alias("file_path"), F.count("*").alias("n_files"))
+    """The fields of each layout, which is named by its first file, with the number of its files."""
+    layouts = (
+        field_lists(catalog)
+        .groupBy(list_digest(F.sort_array("fields")))
+        .agg(F.min("file_path").alias("layout"), F.count("*").alias("n_files"), F.first("fields").alias("fields"))
     )
-    fields = named_fields(catalog.join(layouts, "file_path", "left_semi")).join(layouts, "file_path")
-    return fields.select(F.col("file_path").alias("layout"), "n_files", "field_name")
+    return materialize(layouts.select("layout", "n_files", F.explode("fields").alias("field_name")))
 
 
 def _rarest_first(layout_fields: DataFrame) -> DataFrame:

@@ -1,11 +1,9 @@
 """Field lists of station files, compared with each other and with the exemplar's.
 
-Fields stay rows, and become a list only for results that name them in one. The files of one layout,
-which may be most of the archive, are only ever counted.
+A file's field list is the header line of its wide table, so one task handles it. What grows with the
+archive is the number of files, and the files of one layout, which may be most of them, are only counted.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,12 +13,14 @@ from swellmark.operators.frequencies import describe_counts
 from swellmark.operators.ordered import with_place, with_previous, with_rank
 from swellmark.workspace import materialize
 
-MAX_EXEMPLAR_FIELDS = 10_000
-
 
-def named_fields(catalog: DataFrame, sort_limit: int = SORT_LIMIT) -> DataFrame:
+def named_fields(catalog: DataFrame) -> DataFrame:
     """Give each variable of a catalogue its ``field_name`` and its ``position`` in the file, from 1."""
-    return _name_fields(catalog, with_place if groups_fit(catalog, ["file_path"], sort_limit) else with_rank)
+    leaves = catalog.select("file_path", "pos", leaf_of(F.col("var_path")).alias("leaf"))
+    placed = with_place(leaves, ["file_path"], ["pos"], "position")
+    return with_place(placed, ["file_path", "leaf"], ["position"], "occurrence").select(
+        "file_path", "position", F.concat_ws(".", "leaf", "occurrence").alias("field_name")
+    )
 
 
 def field_lists(catalog: DataFrame) -> DataFrame:
@@ -31,16 +31,13 @@ def field_lists(catalog: DataFrame) -> DataFrame:
 
 def exemplar_positions(exemplar: DataFrame) -> DataFrame:
     """The exemplar's fields with their ``exemplar_position``."""
-    fields = _name_fields(exemplar.withColumn("file_path", F.lit("exemplar")), with_place)
+    fields = named_fields(exemplar.withColumn("file_path", F.lit("exemplar")))
     return fields.select("field_name", F.col("position").alias("exemplar_position"))
 
 
 def exemplar_columns(exemplar: DataFrame) -> list[str]:
     """The exemplar's field names in order, to become the columns of a table."""
-    fields = exemplar_positions(exemplar).orderBy("exemplar_position").take(MAX_EXEMPLAR_FIELDS + 1)
-    if len(fields) > MAX_EXEMPLAR_FIELDS:
-        raise ValueError(f"An exemplar with over {MAX_EXEMPLAR_FIELDS} fields is too wide for a table.")
-    return [field.field_name for field in fields]
+    return [field.field_name for field in exemplar_positions(exemplar).orderBy("exemplar_position").collect()]
 
 
 def conformance(names: DataFrame, exemplar: DataFrame) -> DataFrame:
@@ -128,10 +125,8 @@ def families(catalog: DataFrame) -> DataFrame:
     """One row per distinct field list, ranked by the number of files that have it."""
     station = SOURCE.parse().station
     counted = materialize(
-        named_fields(catalog)
-        .groupBy("file_path")
-        .agg(set_digest("position", "field_name").alias("family"), F.count("*").cast("int").alias("n_fields"))
-        .groupBy("family", "n_fields")
+        field_lists(catalog)
+        .groupBy(list_digest(F.col("fields")).alias("family"), F.size("fields").alias("n_fields"))
         .agg(
             F.min("file_path").alias("first_path"),
             F.count("*").alias("n_files"),
@@ -161,18 +156,9 @@ def prevalence(catalog: DataFrame, exemplar: DataFrame) -> DataFrame:
     )
 
 
-def set_digest(*columns: str) -> Column:
-    """Aggregate: a 128-bit key that stands for a group's distinct rows, whatever their order."""
-    halves = [F.bit_xor(F.xxhash64(F.lit(half), *columns)).alias(half) for half in ("high", "low")]
-    return F.struct(*halves)
-
-
-def _name_fields(catalog: DataFrame, number: Callable[..., DataFrame]) -> DataFrame:
-    leaves = catalog.select("file_path", "pos", leaf_of(F.col("var_path")).alias("leaf"))
-    placed = number(leaves, ["file_path"], ["pos"], "position")
-    return number(placed, ["file_path", "leaf"], ["pos"], "occurrence").select(
-        "file_path", F.col("position").cast("int"), F.concat_ws(".", "leaf", "occurrence").alias("field_name")
-    )
+def list_digest(fields: Column) -> Column:
+    """A short grouping key that stands for a whole list of names."""
+    return F.sha2(F.to_json(fields), 256)
 
 
 def _compare(fields: DataFrame, exemplar: DataFrame) -> DataFrame:

@@ -28,6 +28,11 @@ def groups_fit(rows: DataFrame, keys: Sequence[str], limit: int) -> bool:
     return rows.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()
 
 
+def broadcast_if_small(facts: DataFrame) -> DataFrame:
+    """Mark a materialized table for broadcast if it measures little, and for a shuffle join if not."""
+    return F.broadcast(facts) if _is_small(facts) else facts.hint("merge")
+
+
 def join_facts(rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """Inner-join one fact per key to rows, of which a single key may hold a large share.
 
@@ -35,9 +40,13 @@ def join_facts(rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by
     each key's rows are salted by the hash of ``spread_by``, and a fact is copied only to the salts
     that its key really has.
     """
-    n_bytes = facts.select(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()[0]
-    if n_bytes <= BROADCAST_BYTES:
+    if _is_small(facts):
         return rows.join(F.broadcast(facts), list(keys))
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(core_count(rows))))
     copies = salted.select(*keys, "salt").distinct().join(facts, list(keys))
     return salted.join(copies.hint("merge"), [*keys, "salt"]).drop("salt")
+
+
+def _is_small(facts: DataFrame) -> bool:
+    n_bytes = facts.select(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()[0]
+    return n_bytes <= BROADCAST_BYTES

@@ -67,11 +67,11 @@ def test_components_of_a_long_shuffled_chain_and_a_star(spark, settings, edges_p
     assert roots == dict.fromkeys(range(1, 150), 0) | dict.fromkeys([*range(501, 520), 999], 500)
 
 
-def test_fields_of_a_huge_file_are_named_as_in_a_small_one(spark, settings):
+def test_fields_are_named_in_file_order_however_the_catalogue_is_split(spark, settings):
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
     catalog = frame(spark, "field_catalog", [("f", 5 * number, f"p.s.v{number % 3}") for number in range(90)])
     expected = [("f", number + 1, f"v{number % 3}.{number // 3 + 1}") for number in range(90)]
-    assert sorted(rows_of(named_fields(catalog, sort_limit=10))) == expected
+    assert sorted(rows_of(named_fields(catalog.repartition(7)))) == expected
 
 
 def test_tiled_similarity_join_finds_every_pair_once(spark, tmp_path):
