@@ -24,6 +24,16 @@ def component_roots(edges: DataFrame) -> DataFrame:
     return downward
 
 
+def local_roots(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+    """The smallest node of each node's component, for edges that are in one task's memory."""
+    root = np.arange(n_nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _contract(edges: DataFrame) -> DataFrame:
     return materialize(edges.mapInPandas(_batch_stars, edges.schema).distinct())
 
@@ -32,11 +42,7 @@ def _batch_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Replace each batch of edges by stars that connect the same nodes: a map-side combine that saves passes."""
     for edges in batches:
         ends, nodes = pd.factorize(edges.to_numpy().ravel(), sort=True)
-        a, b, root = ends[::2], ends[1::2], np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
+        root = local_roots(ends[::2], ends[1::2], len(nodes))
         yield pd.DataFrame({"node": nodes, "root": nodes[root]}).query("node != root")
 
 

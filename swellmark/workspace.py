@@ -4,12 +4,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from swellmark.sources.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_scratch: ContextVar[list[Location] | None] = ContextVar("scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -32,18 +36,54 @@ def output_folder(spark: SparkSession, output_root: str | None) -> Location:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a new table in the shared folder, which goes when the application ends.
+    """Compute ``rows`` once into a new table in the shared folder.
 
     This cuts the lineage, survives the loss of executors and tells Spark the true size of the
-    result, so that a later join broadcasts it only if it really is small.
+    result, so that a later join broadcasts it only if it really is small. The table goes at the end
+    of the enclosing ``scratch_tables`` block, or else when the application ends.
     """
     spark = rows.sparkSession
-    table = shared_folder(spark) / f"step-{uuid.uuid4().hex}"
-    rows.write.parquet(table.uri)
-    table.remove_at_exit()
+    with _new_table(spark) as table:
+        rows.write.parquet(table.uri)
     return spark.read.schema(rows.schema).parquet(table.pattern)
 
 
+def materialize_bucketed(rows: DataFrame, key: str, n_buckets: int) -> DataFrame:
+    """Like ``materialize``, for a large table that is joined on ``key`` many times: it is never shuffled again."""
+    spark = rows.sparkSession
+    name = f"swellmark_{uuid.uuid4().hex}"
+    with _new_table(spark) as table:
+        writer = rows.repartition(n_buckets, key).write.bucketBy(n_buckets, key)
+        writer.saveAsTable(name, format="parquet", path=table.uri)
+    bucketed = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return bucketed
+
+
+@contextmanager
+def scratch_tables() -> Iterator[None]:
+    """Remove the tables materialized inside the block when it ends. No result may still read them then."""
+    tables: list[Location] = []
+    token = _scratch.set(tables)
+    try:
+        yield
+    finally:
+        _scratch.reset(token)
+        for table in tables:
+            table.remove()
+
+
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each action's shuffle files when it ends, so that a loop holds only one pass on disk."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in the executors' cache for the actions inside the block."""
@@ -52,3 +92,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def _new_table(spark: SparkSession) -> Iterator[Location]:
+    table = shared_folder(spark) / f"step-{uuid.uuid4().hex}"
+    yield table
+    scratch = _scratch.get()
+    if scratch is None:
+        table.remove_at_exit()
+    else:
+        scratch.append(table)
