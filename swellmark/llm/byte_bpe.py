@@ -57,15 +57,15 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 16_
     """
     if not LOOKAHEAD < overlap <= chunk_chars:
         raise ValueError(f"The overlap must exceed {LOOKAHEAD} characters and fit into a chunk.")
-    encoder, splitter = PieceEncoder(vocabulary.ranks), regex.compile(vocabulary.pattern)
+    encoder, pattern = PieceEncoder(vocabulary.ranks), vocabulary.pattern
 
     def encode_whole(texts: pa.Array) -> pa.Array:
-        return encoder([_pieces(splitter, text) for text in texts.to_pylist()])
+        return encoder([_pieces(pattern, text) for text in texts.to_pylist()])
 
     @F.arrow_udf("array<int>")
     def encode_between(texts: pa.Array, firsts: pa.Array, ends: pa.Array) -> pa.Array:
         stretches = zip(texts.to_pylist(), firsts.to_pylist(), ends.to_pylist())
-        return encoder([_pieces(splitter, *stretch) for stretch in stretches])
+        return encoder([_pieces(pattern, *stretch) for stretch in stretches])
 
     rows = docs.select(F.struct("*").alias("row"), F.make_valid_utf8(text_or_empty()).alias("text"))
     one_chunk = F.length("text") <= chunk_chars + overlap
@@ -75,7 +75,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 16_
         long = materialize(rows.where(~one_chunk).select("row", F.monotonically_increasing_id().alias("row_no")))
         texts = long.select("row_no", F.make_valid_utf8("row.text").alias("text"))
         chunks = texts.mapInArrow(partial(_cut, chunk_chars, overlap), "row_no bigint, start bigint, text string")
-        stitched = _stitch(chunks.repartition("row_no", "start"), splitter, overlap)
+        stitched = _stitch(chunks.repartition("row_no", "start"), pattern, overlap)
     ids = encode_between("text", F.col("seam") - F.col("start"), F.col("next_seam") - F.col("start"))
     joined = (
         stitched.select("row_no", F.struct("start", ids.alias("ids")).alias("part"))
@@ -108,19 +108,20 @@ def decode_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return docs.withColumn("decoded", decode("token_ids"))
 
 
-def _pieces(splitter: regex.Pattern, text: str, first: int = 0, end: int | None = None) -> list[str]:
+def _pieces(pattern: str, text: str, first: int = 0, end: int | None = None) -> list[str]:
     """The pre-tokens between two boundaries. The pattern sees the text beyond ``end``, as it may look ahead."""
-    pieces, surplus = splitter.findall(text, first, concurrent=False), 0 if end is None else len(text) - end
+    pieces = regex.compile(pattern).findall(text, first, concurrent=False)
+    surplus = 0 if end is None else len(text) - end
     while surplus > 0:
         surplus -= len(pieces.pop())
     return pieces
 
 
-def _boundaries(splitter: regex.Pattern, overlap: int, chunks: pa.Array) -> list[tuple[list[int], ...]]:
+def _boundaries(pattern: str, overlap: int, chunks: pa.Array) -> list[tuple[list[int], ...]]:
     """Each chunk's boundaries within its first and its last ``overlap`` characters, counted from their start."""
     found = []
     for chunk in chunks.to_pylist():
-        head = np.cumsum([0, *map(len, _pieces(splitter, chunk))])
+        head = np.cumsum([0, *map(len, _pieces(pattern, chunk))])
         tail = head - (len(chunk) - overlap)
         found.append(tuple(side[(side >= 0) & (side <= overlap - LOOKAHEAD)].tolist() for side in (head, tail)))
     return found
@@ -134,12 +135,12 @@ def _cut(chunk_chars: int, overlap: int, batches: Iterator[pa.RecordBatch]) -> I
             yield pa.record_batch({"row_no": [row_no] * len(starts), "start": list(starts), "text": chunks})
 
 
-def _stitch(chunks: DataFrame, splitter: regex.Pattern, overlap: int) -> DataFrame:
+def _stitch(chunks: DataFrame, pattern: str, overlap: int) -> DataFrame:
     """Give each chunk the ``seam`` at which it takes over and the ``next_seam``, as places in the whole text."""
     in_text = Window.partitionBy("row_no").orderBy("start")
     shared = F.array_min(F.array_intersect("head", F.lag("tail").over(in_text)))
     while True:
-        scanned = map_texts(chunks, "found", partial(_boundaries, splitter, overlap), BOUNDARIES)
+        scanned = map_texts(chunks, "found", partial(_boundaries, pattern, overlap), BOUNDARIES)
         scanned = materialize(scanned.select("row_no", "start", "text", "found.*"))
         seams = materialize(
             scanned.withColumn("seam", F.when(F.col("start") == 0, 0).otherwise(F.col("start") + shared))
