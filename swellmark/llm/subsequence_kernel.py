@@ -3,7 +3,8 @@
 Two words are alike if they share triples of characters in the same order; each character skipped
 within a triple weakens it by ``DECAY``. So a word stays close to its copies with letters put in.
 Triples that skip more than ``MAX_GAP`` characters weigh nothing, which makes a word's cost linear in
-its length. The kernel is normalized and squared, so that unrelated words come out near zero.
+its length. The kernel is normalized and raised to the fourth power, so that unrelated words come out
+near zero.
 """
 
 from dataclasses import dataclass
@@ -65,14 +66,16 @@ def split_sentences(texts: list[str]) -> Sentences:
     is_letter = lowered > 0
     starts, ends = (np.flatnonzero(is_letter[1:] != is_letter[:-1]) + 1).reshape(-1, 2).T
 
-    def follows(marks: np.ndarray) -> np.ndarray:
-        return np.bincount(np.searchsorted(starts, np.flatnonzero(marks)), minlength=len(starts) + 1)[:-1] > 0
+    others = np.flatnonzero(~is_letter)
+    next_fragments = np.searchsorted(starts, others)
 
-    lengths, is_space = ends - starts, codes <= ord(" ")
-    previous = np.roll(lengths, 1)
-    after_line, after_space = follows(codes == ord("\n")), follows(is_space)
-    after_stop = follows((codes == ord(".")) | (codes == ord("!")) | (codes == ord("?")))
-    joins = ~after_line & np.where(after_space, np.maximum(previous, lengths) == 1, np.minimum(previous, lengths) <= 3)
+    def follows(marks: str) -> np.ndarray:
+        is_mark = np.isin(codes[others], list(map(ord, marks)))
+        return np.bincount(next_fragments[is_mark], minlength=len(starts) + 1)[:-1] > 0
+
+    lengths, previous = ends - starts, np.roll(ends - starts, 1)
+    after_line, after_space, after_stop = follows("\n"), follows(" \t\r\xa0,;:"), follows(".!?")
+    joins = ~after_line & np.where(after_space, np.maximum(previous, lengths) == 1, np.minimum(previous, lengths) <= 4)
 
     chars = lowered[is_letter]
     whole_lengths = np.diff(run_starts(lengths)[~joins], append=len(chars))
@@ -112,7 +115,7 @@ class LandmarkKernel:
             for first in range(0, len(chosen), step):
                 few = slice(first, first + step)
                 cosines[chosen[few]] = weights[few, None] @ self._table.take(rows[few], axis=0)
-        return cosines[:, 0] ** 2
+        return np.square(np.square(cosines[:, 0]))
 
     def _expand(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The hashed triples of equally long words, both ends marked, with weights that give each word norm 1."""

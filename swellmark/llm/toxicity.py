@@ -1,6 +1,6 @@
 """Toxicity by a support vector machine on a subsequence string kernel, with Nyström landmarks.
 
-The kernel between two sentences sums the subsequence kernel over their pairs of words. Projected on a
+The kernel between two sentences sums the subsequence kernel over their distinct words. Projected on a
 few hundred landmark words (Williams and Seeger, 2001), the machine's margin for a sentence is a sum of
 one value per word, so a task computes the kernel only once for each word that it meets. A text is as
 toxic as its worst sentence, however much clean text surrounds it.
@@ -9,6 +9,8 @@ Labels may belong to single sentences or to longer texts. All sentences of a cle
 the sentences that make a text toxic are found by turns with the fit (Andrews and others, 2002).
 """
 
+import random
+import string
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -19,15 +21,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swellmark.llm.batches import map_texts, run_starts
-from swellmark.llm.subsequence_kernel import SENTENCE_WORDS, LandmarkKernel, Sentences, Words, split_sentences
+from swellmark.llm.subsequence_kernel import WORD_CHARS, LandmarkKernel, Sentences, Words, split_sentences
 from swellmark.operators.partitioning import core_count
 from swellmark.workspace import materialize, scratch_tables
 
 MEMO_BITS = 21
-WORDS_PER_STEP = 8192
+WORDS_PER_STEP, SENTENCES_PER_STEP = 8192, 512
 SENTENCES_PER_TEXT = 2
-# The likelihood-ratio statistic that chance exceeds once in a thousand words.
-SIGNIFICANT = 10.83
+# The likelihood-ratio statistic that chance exceeds once in 100,000 words.
+SIGNIFICANT = 19.5
+# What an error costs, against one on a toxic sentence. A clean text has many sentences that must all pass,
+# and made-up misspellings should widen the margin only where no clean word objects.
+CLEAN_COST, MISSPELT_COST = 10.0, 0.2
 SCORED_SENTENCES = pa.list_(pa.struct({"margin": pa.float64(), "sentence": pa.string()}))
 
 
@@ -59,7 +64,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, max_per_class: int = 4000
 
 
 def train_toxicity(
-    examples: DataFrame, n_landmarks: int = 256, passes: int = 3, max_sentences: int = 8000, cost: float = 3.0
+    examples: DataFrame, n_landmarks: int = 256, passes: int = 3, max_sentences: int = 3000, cost: float = 5.0
 ) -> ToxicityModel:
     """Fit the machine to rows of ``text`` and ``toxic``; repeated rows count once and null labels not at all.
 
@@ -71,13 +76,17 @@ def train_toxicity(
         labelled = examples.select("text", F.col("toxic").cast("boolean")).dropna(subset="toxic")
         labelled = materialize(labelled.repartition(core_count(examples), "text").distinct())
         markers = _marker_words(labelled, n_landmarks * 5 // 8)
-        model = ToxicityModel(markers, np.ones(len(markers)), -1.0)
-        clean: set[str] = set()
-        for _ in range(passes if markers else 0):
-            toxic, hard = _label_sentences(labelled, model, max_sentences)
-            clean |= hard
-            landmarks = markers + _look_alikes(model, clean, markers, n_landmarks - len(markers))
-            model = _fit(landmarks, sorted(toxic - clean), sorted(clean), cost)
+        if not markers:
+            return ToxicityModel([], np.zeros(0), -1.0)
+        model = first_guess = _even_model(markers)
+        toxic, clean = set(), set()
+        for _ in range(passes):
+            witnesses, hardest = _label_sentences(labelled, model, markers, max_sentences)
+            toxic, clean = toxic | witnesses, clean | hardest
+            landmarks = markers + _look_alikes(first_guess, clean, n_landmarks - len(markers))
+            signed_costs = dict.fromkeys(_misspelt(toxic, markers), cost * MISSPELT_COST)
+            signed_costs |= dict.fromkeys(toxic, cost) | dict.fromkeys(clean, -cost * CLEAN_COST)
+            model = _fit(landmarks, signed_costs)
     return model
 
 
@@ -124,7 +133,9 @@ class _Scorer:
         found["key"] = sentences.keys
         found["value"][missing] = self.word_values(sentences.words[missing[firsts]])[copies]
         self.memo[slots[missing]] = found[missing]
-        return np.add.reduceat(found["value"], sentences.starts) + self.model.bias
+        sentence_keys = np.repeat(sentences.starts, sentences.lengths).view(np.uint64)
+        repeated = pd.Index(sentences.keys ^ sentence_keys).duplicated()
+        return np.add.reduceat(np.where(repeated, 0, found["value"]), sentences.starts) + self.model.bias
 
     def text_scores(self, texts: pa.Array) -> np.ndarray:
         sentences = split_sentences(texts.to_pylist())
@@ -177,53 +188,71 @@ def _marker_words(labelled: DataFrame, limit: int) -> list[str]:
     return [row.word for row in ranked if row.statistic >= min(SIGNIFICANT, ranked[0].statistic / 2)]
 
 
-def _label_sentences(labelled: DataFrame, model: ToxicityModel, limit: int) -> tuple[set[str], set[str]]:
+def _even_model(markers: list[str]) -> ToxicityModel:
+    """The model under which each marker is worth about 1, however many others resemble it."""
+    gram = LandmarkKernel(markers)(Words.of(markers)) + 0.01 * np.eye(len(markers))
+    return ToxicityModel(markers, np.linalg.solve(gram, np.ones(len(markers))), -0.5)
+
+
+def _label_sentences(
+    labelled: DataFrame, model: ToxicityModel, markers: list[str], limit: int
+) -> tuple[set[str], set[str]]:
     """The toxic and the clean sentences to learn from, out of each text's worst ones.
 
-    A toxic text's sentence must outdo nearly all clean ones. So a wrongly labelled text teaches nothing.
+    A toxic text's sentence must hold a marker and a clean text's must not, so that wrong labels teach nothing.
     """
     scored = map_texts(labelled, "worst", partial(_worst_sentences, _Scorer(model)), SCORED_SENTENCES)
     found = materialize(scored.select("toxic", F.inline("worst")))
-    clean = found.where("not toxic").orderBy(F.desc("margin"), "sentence").take(limit)
-    bar = clean[len(clean) // 100].margin if clean else model.bias
-    toxic = found.where(F.col("toxic") & (F.col("margin") > bar)).orderBy(F.xxhash64("sentence")).take(limit)
-    return {row.sentence for row in toxic}, {row.sentence for row in clean}
+    has_marker = F.exists(F.split("sentence", " "), lambda word: word.isin(markers))
+    toxic = found.where(F.col("toxic") & has_marker).orderBy(F.xxhash64("sentence"))
+    clean = found.where(~F.col("toxic") & ~has_marker).orderBy(F.desc("margin"), "sentence")
+    return tuple({row.sentence for row in rows.take(limit)} for rows in (toxic, clean))
 
 
-def _look_alikes(model: ToxicityModel, clean: set[str], markers: list[str], limit: int) -> list[str]:
-    """The words of clean sentences that the markers' share of the model would most take for toxic."""
-    words = sorted({word for sentence in clean for word in sentence.split()}.difference(markers))
-    values = _Scorer(ToxicityModel(markers, model.coefficients[: len(markers)], 0.0)).word_values(Words.of(words))
+def _look_alikes(model: ToxicityModel, clean: set[str], limit: int) -> list[str]:
+    """The words of clean sentences that the model would most take for toxic, apart from its own landmarks."""
+    words = sorted({word for sentence in clean for word in sentence.split()}.difference(model.landmarks))
+    values = _Scorer(model).word_values(Words.of(words))
     return [words[number] for number in np.argsort(-values, kind="stable")[:limit]]
 
 
-def _fit(landmarks: list[str], toxic: list[str], clean: list[str], cost: float) -> ToxicityModel:
+def _misspelt(sentences: set[str], markers: list[str]) -> list[str]:
+    """A copy of each sentence with a letter put into its markers."""
+    rng, known = random.Random(0), {word for word in markers if 1 < len(word) < WORD_CHARS}
+
+    def stretched(word: str) -> str:
+        place = rng.randrange(1, len(word))
+        return word[:place] + rng.choice(string.ascii_lowercase) + word[place:]
+
+    return [" ".join(stretched(word) if word in known else word for word in one.split()) for one in sorted(sentences)]
+
+
+def _fit(landmarks: list[str], signed_costs: dict[str, float]) -> ToxicityModel:
+    """Fit to sentences, each with the cost of an error on it: positive if it is toxic, negative if clean."""
     kernel = LandmarkKernel(landmarks)
     eigenvalues, eigenvectors = np.linalg.eigh(kernel(Words.of(landmarks)).astype(np.float64))
     whitening = eigenvectors[:, eigenvalues > 1e-4] / np.sqrt(eigenvalues[eigenvalues > 1e-4])
-    sentences = toxic + clean
+    sentences, costs = zip(*sorted(signed_costs.items()))
     points = np.ones((len(sentences), whitening.shape[1] + 1))
-    step = WORDS_PER_STEP // SENTENCE_WORDS
-    for first in range(0, len(sentences), step):
-        split = [sentence.split() for sentence in sentences[first : first + step]]
+    for first in range(0, len(sentences), SENTENCES_PER_STEP):
+        step = slice(first, first + SENTENCES_PER_STEP)
+        split = [dict.fromkeys(sentence.split()) for sentence in sentences[step]]
         by_word = kernel(Words.of([word for words in split for word in words]))
-        points[first : first + step, :-1] = np.add.reduceat(by_word, run_starts(list(map(len, split)))) @ whitening
-    weights = _solve_svm(points, np.repeat([1.0, -1.0], [len(toxic), len(clean)]), cost)
+        points[step, :-1] = np.add.reduceat(by_word, run_starts(list(map(len, split)))) @ whitening
+    weights = _solve_svm(points, np.sign(costs), np.abs(costs))
     return ToxicityModel(landmarks, whitening @ weights[:-1], float(weights[-1]))
 
 
-def _solve_svm(points: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarray:
+def _solve_svm(points: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """Minimize the squared hinge loss by Newton steps (Keerthi and DeCoste, 2005) until none lowers it."""
-
-    def loss(weights: np.ndarray) -> float:
-        return weights @ weights + cost * np.sum(np.maximum(1 - signs * (points @ weights), 0) ** 2)
-
-    weights = np.zeros(points.shape[1])
+    weights, fractions = np.zeros(points.shape[1]), np.append(0, 0.7 ** np.arange(24))
     while True:
         violating = signs * (points @ weights) < 1
-        support = points[violating]
-        goal = np.linalg.solve(support.T @ support + np.eye(len(weights)) / cost, support.T @ signs[violating])
-        best = min((weights + (goal - weights) / 2**halvings for halvings in range(6)), key=loss)
-        if loss(best) >= loss(weights) * (1 - 1e-6):
-            return best
-        weights = best
+        support = points[violating] * np.sqrt(costs[violating, None])
+        targets = (signs * np.sqrt(costs))[violating]
+        goal = np.linalg.solve(support.T @ support + np.eye(len(weights)), support.T @ targets)
+        trials = weights + fractions[:, None] * (goal - weights)
+        losses = np.vecdot(trials, trials) + np.maximum(1 - signs * (trials @ points.T), 0) ** 2 @ costs
+        weights = trials[losses.argmin()]
+        if losses.min() >= losses[0] * (1 - 1e-6):
+            return weights
