@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -48,12 +48,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(table.pattern)
 
 
-def materialize_bucketed(rows: DataFrame, key: str, n_buckets: int) -> DataFrame:
-    """Like ``materialize``, for a large table that is joined on ``key`` many times: it is never shuffled again."""
+def materialize_bucketed(rows: DataFrame, keys: Sequence[str], n_buckets: int) -> DataFrame:
+    """Like ``materialize``, for a large table that is joined on ``keys`` many times: it is not shuffled again."""
     spark = rows.sparkSession
     name = f"swellmark_{uuid.uuid4().hex}"
     with _new_table(spark) as table:
-        writer = rows.repartition(n_buckets, key).write.bucketBy(n_buckets, key)
+        writer = rows.repartition(n_buckets, *keys).write.bucketBy(n_buckets, *keys)
         writer.saveAsTable(name, format="parquet", path=table.uri)
     bucketed = spark.table(name)
     spark.sql(f"DROP TABLE {name}")
