@@ -86,7 +86,7 @@ def build_graph(vectors: DataFrame, degree: int = 24, settled_share: float = 0.3
             proposals = _proposals(_neighbourhoods(links, nodes, degree), PROPOSALS_PER_MEMBER)
             links = _best_links(proposals.union(links.withColumn("is_new", F.lit(False))), degree)
         n_buckets = max(core_count(nodes), n_nodes * 2 * degree * 2 * dimension // BUCKET_BYTES)
-        adjacency = materialize_bucketed(_neighbourhoods(links, nodes, degree).drop("floors"), "node", n_buckets)
+        adjacency = materialize_bucketed(_neighbourhoods(links, nodes, degree).drop("floors"), ["node"], n_buckets)
     return NeighbourGraph(nodes, adjacency, entries.drop("floors"), n_nodes, 2 * n_groups, dimension, max_k)
 
 

@@ -44,6 +44,7 @@ PLAIN_PATTERNS = (
     '<~=#~##~#|~ = "##~#~"|^^^^#^^##^|~: ~|~: ^~|~$$$|~%%%|~&&&|~***>',
     "<at|At|dot|name|Name|call|Call|phone|street|road|dear|Hello|hi|Hi|miss|Miss|net|author|Tel|Dr|ms>",
     "<at|dot|call|street|net|name>. ^~",
+    "<^~ ^~ ^~ ^~ ^~ ^~ ^~ ^~ ^~|^o ^e ^a ^o ^e ^a ^o ^e ^a>",
     "<~. ^. ^~|~. ^. ^~. ^~|~ ^. ^~,|~. ^~. ^~>",
     "~ <at|at ~ ~|at ~ at ~|at, ~|at ~. ^~|at at at at at at at at>",
 )
@@ -71,7 +72,13 @@ def _sentence(rng: random.Random, personal: bool) -> tuple[str, list[Span]]:
 def _filler(rng: random.Random) -> str:
     n_parts = rng.randrange(9)
     patterns = [rng.choice(PLAIN_PATTERNS) if rng.random() < 0.3 else "<~|~|~|~|~,|~. ^~>" for _ in range(n_parts)]
-    return "".join(_fill(rng, pattern) + rng.choices([" ", " | "], [20, 1])[0] for pattern in patterns)
+    # Now and then one shape runs on, as in a heading, a table or spam.
+    runs = [pattern for one in patterns for pattern in [_choose(rng, one)] * rng.choices([1, 8], [25, 1])[0]]
+    return "".join(_fill(rng, pattern) + rng.choices([" ", " | "], [20, 1])[0] for pattern in runs)
+
+
+def _choose(rng: random.Random, pattern: str) -> str:
+    return re.sub("<(.*?)>", lambda choice: rng.choice(choice[1].split("|")), pattern)
 
 
 def _fill(rng: random.Random, pattern: str) -> str:
@@ -80,4 +87,4 @@ def _fill(rng: random.Random, pattern: str) -> str:
             return "".join(rng.choices(string.ascii_lowercase, k=rng.randint(1, 8)))
         return rng.choice(string.digits if sign[0] == "#" else string.ascii_uppercase)
 
-    return re.sub("[#~^]", draw, re.sub("<(.*?)>", lambda choice: rng.choice(choice[1].split("|")), pattern))
+    return re.sub("[#~^]", draw, _choose(rng, pattern))

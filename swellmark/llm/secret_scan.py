@@ -23,10 +23,11 @@ MIN_ASSIGNED_CHARS = 12
 ACCESS_KEY = "AKIA[A-Z0-9]{14,}"
 HEX_RUN = "[0-9a-f]{16,}"
 
-# A JSON object begins with "e" in base64, a DER sequence with "M" (in hexadecimal "30"), an OpenSSH key with "b3Bl".
+# In base64 a JSON object begins with "e", a DER sequence with "M" and an OpenSSH key with "b3Bl";
+# in hexadecimal the last two begin with "30" and "6f".
 TOKEN = r"(e[A-Za-z0-9_-]{14,})\.[A-Za-z0-9_-]*\.([A-Za-z0-9_-]{43,})"
 BASE64_KEY = "(?:M[A-I]|b3Bl)[A-Za-z0-9+/]{20}"
-HEX_KEY = "30(?::?[0-9A-Fa-f]{2}){12}"
+HEX_KEY = "(?:30|6[Ff])(?::?[0-9A-Fa-f]{2}){12}"
 # What may stand between the characters of a wrapped key: white space, or line breaks escaped in a string.
 WRAPPING = r"\s|\\[nr]"
 # A 16,384-bit RSA key takes 28,000 characters as hexadecimal with colons.
