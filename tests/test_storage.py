@@ -6,11 +6,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from swellmark.sources import text_files
 from swellmark.sources.filesystem import Location
 from swellmark.sources.parquet_table import ParquetTable
 from swellmark.sources.reading_store import ReadingStore
 from swellmark.sources.text_files import read_lines, stored_path, write_lines
-from swellmark.workspace import materialize, shared_folder
+from swellmark.workspace import materialize, scratch_tables, shared_folder
 from tests.odd_rows import odd_tables
 from tests.support import assert_matches_sql, connect, file_lines, frame, rows_of, write_table
 
@@ -84,6 +85,12 @@ def test_a_task_that_fails_in_the_middle_of_a_file_leaves_the_old_file(spark, tm
     assert [file.read_text() for file in tmp_path.glob("*.csv")] == ["old"]
 
 
+def test_publishing_can_be_repeated_after_a_lost_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_files, "materialize", lambda rows: [materialize(rows) for _ in range(2)][-1])
+    write_lines(frame(spark, "csv_lines", file_lines("f.csv", [",a", "1,2"])), Location(spark, tmp_path))
+    assert {file.name: file.read_text() for file in tmp_path.iterdir()} == {"f.csv": ",a\n1,2\n"}
+
+
 def test_paths_from_the_data_stay_under_the_root_and_apart(tmp_path):
     paths = ["../x", "/x", "x", "a//x", "a/./x", "a/x", "%2E./x", "C:\\x", "ü" * 200 + "1", "ü" * 201 + "1"]
     places = [(tmp_path / stored_path(path)).resolve() for path in paths]
@@ -97,6 +104,13 @@ def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_scratch_tables_go_when_their_block_ends(spark):
+    kept = materialize(spark.range(3))
+    with scratch_tables():
+        files = materialize(kept).inputFiles()
+    assert kept.count() == 3 and files and not any(Location(spark, file).exists() for file in files)
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
