@@ -20,7 +20,7 @@ MIN_VALUES = 30
 # In standard deviations of the series: the narrowest component allowed, and the width of a bin.
 NARROWEST = 0.01
 BIN_WIDTH = 0.005
-MAX_STEPS = 200
+# Steps go on until none gains this much. The narrowest width bounds the likelihood, so they end.
 CONVERGED = 1e-4
 FIT_SCHEMA = "low_weight double, low_centre double, low_width double, high_centre double, high_width double"
 
@@ -83,8 +83,8 @@ def _fit_bins(bins: np.ndarray) -> list[float]:
     # The starts: one normal, the halves at the mean, core and tails, and the commonest value apart.
     first = np.array([np.full(len(z), 0.5), z <= 0, np.abs(z) <= 2, share == share.max()], float)
     membership = np.stack([first, 1 - first], axis=1).clip(1e-100, 1)
-    likelihood = np.full(len(first), -np.inf)
-    for _ in range(MAX_STEPS):
+    likelihood, gain = np.full(len(first), -np.inf), np.inf
+    while gain >= CONVERGED:
         weight, total, squares = np.moveaxis(membership @ sums, -1, 0)
         centre = total / weight
         variance = np.maximum(squares / weight - centre**2, NARROWEST**2)
@@ -93,8 +93,7 @@ def _fit_bins(bins: np.ndarray) -> list[float]:
         log_mixture = np.logaddexp(log_density[:, 0], log_density[:, 1])
         membership = np.exp(log_density - log_mixture[:, None]).clip(1e-100, 1)
         likelihood, previous = log_mixture @ share, likelihood
-        if (likelihood - previous).max() < CONVERGED:
-            break
+        gain = (likelihood - previous).max()
     best = likelihood.argmax()
     low, high = centre[best].argsort()
     width = np.sqrt(variance[best])

@@ -6,24 +6,29 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PASSES = 5
+# The fit has converged when a pass lowers the total absolute error by less than this share.
+CONVERGED = 0.002
 
 
 def fit_median(cases: DataFrame, features: Sequence[str], target: str, tolerance: float) -> Column | None:
     """Fit ``target`` on ``features`` and an intercept, and return the prediction; None without cases.
 
-    This is iteratively reweighted least squares. Each pass is one aggregation that returns only the
-    normal equations. Errors below ``tolerance`` weigh the same.
+    This is iteratively reweighted least squares, run until it converges. Each pass is one aggregation
+    that returns only the normal equations. Errors below ``tolerance`` weigh the same.
     """
     terms = ["1D", *features]
     sums = ", ".join(f"sum(weight * {row} * {column})" for row in terms for column in [*terms, target])
-    prediction = F.lit(0.0)
-    for _ in range(PASSES):
-        weight = 1 / F.greatest(F.abs(F.col(target) - prediction), F.lit(tolerance))
-        equations = cases.withColumn("weight", weight).selectExpr(f"array({sums})").first()[0]
-        if equations[0] is None:
+    prediction, errors = F.lit(0.0), []
+    while True:
+        error = F.abs(F.col(target) - prediction)
+        weighted = cases.withColumn("weight", 1 / F.greatest(error, F.lit(tolerance)))
+        equations, total_error = weighted.select(F.expr(f"array({sums})"), F.sum(error)).first()
+        if total_error is None:
             return None
+        # The first two errors are those of the start and of a first step away from it.
+        if len(errors) >= 2 and not total_error < (1 - CONVERGED) * errors[-1]:
+            return prediction
+        errors.append(total_error)
         system = np.reshape(equations, (len(terms), -1))
         coefficients = np.linalg.lstsq(system[:, :-1], system[:, -1], rcond=None)[0]
         prediction = sum(F.expr(term) * float(coefficient) for term, coefficient in zip(terms, coefficients))
-    return prediction
