@@ -6,13 +6,16 @@ The model is a Gaussian copula over hourly values, learnt per station, field and
 * two daily harmonics and a first-order autoregression keep the daily cycle and the persistence;
 * a correlation matrix per station links its fields;
 * the stations of a sea area share part of their noise, as far as their real weather agrees;
-* a two-state Markov chain per field makes flags come in runs.
+* a gust is drawn as its ratio to the wind, so that it stays above the wind as often as real gusts do;
+* a Markov chain per field, over the flag codes that it really has, makes faults come in runs.
 
 Spark learns all of it by aggregation. Only the step-by-step draw of a station-month, at most 744
 hours, runs in NumPy.
 """
 
 import math
+from bisect import bisect
+from itertools import accumulate
 from statistics import NormalDist
 
 import numpy as np
@@ -20,25 +23,32 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swellmark.functions.fields import is_direction
+from swellmark.functions.fields import WIND_GUST, WIND_SPEED, is_direction
 from swellmark.functions.geometry import signed_turn
 from swellmark.functions.statistics import clip, normal_quantile, pearson
 from swellmark.functions.times import DAY, HOUR, floor_to, month_start_ts, rows_in_month, utc_date
 from swellmark.models.persistence import hours_before
 from swellmark.operators.correlation import correlate_fields
 from swellmark.operators.neighbours import link_groups
+from swellmark.operators.partitioning import join_facts
 from swellmark.operators.positions import station_homes
 from swellmark.operators.readings import QC_GOOD, SERIES, SERIES_MONTH
 from swellmark.operators.series import resample
 from swellmark.workspace import materialize
 
-# The normal scores at which quantiles are kept. They stop short of the rarest values, which are spikes.
-KNOTS = np.linspace(-2.6, 2.6, 27)
+# The normal scores at which quantiles are kept. The outermost stand for the least and the greatest value.
+KNOTS = np.linspace(-3.4, 3.4, 35)
+KNOT_SHARES = [0.0, *(NormalDist().cdf(knot) for knot in KNOTS[1:-1]), 1.0]
+# An hour is a spike, and is not learnt from, if it lies this many times the range of the middle 90% outside it.
+SPIKE_RANGES = 5
 DAILY_HARMONICS = (1, 2)
-MIN_CYCLE_HOURS = 48
+# A series' own daily cycle is blended with its field's over all stations, which counts as so many hours.
+POOLED_CYCLE_HOURS = 48
+# Persistence is held between 0 and this: at 1 a series would never move, and a negative one is sampling noise.
 MAX_PERSISTENCE = 0.995
-QC_SUSPECT = 1
-DRAWN_SCHEMA = "station string, field_name string, start_ts bigint, values array<double>, flagged array<boolean>"
+# Added to gust and wind, in m/s, so that their ratio stays finite in a calm.
+CALM_OFFSET = 1.0
+DRAWN_SCHEMA = "station string, field_name string, start_ts bigint, values array<double>, codes array<int>"
 
 
 def synthesize_weather(current: DataFrame, year: int, seed: int = 0) -> DataFrame:
@@ -73,41 +83,70 @@ def synthesize_weather(current: DataFrame, year: int, seed: int = 0) -> DataFram
     return (
         models.groupBy("station", "month")
         .applyInPandas(_draw_month, DRAWN_SCHEMA)
-        .select("*", F.posexplode(F.arrays_zip("values", "flagged")).alias("step", "hour"))
+        .select("*", F.posexplode(F.arrays_zip("values", "codes")).alias("step", "hour"))
         .select(
             *SERIES,
             (F.col("start_ts") + F.col("step") * HOUR).alias("ts"),
             F.when(is_direction(F.col("field_name")), F.pmod(value, F.lit(360.0))).otherwise(value).alias("value"),
-            F.when(F.col("hour.flagged"), QC_SUSPECT).otherwise(QC_GOOD).alias("qc"),
+            F.col("hour.codes").alias("qc"),
         )
     )
 
 
-def _hourly_anomalies(good: DataFrame) -> DataFrame:
-    """Hourly ``level``s with, as ``value``, the standardized normal score that the daily cycle leaves."""
-    month = Window.partitionBy(*SERIES_MONTH)
-    n_hours, by_level = F.count("*").over(month), month.orderBy("level")
-    angle, circular = F.radians("mean"), is_direction(F.col("field_name"))
+def _hourly_levels(good: DataFrame) -> DataFrame:
+    """The hourly ``level`` that is modelled: a mean, a turn from the ``origin``, or a ratio ``relative_to`` a wind."""
+    month, name = Window.partitionBy(*SERIES_MONTH), F.col("field_name")
+    gust, wind = (field.removesuffix("1") for field in (WIND_GUST, WIND_SPEED))
+    partner = F.when(name.startswith(gust), F.replace(name, F.lit(gust), F.lit(wind)))
+    same_hour = Window.partitionBy("station", F.coalesce(partner, name), "hour_ts")
+    ratio = F.try_divide(F.col("mean") + CALM_OFFSET, F.col("wind") + CALM_OFFSET)
+    angle, circular = F.radians("mean"), is_direction(name)
     # Directions are measured from the prevailing one, so that north is no edge.
     prevailing = F.degrees(F.atan2(F.avg(F.sin(angle)).over(month), F.avg(F.cos(angle)).over(month)))
-    mid_rank = ((F.rank().over(by_level) - 1) / n_hours + F.cume_dist().over(by_level)) / 2
-    phase = F.pmod("hour_ts", F.lit(DAY)) * (math.tau / DAY)
-    waves = [wave(phase * harmonic) for harmonic in DAILY_HARMONICS for wave in (F.cos, F.sin)]
-    fitted = [F.when(n_hours >= MIN_CYCLE_HOURS, 2 * F.avg(F.col("score") * wave).over(month)) for wave in waves]
+    level = F.when(circular, signed_turn(F.col("mean") - F.col("origin"))).when(F.col("relative_to").isNotNull(), ratio)
     return (
         resample(good, [1])
         .where(F.col("mean").isNotNull())
         .withColumnRenamed("bucket_ts", "hour_ts")
         .withColumn("month", F.month(utc_date(F.col("hour_ts"))))
+        .withColumn("wind", F.max(F.when(name.startswith(wind), F.col("mean"))).over(same_hour))
+        .withColumn("relative_to", F.when(F.count("wind").over(month) > 0, partner))
         .withColumn("origin", F.when(circular, prevailing).otherwise(0.0))
-        .withColumn("level", F.when(circular, signed_turn(F.col("mean") - F.col("origin"))).otherwise(F.col("mean")))
+        .withColumn("level", level.otherwise(F.col("mean")))
+        .where(F.col("level").isNotNull())
+        .select(*SERIES_MONTH, "hour_ts", "origin", "relative_to", "level")
+    )
+
+
+def _hourly_anomalies(good: DataFrame) -> DataFrame:
+    """Hourly levels without spikes and, as ``value``, the standardized normal score that the daily cycle leaves."""
+    month = Window.partitionBy(*SERIES_MONTH)
+    n_hours, by_level = F.count("*").over(month), month.orderBy("level")
+    low, high = F.col("middle")[0], F.col("middle")[1]
+    mid_rank = ((F.rank().over(by_level) - 1) / n_hours + F.cume_dist().over(by_level)) / 2
+    scored = materialize(
+        _hourly_levels(good)
+        .withColumn("middle", F.percentile("level", [0.05, 0.95]).over(month))
+        .where(F.col("level").between(low - SPIKE_RANGES * (high - low), high + SPIKE_RANGES * (high - low)))
         .withColumn("mid_rank", mid_rank)
         .withColumn("score", normal_quantile(F.col("mid_rank")))
-        .withColumn("cycle", F.array(*map(F.zeroifnull, fitted)))
+        .drop("middle", "mid_rank")
+    )
+    phase = F.pmod("hour_ts", F.lit(DAY)) * (math.tau / DAY)
+    waves = [wave(phase * harmonic) for harmonic in DAILY_HARMONICS for wave in (F.cos, F.sin)]
+    amplitudes = [2 * F.col("score") * wave for wave in waves]
+    pooled = scored.groupBy("field_name").agg(F.array(*map(F.avg, amplitudes)).alias("pooled"))
+    blended = [
+        (F.sum(own).over(month) + POOLED_CYCLE_HOURS * F.col("pooled")[i]) / (n_hours + POOLED_CYCLE_HOURS)
+        for i, own in enumerate(amplitudes)
+    ]
+    return (
+        join_facts(scored, materialize(pooled), ["field_name"], "station")
+        .withColumn("cycle", F.array(*blended))
         .withColumn("anomaly", F.col("score") - sum(F.col("cycle")[i] * wave for i, wave in enumerate(waves)))
         .withColumn("spread", F.stddev_pop("anomaly").over(month))
         .withColumn("value", F.zeroifnull(F.try_divide("anomaly", "spread")))
-        .select(*SERIES_MONTH, "hour_ts", "origin", "level", "cycle", "spread", "value")
+        .drop("pooled", "score", "anomaly")
     )
 
 
@@ -117,8 +156,8 @@ def _series_models(hours: DataFrame) -> DataFrame:
         hours.withColumn("previous", hours_before("value"))
         .groupBy(*SERIES_MONTH, "area")
         .agg(
-            *[F.first(name).alias(name) for name in ("origin", "cycle", "spread")],
-            F.percentile("level", [NormalDist().cdf(knot) for knot in KNOTS]).alias("quantiles"),
+            *[F.first(name).alias(name) for name in ("origin", "relative_to", "cycle", "spread")],
+            F.percentile("level", KNOT_SHARES).alias("quantiles"),
             persistence.alias("persistence"),
         )
     )
@@ -142,19 +181,15 @@ def _area_coherence(hours: DataFrame) -> DataFrame:
 
 
 def _flag_chains(current: DataFrame) -> DataFrame:
-    """Per field, the chance that an hour opens flagged: at all, after a good hour and after a flagged one."""
-    is_flagged = F.when(F.col("qc") > QC_GOOD, 1.0).otherwise(0.0)
-    flagged, previous = F.col("flagged"), F.col("previous")
+    """Per field, how often an hour opens with a ``code`` after the ``previous`` one. No flag counts as good."""
     return (
         current.groupBy(*SERIES, floor_to(F.col("ts"), HOUR).alias("hour_ts"))
-        .agg(F.min_by(is_flagged, "ts").alias("flagged"))
-        .withColumn("previous", hours_before("flagged"))
+        .agg(F.min_by(F.coalesce("qc", F.lit(QC_GOOD)), "ts").alias("code"))
+        .withColumn("previous", hours_before("code"))
+        .groupBy("field_name", "code", "previous")
+        .count()
         .groupBy("field_name")
-        .agg(
-            F.avg(flagged).alias("flag_rate"),
-            F.avg(F.when(previous == 0, flagged)).alias("flag_starts"),
-            F.avg(F.when(previous == 1, flagged)).alias("flag_stays"),
-        )
+        .agg(F.collect_list(F.struct("code", "previous", "count")).alias("flag_steps"))
     )
 
 
@@ -168,7 +203,11 @@ def _draw_month(models: pd.DataFrame) -> pd.DataFrame:
         origin + np.interp(score, KNOTS, quantiles)
         for origin, score, quantiles in zip(models["origin"], scores, models["quantiles"])
     ]
-    return models[[*SERIES, "start_ts"]].assign(values=values, flagged=list(_draw_flags(models, n_hours)))
+    by_name = dict(zip(models["field_name"], values))
+    for gust, wind in models["relative_to"].dropna().items():
+        values[gust] = np.maximum(values[gust] * (by_name[wind] + CALM_OFFSET) - CALM_OFFSET, 0)
+    codes = [_draw_flags(steps, seed, n_hours) for steps, seed in zip(models["flag_steps"], models["own_seed"])]
+    return models[[*SERIES, "start_ts"]].assign(values=values, codes=codes)
 
 
 def _draw_anomalies(models: pd.DataFrame, n_hours: int) -> np.ndarray:
@@ -201,11 +240,15 @@ def _square_root(covariance: np.ndarray) -> np.ndarray:
     return root * np.sqrt(covariance.diagonal() / (root**2).sum(axis=1))[:, None]
 
 
-def _draw_flags(models: pd.DataFrame, n_hours: int) -> np.ndarray:
-    uniform = np.array([np.random.default_rng([seed, 1]).random(n_hours) for seed in models["own_seed"]])
-    chance, starts, stays = models[["flag_rate", "flag_starts", "flag_stays"]].to_numpy().T
-    flagged = np.empty(uniform.shape, bool)
-    for hour in range(n_hours):
-        flagged[:, hour] = uniform[:, hour] < chance
-        chance = np.where(flagged[:, hour], stays, starts)
-    return flagged
+def _draw_flags(steps: np.ndarray, seed: int, n_hours: int) -> list[int]:
+    """Walk a field's chain of codes. The first hour, and one after a code never seen to go on, follow the shares."""
+    codes = sorted({step["code"] for step in steps})
+    counts = np.zeros((len(codes) + 1, len(codes)))
+    for step in steps:
+        counts[-1, codes.index(step["code"])] += step["count"]
+        if step["previous"] in codes:
+            counts[codes.index(step["previous"]), codes.index(step["code"])] += step["count"]
+    counts[counts.sum(axis=1) == 0] = counts[-1]
+    edges = (counts.cumsum(axis=1) / counts.sum(axis=1, keepdims=True)).tolist()
+    draws = np.random.default_rng([seed, 1]).random(n_hours).tolist()
+    return [codes[state] for state in accumulate(draws, lambda state, draw: bisect(edges[state], draw), initial=-1)][1:]

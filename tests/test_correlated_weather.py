@@ -7,9 +7,12 @@ import numpy as np
 import pytest
 
 from swellmark.plans.learning import synthesize_correlated_weather
-from tests.support import NEW_YEAR, reading, rows_of, write_table
+from tests.support import NEW_YEAR, assert_same_rows, reading, rows_of, write_table
 
 HOURS = np.arange(744)
+DAILY_WARMTH = 290 + 2 * np.cos(2 * np.pi * (HOURS - 14) / 24)
+# Every hundred hours, one suspect hour and then four failed ones.
+FLAGS = np.resize([1, 2, 2, 2, 2] + [0] * 95, len(HOURS)).tolist()
 
 
 def persistent_noise(rng):
@@ -21,10 +24,11 @@ def persistent_noise(rng):
 
 @pytest.fixture(scope="module")
 def drawn(spark, tmp_path_factory):
-    """Two neighbours under one wind, a far station under its own, and a station with a single reading."""
+    """Two neighbours under one wind, a far station under its own, and two with just a day or a single reading."""
     rng, ids = np.random.default_rng(0), count()
     regional = persistent_noise(rng)
     rows = [reading(next(ids), "LONE", "wind_speed.1", NEW_YEAR, 3.0), reading(next(ids), "LONE", "dead.1", 0, None)]
+    rows += [reading(next(ids), "BRIEF", "air_temperature.1", NEW_YEAR + 3600 * h, DAILY_WARMTH[h]) for h in range(24)]
     stations = [("A", 10.0, regional), ("B", 10.5, regional), ("FAR", -40.0, persistent_noise(rng))]
     for station, latitude, weather in stations:
         wind = np.exp(1.5 + 0.6 * weather + 0.1 * persistent_noise(rng))
@@ -34,11 +38,11 @@ def drawn(spark, tmp_path_factory):
             "wind_speed.1": wind,
             "wind_gust.1": wind * rng.uniform(1.2, 1.4, len(HOURS)),
             "wind_direction.1": 15 * persistent_noise(rng) % 360,
-            "air_temperature.1": 290 + 2 * np.cos(2 * np.pi * (HOURS - 14) / 24) + persistent_noise(rng),
+            "air_temperature.1": np.where(HOURS == 50, 999, DAILY_WARMTH + persistent_noise(rng)),
         }
         for field, values in fields.items():
             for hour, value in enumerate(values):
-                rows.append(reading(next(ids), station, field, NEW_YEAR + 3600 * hour, value, qc=int(hour % 100 < 5)))
+                rows.append(reading(next(ids), station, field, NEW_YEAR + 3600 * hour, value, qc=FLAGS[hour]))
     folder = tmp_path_factory.mktemp("weather")
     write_table(folder, "readings", rows)
     return synthesize_correlated_weather(spark, str(folder), year=2030).toPandas()
@@ -51,7 +55,7 @@ def values(drawn):
 
 def test_every_live_series_gets_the_whole_month(values):
     assert list(values.index) == list(1_893_456_000 + 3600 * HOURS)
-    assert values.shape[1] == 19 and values.notna().all(axis=None)
+    assert values.shape[1] == 20 and values.notna().all(axis=None)
     assert set(values["LONE", "wind_speed.1"]) == {3.0}
 
 
@@ -61,6 +65,17 @@ def test_persistence_and_daily_cycle(values):
     assert abs(by_hour.idxmax() - 14) <= 2 and by_hour.max() - by_hour.min() > 3
 
 
+def test_a_single_day_of_readings_keeps_its_daily_cycle(values):
+    by_hour = values["BRIEF", "air_temperature.1"].groupby(HOURS % 24).mean()
+    assert abs(by_hour.idxmax() - 14) <= 2 and by_hour.max() - by_hour.min() > 3
+
+
+def test_gusts_stay_above_the_wind_and_spikes_are_not_learnt(values):
+    for station in ("A", "B", "FAR"):
+        assert (values[station, "wind_gust.1"] > values[station, "wind_speed.1"]).all()
+        assert values[station, "air_temperature.1"].max() < 297
+
+
 def test_physical_limits_and_shapes(values):
     wind, direction = values["A", "wind_speed.1"], values["A", "wind_direction.1"]
     assert wind.min() > 0 and wind.skew() > 0.5
@@ -75,14 +90,17 @@ def test_links_between_fields_and_between_neighbours(values):
 
 def test_flags_come_in_runs(drawn):
     flags = drawn.sort_values(["station", "field_name", "ts"]).qc
-    assert 0.03 < flags.mean() < 0.07 and flags.autocorr() > 0.6
+    assert 0.03 < (flags > 0).mean() < 0.07 and flags.autocorr() > 0.6
+    assert flags[flags > 0].value_counts(normalize=True).to_dict() == pytest.approx({1: 0.2, 2: 0.8}, abs=0.05)
 
 
-def test_a_field_is_drawn_only_for_its_own_months_and_one_seed_repeats(spark, tmp_path):
+def test_a_field_is_drawn_only_for_its_own_months_and_one_seed_repeats(spark, tmp_path, settings):
     rows = [reading(hour + 10, "A", "a.1", NEW_YEAR + 3600 * hour, float(hour % 3)) for hour in range(-10, 10)]
     rows += [reading(hour + 50, "A", "b.1", NEW_YEAR + 3600 * hour, float(hour % 4)) for hour in range(10)]
     write_table(tmp_path, "readings", rows)
-    result = synthesize_correlated_weather(spark, str(tmp_path))
-    drawn = sorted(rows_of(result))
+    drawn = sorted(rows_of(synthesize_correlated_weather(spark, str(tmp_path))))
     assert Counter(field for _, field, *_ in drawn) == {"a.1": 2 * 744, "b.1": 744}
-    assert sorted(rows_of(result.repartition(3))) == drawn
+    for start in range(3):
+        write_table(tmp_path / "split", "readings", rows[::-1][start::3])
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    assert_same_rows(rows_of(synthesize_correlated_weather(spark, str(tmp_path / "split"))), drawn)
