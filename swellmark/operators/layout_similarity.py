@@ -2,13 +2,16 @@
 
 Files with equal sets first collapse into one layout. With each set sorted rarest field first, two
 sets can reach the threshold only if they share one of their first few fields, so only layouts with
-such a field in common meet. A crowded field is cut into tiles that separate tasks compare by one
-matrix product each; pairs that miss the threshold never become rows.
+such a field in common meet. A crowded field is cut by set size into tiles that separate tasks compare
+by one matrix product each. A layout goes only to the tiles whose sizes allow it to reach the threshold,
+and pairs that miss it never become rows.
 """
 
+import math
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swellmark.operators.layouts import field_lists, list_digest
@@ -29,13 +32,12 @@ def similar_pairs(catalog: DataFrame, threshold: float = 0.9, tile_size: int = T
     size = F.size("fields")
     prefix = F.slice("fields", 1, (size - F.ceil(size * threshold - 1e-9) + 1).cast("int"))
     layouts = materialize(_rarest_first(_layouts(catalog)))
-    members = layouts.select("layout", F.posexplode(prefix).alias("depth", "bucket"))
-    shared_buckets = members.groupBy("bucket").count().where(F.col("count") > 1)
+    members = layouts.select("layout", size.alias("size"), F.posexplode(prefix).alias("depth", "bucket"))
     return (
-        members.join(shared_buckets.select("bucket", F.ceil(F.col("count") / tile_size).alias("n_tiles")), "bucket")
+        members.join(_size_ranges(members, threshold, tile_size), ["bucket", "size"])
         .join(layouts.hint("merge"), "layout")
-        .withColumn("tile", F.pmod(F.xxhash64("layout"), "n_tiles"))
-        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
+        .withColumn("tile", F.floor((F.col("start") + F.pmod(F.xxhash64("layout"), "count")) / tile_size))
+        .withColumn("other_tile", F.explode(F.sequence("first_tile", "last_tile")))
         .withColumns({"low_tile": F.least("tile", "other_tile"), "high_tile": F.greatest("tile", "other_tile")})
         .repartition("bucket", "low_tile", "high_tile")
         .groupBy("bucket", "low_tile", "high_tile")
@@ -43,6 +45,23 @@ def similar_pairs(catalog: DataFrame, threshold: float = 0.9, tile_size: int = T
     )
 
 
+def _size_ranges(members: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+    """Per bucket and set size: where its layouts ``start`` in order of size, and the tiles of possible partners."""
+    # Sizes within a ratio lie within a distance on a logarithmic scale, counted here in thousandths.
+    reach = math.ceil(-1000 * math.log(threshold)) + 1
+    partners = Window.partitionBy("bucket").orderBy(F.floor(1000 * F.log("size"))).rangeBetween(-reach, reach)
+    return (
+        members.groupBy("bucket", "size")
+        .count()
+        .withColumn("end", F.sum("count").over(Window.partitionBy("bucket").orderBy("size")))
+        .withColumn("start", F.col("end") - F.col("count"))
+        .withColumns({"first": F.min("start").over(partners), "last": F.max("end").over(partners) - 1})
+        .where(F.col("last") > F.col("first"))
+        .withColumns({f"{side}_tile": F.floor(F.col(side) / tile_size) for side in ("first", "last")})
+        .drop("end", "first", "last")
+    )
+
+
 def _layouts(catalog: DataFrame) -> DataFrame:
     """The fields of each layout, which is named by its first file, with the number of its files."""
     layouts = (
