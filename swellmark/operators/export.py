@@ -8,6 +8,7 @@ from swellmark.functions.paths import OBSERVATION
 from swellmark.functions.times import DAY, datetime_text, floor_to, month_label, month_of
 from swellmark.functions.values import csv_cell, csv_line
 from swellmark.operators.readings import STATION_DAY
+from swellmark.workspace import materialize
 
 
 def wide_rows(current: DataFrame) -> DataFrame:
@@ -18,14 +19,14 @@ def wide_rows(current: DataFrame) -> DataFrame:
     """
     values = F.map_from_entries(F.collect_list(F.struct("field_name", "value")))
     readings = current.withColumn("day", floor_to(F.col("ts"), DAY))
-    lines = readings.repartition(*STATION_DAY).groupBy("ts", *STATION_DAY).agg(values.alias("values"))
+    lines = materialize(readings.repartition(*STATION_DAY).groupBy("ts", *STATION_DAY).agg(values.alias("values")))
+    names = F.array_distinct(F.flatten(F.collect_set(F.sort_array(F.map_keys("values")))))
 
     by_day = Window.partitionBy("station", month_of(F.col("day"))).orderBy("day")
     whole_month = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     days = (
-        readings.groupBy(*STATION_DAY)
-        .agg(F.collect_set("field_name").alias("names"))
-        .join(readings.groupBy(*STATION_DAY).agg(F.count_distinct("ts").alias("n_lines")), STATION_DAY)
+        lines.groupBy(*STATION_DAY)
+        .agg(names.alias("names"), F.count("*").alias("n_lines"))
         .select(
             *STATION_DAY,
             month_label(month_of(F.col("day"))).alias("year_month"),
