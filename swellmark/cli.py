@@ -48,6 +48,7 @@ OPTIONS: dict[str, tuple[Callable[[str], Any], str]] = {
     "max_gap_seconds": (int, "a longer silence ends a session"),
     "max_stations": (int, "the most stations per month"),
     "months": (parse_range, "months, such as 1-12"),
+    "n_buckets": (int, "the partitions of a new table of latest values; by default one per core"),
     "n_clusters": (int, "the number of climate types"),
     "output_root": (str, "where files and tables go; by default a new folder in the checkpoint folder"),
     "prefix": (str, "the start of the names of synthetic files"),

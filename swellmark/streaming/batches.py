@@ -16,17 +16,22 @@ from swellmark.operators.readings import STATION_DAY
 from swellmark.sources.filesystem import Location
 from swellmark.sources.parquet_table import ParquetTable
 from swellmark.sources.tables import SCHEMAS
-from swellmark.workspace import cached
+from swellmark.workspace import cached, scratch_tables
 
 CALENDAR_SCHEMA = "day string, month string"
-STATION_BUCKETS = 8
+BUCKETS_MARK = "_buckets-"
 
 
 def process_available(
     stream: DataFrame, root: Location, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
 ) -> None:
     """Hand all that has arrived since the last run on ``root`` to ``handle``, batch by batch, then stop."""
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(availableNow=True)
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_tables():
+            handle(batch, batch_id)
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_and_tidy).trigger(availableNow=True)
     writer.option("checkpointLocation", (root / "checkpoint").uri).start().awaitTermination()
 
 
@@ -36,9 +41,16 @@ def with_calendar(rows: DataFrame, ts: str = "ts") -> DataFrame:
     return rows.withColumns({"day": date.cast("string"), "month": month_label(date)})
 
 
-def station_bucket() -> Column:
-    """The partition of tables that have a few rows per station and no natural period."""
-    return F.pmod(F.xxhash64("station"), F.lit(STATION_BUCKETS)).cast("string")
+def station_bucket(table: Location, n_buckets: int | None = None) -> Column:
+    """The partition of a table that has a few rows per station and no natural period.
+
+    A new table gets ``n_buckets``, by default one per core, and keeps that number for all later runs.
+    """
+    marks = [name for name in table.child_names() if name.startswith(BUCKETS_MARK)]
+    if not marks:
+        marks = [f"{BUCKETS_MARK}{n_buckets or table.spark.sparkContext.defaultParallelism}"]
+        (table / marks[0]).touch()
+    return F.pmod(F.xxhash64("station"), F.lit(int(marks[0].removeprefix(BUCKETS_MARK)))).cast("string")
 
 
 def append_once(table: ParquetTable, deliveries: DataFrame) -> None:

@@ -9,7 +9,7 @@ from swellmark.operators.sensors import MEASUREMENT, twin_pairs
 from swellmark.sources.parquet_table import ParquetTable
 from swellmark.sources.tables import stream_table
 from swellmark.streaming.batches import DeliveryLog, process_available, station_bucket, with_calendar
-from swellmark.workspace import cached, output_folder
+from swellmark.workspace import materialize, output_folder
 
 LATEST_SCHEMA = """
     station string, field_name string, ts bigint, reading_id bigint, clean_value double, qc int,
@@ -20,9 +20,17 @@ PAIR_SCHEMA = """
 
 
 def stream_latest_values(
-    spark: SparkSession, data_dir: str, *, output_root: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_root: str | None = None,
+    files_per_batch: int | None = None,
+    n_buckets: int | None = None,
 ) -> DataFrame:
-    """Keep the newest reading of every sensor in ``latest``. The stream's state is one row per sensor."""
+    """Keep the newest reading of every sensor in ``latest``. The stream's state is one row per sensor.
+
+    A batch rewrites only the buckets of its stations, and a large bucket is written by several tasks.
+    """
     root = output_folder(spark, output_root) / "latest_values"
     latest = ParquetTable(root / "latest", LATEST_SCHEMA, "bucket")
     reading = F.struct("ts", "reading_id", valid_or_null(F.col("raw_value")).alias("clean_value"), "qc")
@@ -30,12 +38,12 @@ def stream_latest_values(
         stream_table(spark, data_dir, "readings", files_per_batch)
         .groupBy(*SERIES)
         .agg(F.max(reading).alias("newest"), F.min("ts").alias("first_ts"))
-        .select(*SERIES, "newest.*", "first_ts", station_bucket().alias("bucket"))
+        .select(*SERIES, "newest.*", "first_ts", station_bucket(latest.location, n_buckets).alias("bucket"))
     )
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch.repartition("bucket")) as changed:
-            latest.merge(changed, SERIES)
+        changed = materialize(batch)
+        latest.merge(changed.hint("rebalance", "bucket"), SERIES, changed)
 
     process_available(newest, root, upsert, output_mode="update")
     return latest.read().drop("bucket")

@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from swellmark.functions.times import floor_to
+from swellmark.functions.times import floor_to, month_label, utc_date
 from swellmark.operators.quality import OUTAGE_SECONDS
 from swellmark.operators.readings import READING
 from swellmark.sources.parquet_table import ParquetTable
 from swellmark.sources.tables import stream_table
-from swellmark.streaming.batches import CALENDAR_SCHEMA, process_available, station_bucket, with_calendar
-from swellmark.workspace import cached, output_folder
+from swellmark.streaming.batches import CALENDAR_SCHEMA, process_available, with_calendar
+from swellmark.workspace import cached, materialize, output_folder
 
 PIECE = ["station", "first_ts", "last_ts", "n_times", "fields"]
 SESSION_SCHEMA = """
     station string, first_ts bigint, last_ts bigint, n_times bigint, fields array<string>,
-    batch_id bigint, bucket string"""
+    batch_id bigint, month string"""
 
 
 def stream_reporting_sessions(
@@ -27,23 +27,25 @@ def stream_reporting_sessions(
 ) -> DataFrame:
     """Keep each station's reporting sessions in ``sessions``, joining them when a backlog bridges a gap.
 
-    A batch adds only the times that ``times`` has not seen. Sessions are merged first and stamped
+    Sessions are kept by the month in which they end, and a batch rewrites only the months of those that it
+    can reach. It adds only the times that ``times`` has not seen. Sessions are merged first and stamped
     with the batch, so a repeated batch skips the stations that it already reached.
     """
     root = output_folder(spark, output_root) / "reporting_sessions"
     times = ParquetTable(root / "times", f"station string, ts bigint, {CALENDAR_SCHEMA}", "month")
-    sessions = ParquetTable(root / "sessions", SESSION_SCHEMA, "bucket")
+    sessions = ParquetTable(root / "sessions", SESSION_SCHEMA, "month")
 
     def extend(batch: DataFrame, batch_id: int) -> None:
         new_times = times.unseen(with_calendar(batch.select("station", "ts").distinct()), ["station", "ts"], "day")
         with cached(new_times), cached(_pieces(batch, new_times, max_gap_seconds)) as pieces:
-            stored = sessions.read()
-            pending = pieces.join(stored.where(F.col("batch_id") >= batch_id), "station", "left_anti")
-            stations = pending.select("station", station_bucket().alias("bucket")).distinct()
-            earlier = stored.join(stations, "station", "left_semi").select(PIECE)
-            joined = _join_pieces(earlier.unionByName(pending), max_gap_seconds)
-            stamp = {"batch_id": F.lit(batch_id).cast("bigint"), "bucket": station_bucket()}
-            sessions.merge(joined.withColumns(stamp), ["station"], stations)
+            first_month = pieces.select(month_label(utc_date(F.min("first_ts") - max_gap_seconds))).first()[0]
+            recent = sessions.read().where(F.col("month") >= F.lit(first_month))
+            pending = pieces.join(recent.where(F.col("batch_id") >= batch_id), "station", "left_anti")
+            reached = _within_reach(recent, pending, max_gap_seconds)
+            joined = _join_pieces(reached.select(PIECE).unionByName(pending), max_gap_seconds)
+            stamp = {"batch_id": F.lit(batch_id).cast("bigint"), "month": month_label(utc_date(F.col("last_ts")))}
+            joined = materialize(joined.withColumns(stamp))
+            sessions.merge(joined, ["station", "first_ts"], reached.unionByName(joined))
             times.append(new_times.sortWithinPartitions("month", "day"))
 
     process_available(stream_table(spark, data_dir, "readings", files_per_batch).select(READING), root, extend)
@@ -68,6 +70,13 @@ def _pieces(batch: DataFrame, new_times: DataFrame, max_gap: int) -> DataFrame:
     )
 
 
+def _within_reach(sessions: DataFrame, pieces: DataFrame, max_gap: int) -> DataFrame:
+    """The sessions that lie no further than ``max_gap`` from the span of their station's pieces."""
+    spans = pieces.groupBy("station").agg(F.min("first_ts").alias("begin"), F.max("last_ts").alias("end"))
+    near = (F.col("last_ts") >= F.col("begin") - max_gap) & (F.col("first_ts") <= F.col("end") + max_gap)
+    return sessions.join(spans, "station").where(near).drop("begin", "end")
+
+
 def _join_pieces(pieces: DataFrame, max_gap: int) -> DataFrame:
     by_start = Window.partitionBy("station").orderBy("first_ts")
     reached = F.max("last_ts").over(by_start.rowsBetween(Window.unboundedPreceding, -1))

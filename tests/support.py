@@ -45,6 +45,16 @@ def file_lines(path, texts, start=1, step=1):
     return [(path, start + step * index, text) for index, text in enumerate(texts)]
 
 
+def source_file(path, times, **variables):
+    """A row of ``source_files`` with one root variable, and one sensor that has the given variables."""
+    listed = [
+        {"var_name": name, "chars" if any(isinstance(value, str) for value in values) else "nums": values}
+        for name, values in variables.items()
+    ]
+    sensors = [{"sensor_name": "s", "vars": listed}]
+    return path, times, [{"var_name": "depth", "nums": [2.5, 9.0]}], [{"payload_name": "p", "sensors": sensors}]
+
+
 def connect(data_dir):
     """DuckDB with a view for each input table in the folder."""
     connection = duckdb.connect()

@@ -4,16 +4,19 @@ import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from swellmark.jobs import find_jobs
 from swellmark.sources.parquet_table import ParquetTable
 from swellmark.sources.tables import SCHEMAS
-from swellmark.streaming.sensors import stream_twin_differences
+from swellmark.sources.text_files import write_lines
+from swellmark.streaming.conversion import stream_convert_source_files
+from swellmark.streaming.sensors import stream_latest_values, stream_twin_differences
 from swellmark.streaming.sessions import stream_reporting_sessions
 from swellmark.streaming.summaries import stream_hourly_summary
 from tests.odd_rows import odd_tables
-from tests.support import NEW_YEAR, assert_matches_sql, connect, reading, rows_of, write_table
+from tests.support import NEW_YEAR, assert_matches_sql, connect, reading, rows_of, source_file, write_table
 
 STREAMS = {name: job for name, job in find_jobs().items() if name.startswith("stream_")}
 
@@ -64,6 +67,44 @@ def test_a_backlog_joins_sessions_even_after_a_stop_between_the_two_tables(spark
     assert run() == [("A", 0, 14_400, 3, 2)]
 
 
+def test_a_batch_leaves_the_files_of_old_sessions_alone(spark, tmp_path):
+    def run(*times):
+        write_table(tmp_path, "readings", [reading(ts, "A", "a.1", ts, 1.0) for ts in times])
+        sessions = stream_reporting_sessions(spark, str(tmp_path), output_root=str(tmp_path / "out"))
+        return sorted(rows_of(sessions)), set((tmp_path / "out/reporting_sessions/sessions/month=1970-01").iterdir())
+
+    _, old_files = run(0, NEW_YEAR - 60)
+    assert run(NEW_YEAR + 60) == ([("A", 0, 0, 1, 1), ("A", NEW_YEAR - 60, NEW_YEAR + 60, 2, 1)], old_files)
+
+
+def test_the_table_of_latest_values_keeps_its_number_of_buckets(spark, tmp_path):
+    for ts, n_buckets in ((1, 20), (2, 3)):
+        write_table(tmp_path, "readings", [reading(ts, f"S{number}", "a.1", ts, 1.0) for number in range(200)])
+        latest = stream_latest_values(spark, str(tmp_path), output_root=str(tmp_path / "out"), n_buckets=n_buckets)
+        assert rows_of(latest.groupBy("ts").count()) == [(ts, 200)]
+        assert len(list(tmp_path.glob("out/latest_values/latest/bucket=*"))) == 20
+
+
+def test_a_task_that_fails_inside_the_conversion_stream_leaves_no_cut_file(spark, tmp_path, monkeypatch, settings):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    write_table(tmp_path, "source_files", [source_file("sea/2021/01/a.nc", list(range(4000)))])
+
+    def fail_while_writing(lines, root):
+        in_order = lines.repartition("file_path").sortWithinPartitions("file_path", "line_no")
+        text = F.when(F.col("line_no") < 3900, F.col("line_text")).otherwise(F.raise_error("stopped by the test"))
+        return write_lines(in_order.withColumn("line_text", text), root, in_order=True)
+
+    def run():
+        return stream_convert_source_files(spark, str(tmp_path), output_root=str(tmp_path / "out"))
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
+        patch.setattr("swellmark.plans.conversion.write_lines", fail_while_writing)
+        run()
+    assert not list(tmp_path.rglob("*.csv"))
+    assert run().count() == 1
+    assert [len(file.read_text().splitlines()) for file in tmp_path.rglob("*.csv")] == [4001]
+
+
 def test_a_withdrawn_value_removes_the_last_pair_of_its_day(spark, tmp_path):
     def run():
         return rows_of(stream_twin_differences(spark, str(tmp_path), output_root=str(tmp_path / "out")))
