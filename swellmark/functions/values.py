@@ -73,10 +73,15 @@ def unwrap_bytes(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)^b'(.*)'\z", "$1")
 
 
+def needs_quotes(text: Column) -> Column:
+    """Whether text would break its CSV line."""
+    return text.rlike(r'[,"\r\n]')
+
+
 def csv_cell(text: Column) -> Column:
     """Text as a CSV cell, quoted only if it would otherwise break its line."""
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.rlike(r'[,"\r\n]'), quoted).otherwise(text)
+    return F.when(needs_quotes(text), quoted).otherwise(text)
 
 
 def csv_line(first: Column, cells: Column) -> Column:

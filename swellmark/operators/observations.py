@@ -7,7 +7,7 @@ stay whole for as long as possible: a line is far cheaper to move or sort than i
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swellmark.functions.paths import OBSERVATION
@@ -16,11 +16,13 @@ from swellmark.functions.times import HOUR
 from swellmark.functions.values import cell_or_null
 from swellmark.operators.ordered import with_previous, with_row_number
 from swellmark.operators.partitioning import task_count
-from swellmark.workspace import materialize
+from swellmark.workspace import materialize, materialize_bucketed
 
 BLOCK_LINES = 1024
 # A file with more lines is *long*: no task may hold all of it. A month of minutes is not long.
 LONG_FILE_LINES = 65_536
+# A wider line counts as several.
+FIELDS_PER_LINE = 256
 BLOCK = ["file_path", "block"]
 FIELD = ["file_path", "pos"]
 
@@ -29,7 +31,8 @@ class ObservationFiles:
     """Headers and data rows of the files in a table of ``file_path, line_no, line_text``.
 
     A file's lowest line is its header. Lines split at every comma; nothing is quoted or trimmed.
-    ``only`` restricts the files to its ``file_path`` column.
+    ``only`` restricts the files to its ``file_path`` column. With ``several_passes``, the lines are
+    shuffled and classified once and stored by block, and every pass reads them from there.
     """
 
     def __init__(
@@ -37,10 +40,11 @@ class ObservationFiles:
         lines: DataFrame,
         only: DataFrame | None = None,
         *,
+        several_passes: bool = False,
         block_lines: int = BLOCK_LINES,
         long_file_lines: int = LONG_FILE_LINES,
     ) -> None:
-        self._long_file_lines = long_file_lines
+        self._several_passes, self._long_file_lines = several_passes, long_file_lines
         self._n_tasks = task_count(lines)
         if only is not None:
             lines = lines.join(only, "file_path", "left_semi")
@@ -59,7 +63,8 @@ class ObservationFiles:
     @cached_property
     def lines(self) -> DataFrame:
         """Every line with its ``line_kind``: header, empty, bad_time, too_many_cells or data."""
-        return self._classify(self._blocks)
+        lines = self._classify(self._blocks).select(*BLOCK, "line_no", "line_text", "line_kind", "n_commas", "n_fields")
+        return materialize_bucketed(lines, BLOCK, self._n_tasks) if self._several_passes else lines
 
     def rows(self, per_file: DataFrame | None = None) -> DataFrame:
         """The data rows with ``ts``, ``field_names`` and as many raw ``cells`` as there are fields.
@@ -70,24 +75,26 @@ class ObservationFiles:
         padding = F.repeat(F.lit(","), F.col("n_fields") - F.col("n_commas"))
         cells = F.slice(F.split(F.concat("line_text", padding), ","), 2, F.col("n_fields"))
         ts = F.substring_index("line_text", ",", 1).try_cast("bigint")
-        rows = self._classify(blocks).where(F.col("line_kind") == "data")
+        if self._several_passes:
+            lines = self.lines.drop("n_fields").join(blocks.hint("merge"), BLOCK)
+        else:
+            lines = self._classify(blocks)
+        rows = lines.where(F.col("line_kind") == "data")
         return rows.withColumns({"ts": ts, "cells": cells}).drop("line_text", "line_kind", "n_commas")
 
     @cached_property
     def _blocks(self) -> DataFrame:
         """One row per block, each with its file's header."""
-        files = self._lines.groupBy("file_path").agg(
-            F.min(F.struct("line_no", "block", "line_text")).alias("header"),
-            (F.count("*") > self._long_file_lines).alias("is_long"),
-        )
+        whole_file = Window.partitionBy("file_path")
         names = F.split("header.line_text", ",")
+        length = F.sum("n_lines").over(whole_file) * F.ceil(F.size(names) / FIELDS_PER_LINE)
         return materialize(
-            self._lines.select(BLOCK)
-            .distinct()
-            .join(files.hint("merge"), "file_path")
+            self._lines.groupBy(BLOCK)
+            .agg(F.min(F.struct("line_no", "block", "line_text")).alias("first"), F.count("*").alias("n_lines"))
+            .withColumn("header", F.min("first").over(whole_file))
             .select(
                 *BLOCK,
-                "is_long",
+                (length > self._long_file_lines).alias("is_long"),
                 (F.col("block") == F.col("header.block")).alias("has_header"),
                 F.col("header.line_no").alias("header_line"),
                 F.slice(names, 2, F.size(names)).alias("field_names"),

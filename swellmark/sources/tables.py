@@ -1,6 +1,7 @@
 """The archive's input tables, each a Parquet file or folder named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from swellmark.sources.filesystem import Location
 
@@ -37,9 +38,10 @@ SOURCE_NAMES_SCHEMA = """
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
-    """Read a table with its declared schema, or with the part of it given in ``schema``."""
+    """Read a table's declared columns, or those given in ``schema``, however its folders are partitioned."""
     table = Location(spark, f"{data_dir}/{name}.parquet")
-    return spark.read.schema(schema or SCHEMAS[name]).parquet(table.pattern)
+    declared = StructType.fromDDL(schema or SCHEMAS[name])
+    return spark.read.schema(declared).parquet(table.pattern).select(declared.names)
 
 
 def stream_table(
@@ -50,4 +52,4 @@ def stream_table(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream refuses the plain path of a single file; a glob serves for a file and for a folder.
-    return reader.parquet(f"{Location(spark, data_dir).pattern}/{{{name}.parquet}}")
+    return reader.parquet(f"{Location(spark, data_dir).pattern}/{{{name}.parquet}}", recursiveFileLookup=True)

@@ -11,7 +11,7 @@ from swellmark.operators.profiling import profile_files, value_shares
 from swellmark.operators.spectrum import amplitude_spectra, strongest_periods
 from swellmark.sources.tables import read_table
 from tests.odd_rows import odd_tables
-from tests.support import assert_matches_sql, connect, frame, write_table
+from tests.support import assert_matches_sql, connect, file_lines, frame, rows_of, write_table
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +40,18 @@ def test_blocks_do_not_change_the_result(spark, odd_lines, monkeypatch, operator
     assert_matches_sql(operator(files).drop("distrib"), connect(odd_lines), statement)
 
 
+def test_distributions_of_long_files_equal_those_of_short_ones(spark, odd_lines):
+    lines = read_table(spark, odd_lines, "csv_lines")
+    long = ObservationFiles(lines, several_passes=True, block_lines=4, long_file_lines=3)
+    whole, cut = (profile_files(f).select("file_path", "pos", "distrib") for f in (ObservationFiles(lines), long))
+    assert sorted(rows_of(cut)) == sorted(rows_of(whole))
+
+
+def test_a_file_of_few_but_very_wide_lines_is_long(spark):
+    lines = frame(spark, "csv_lines", file_lines("f", [",a.1" * 600, "1", "2"]))
+    assert ObservationFiles(lines, long_file_lines=8).has_long_files
+
+
 @pytest.mark.parametrize(("lengths", "task_values"), [((2, 3, 64, 65), 1), ((1009, 2048, 2049, 5003), 2048)])
 def test_distributed_transform_equals_the_plain_one(spark, lengths, task_values):
     rng = np.random.default_rng(0)

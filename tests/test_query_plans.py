@@ -3,8 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
-from swellmark.plans import observations, readings
+from swellmark.plans import layouts, observations, profiles, readings, synthesis
 
 
 @pytest.fixture
@@ -18,6 +19,32 @@ def plan_of(spark, data_dir, settings, capsys):
     return explain
 
 
+@pytest.fixture
+def scans_of(plan_of, monkeypatch):
+    """The scans of a table in a job's result and in everything that it writes on the way."""
+    write = DataFrame.write.fget
+    monkeypatch.setattr(DataFrame, "write", property(lambda rows: rows.explain() or write(rows)))
+    return lambda job, table: re.findall(rf"FileScan .*/{table}\.parquet.*", plan_of(job))
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "n_scans"),
+    [
+        (profiles.profile_csv_files, "csv_lines", 2),
+        (profiles.profile_with_older_rules, "csv_lines", 2),
+        (readings.export_station_months, "readings", 1),
+        (layouts.similar_layouts, "field_catalog", 1),
+    ],
+)
+def test_jobs_of_several_passes_do_not_scan_their_input_for_each(scans_of, job, table, n_scans):
+    assert len(scans_of(job, table)) == n_scans
+
+
+def test_the_basis_year_reaches_every_scan_of_the_lines(scans_of):
+    scans = scans_of(synthesis.generate_from_basis_year, "csv_lines")
+    assert scans and all("StringContains(file_path,/2020/)" in scan for scan in scans)
+
+
 def test_field_filters_and_column_pruning_reach_the_scan(plan_of):
     scan = next(line for line in plan_of(readings.align_waves_with_wind).splitlines() if "FileScan" in line)
     assert "PushedFilters: [In(field_name" in scan

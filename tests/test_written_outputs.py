@@ -4,18 +4,9 @@ import math
 
 from swellmark.plans.conversion import check_source_conformance, convert_source_files
 from swellmark.plans.observations import align_to_exemplar, load_csv_cells
-from swellmark.plans.profiles import parse_stored_distributions
+from swellmark.plans.profiles import parse_stored_distributions, profile_csv_files
 from swellmark.plans.readings import export_station_months
-from tests.support import NEW_YEAR, file_lines, reading, rows_of, write_table
-
-
-def source_file(path, times, **variables):
-    listed = [
-        {"var_name": name, "chars" if any(isinstance(value, str) for value in values) else "nums": values}
-        for name, values in variables.items()
-    ]
-    sensors = [{"sensor_name": "s", "vars": listed}]
-    return path, times, [{"var_name": "depth", "nums": [2.5, 9.0]}], [{"payload_name": "p", "sensors": sensors}]
+from tests.support import NEW_YEAR, file_lines, reading, rows_of, source_file, write_table
 
 
 def test_conversion_writes_the_chosen_files_and_reports_lost_variables(spark, tmp_path):
@@ -82,6 +73,13 @@ def test_malformed_distributions_are_listed(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/malformed_distributions").select("field_name")) == [("cut",)]
 
 
+def test_a_fresh_distribution_that_cannot_be_read_back_is_listed(spark, tmp_path):
+    write_table(tmp_path, "csv_lines", file_lines("f", [",a_qc.1,b_qc.1", "1,b'0',b'0'", "2,b''',b'1'"]))
+    profile_csv_files(spark, str(tmp_path), output_root=str(tmp_path / "out"))
+    listed = spark.read.parquet(f"{tmp_path}/out/malformed_distributions").select("file_path", "field_name")
+    assert rows_of(listed) == [("f.profile", "a_qc.1")]
+
+
 def test_each_exported_month_has_its_own_header(spark, tmp_path):
     rows = [
         reading(1, "A", "b.1", NEW_YEAR - 1, 1.5),
