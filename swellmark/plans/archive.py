@@ -39,4 +39,5 @@ def validate_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_generation_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the files that each accepted request would read and write."""
-    return requests.plan_runs(validate_run_requests(spark, data_dir), read_table(spark, data_dir, "file_listing"))
+    listing = read_table(spark, data_dir, "file_listing")
+    return requests.plan_runs(validate_run_requests(spark, data_dir), listing).drop(*requests.RUN_CALENDAR)
