@@ -5,6 +5,8 @@ folder and read again by the next, so a lost executor never repeats an earlier s
 an empty result, and columns beyond those of ``documents`` pass through all stages but the last.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from swellmark.llm.columns import text_or_empty
 from swellmark.llm.pii_examples import starter_examples
 from swellmark.llm.queries import MIX_SETTINGS, toxicity_model
 from swellmark.llm.tables import read_corpus_table
+from swellmark.session import build_session
 from swellmark.workspace import materialize, prompt_shuffle_cleanup
 
 
@@ -67,5 +70,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("result", help="a new Parquet folder for the tokens")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).write.parquet(arguments.result)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
+if __name__ == "__main__":
+    main()
