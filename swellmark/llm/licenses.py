@@ -53,7 +53,7 @@ class WordAutomaton:
         self.accepting = ends
 
     def find(self, words: Sequence[bytes]) -> Iterator[tuple[int, int]]:
-        """``start, end`` in words for each place where the template begins, with its longest match there."""
+        """``start, end`` of the matches, in words. Of those that share a start or an end, the longest counts."""
         first_words = {word for state, word in self.moves if state == 0}
         started: dict[int, int] = {}
         longest: dict[int, int] = {}
