@@ -35,24 +35,24 @@ def output_folder(spark: SparkSession, output_root: str | None) -> Location:
     return shared_folder(spark) / f"output-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *, lasting: bool = False) -> DataFrame:
     """Compute ``rows`` once into a new table in the shared folder.
 
     This cuts the lineage, survives the loss of executors and tells Spark the true size of the
     result, so that a later join broadcasts it only if it really is small. The table goes at the end
-    of the enclosing ``scratch_tables`` block, or else when the application ends.
+    of the enclosing ``scratch_tables`` block or, without one or if ``lasting``, when the application ends.
     """
     spark = rows.sparkSession
-    with _new_table(spark) as table:
+    with _new_table(spark, lasting) as table:
         rows.write.parquet(table.uri)
     return spark.read.schema(rows.schema).parquet(table.pattern)
 
 
-def materialize_bucketed(rows: DataFrame, keys: Sequence[str], n_buckets: int) -> DataFrame:
+def materialize_bucketed(rows: DataFrame, keys: Sequence[str], n_buckets: int, *, lasting: bool = False) -> DataFrame:
     """Like ``materialize``, for a large table that is joined on ``keys`` many times: it is not shuffled again."""
     spark = rows.sparkSession
     name = f"swellmark_{uuid.uuid4().hex}"
-    with _new_table(spark) as table:
+    with _new_table(spark, lasting) as table:
         writer = rows.repartition(n_buckets, *keys).write.bucketBy(n_buckets, *keys)
         writer.saveAsTable(name, format="parquet", path=table.uri)
     bucketed = spark.table(name)
@@ -95,11 +95,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _new_table(spark: SparkSession) -> Iterator[Location]:
+def _new_table(spark: SparkSession, lasting: bool) -> Iterator[Location]:
     table = shared_folder(spark) / f"step-{uuid.uuid4().hex}"
     yield table
     scratch = _scratch.get()
-    if scratch is None:
+    if scratch is None or lasting:
         table.remove_at_exit()
     else:
         scratch.append(table)
