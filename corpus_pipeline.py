@@ -16,7 +16,7 @@ from swellmark.llm.pii_examples import starter_examples
 from swellmark.llm.queries import MIX_SETTINGS, toxicity_model
 from swellmark.llm.tables import read_corpus_table
 from swellmark.session import build_session
-from swellmark.workspace import materialize, prompt_shuffle_cleanup
+from swellmark.workspace import materialize, prompt_shuffle_cleanup, scratch_tables
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,9 +64,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` in the folder ``sf_dir``."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    with prompt_shuffle_cleanup(spark):
-        for _, stage in STAGES:
-            docs = materialize(stage(spark, docs, sf_dir))
+    for _, stage in STAGES:
+        with prompt_shuffle_cleanup(spark), scratch_tables():
+            docs = materialize(stage(spark, docs, sf_dir), lasting=True)
     return docs
 
 
