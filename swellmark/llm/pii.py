@@ -2,7 +2,8 @@
 
 Patterns find what a rule can confirm: e-mail addresses, IP addresses, card numbers and international
 phone numbers. The random field reads word shapes in context and adds what no rule pins down, such as
-names, street addresses, local phone numbers and spelled-out e-mail addresses. Nothing is shuffled.
+names, street addresses, local phone numbers, spelled-out e-mail addresses, and card numbers that run
+into other digits. Nothing is shuffled.
 """
 
 import re
@@ -22,7 +23,14 @@ from swellmark.llm.word_shapes import LINE_START, N_FEATURES, tokenize
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 # Tag 0 is outside any span; tags 2k + 1 and 2k + 2 begin and continue a span of the k-th kind.
-TAGGED_KINDS = ("person_name", "street_address", "email_address", "phone_number", "social_security_number")
+TAGGED_KINDS = (
+    "person_name",
+    "street_address",
+    "email_address",
+    "phone_number",
+    "social_security_number",
+    "card_number",
+)
 FORBIDDEN = -100.0
 
 # An optional tail lets a failed attempt consume its run of characters, which keeps the scan linear.
@@ -82,7 +90,8 @@ def _all_spans(tagger: ChainCRF, batch: pa.Array) -> list[list[Span]]:
     spans = [list(_pattern_spans(text)) if worth else [] for text, worth in zip(texts, worth_matching)]
     covered = [{place for span in found for place in range(span.start, span.end)} for found in spans]
     for number, span in _tagged_spans(tagger, texts):
-        if not covered[number].issuperset(range(span.start, span.end)):
+        plausible = span.kind != "card_number" or _is_card_number(_digits(texts[number][span.start : span.end]))
+        if plausible and not covered[number].issuperset(range(span.start, span.end)):
             spans[number].append(span)
     return [sorted(found, key=lambda span: span.start) for found in spans]
 
@@ -104,15 +113,15 @@ def _pattern_spans(text: str) -> Iterator[Span]:
     checks = (
         (EMAIL, lambda match: match[1]),
         (IP_ADDRESS, lambda match: match[1] and all(float(part) <= 255 for part in match[0].split("."))),
-        (CARD, lambda match: _is_card_number(_digits(match))),
-        (PHONE, lambda match: 10 <= len(_digits(match)) <= 15),
+        (CARD, lambda match: _is_card_number(_digits(match[0]))),
+        (PHONE, lambda match: 10 <= len(_digits(match[0])) <= 15),
     )
     for kind, (pattern, holds) in zip(PATTERN_KINDS, checks):
         yield from (Span(kind, *match.span()) for match in pattern.finditer(text) if holds(match))
 
 
-def _digits(match: re.Match) -> list[int]:
-    return [int(character) for character in match[0] if character.isdigit()]
+def _digits(text: str) -> list[int]:
+    return [int(character) for character in text if character.isdecimal()]
 
 
 def _is_card_number(digits: list[int]) -> bool:

@@ -32,10 +32,11 @@ PERSONAL_PATTERNS = {
         "<call|Phone:|phone|Tel.|Tel:|fax> {<###-####|### ### ####|#### ######|##########|## ## ## ## ##>}",
     ),
     "social_security_number": ("<|SSN |SSN: >{###-##-####}",),
+    "card_number": ("{<################|################|#### #### #### ####|####-####-####-####>}",),
 }
 # Look-alikes that are nobody's personal data, or that only an exact check can tell from it.
 PLAIN_PATTERNS = (
-    "<#|##|###|####|######|##########|################|#### #### #### ####|### ### ###|## ## ## ##>",
+    "<#|##|###|####|######|##########|#### ####|### ### ###|## ## ## ##>",
     "<####-##-##|##/##/####|##:##|####-####|###-###|##-##|#,###,###|$##.##|##%|(####)|(###)|+##>",
     "<Version|version|^^ ^^-^^> <#|#.#|#.##.#>",
     "<#|##|###>.<#|##|###>.<#|##|###>.<#|##|###>",
@@ -62,11 +63,13 @@ def _sentence(rng: random.Random, personal: bool) -> tuple[str, list[Span]]:
     before = before[:1].upper() + before[1:]
     if not personal:
         return before + after + rng.choice(["", "."]), []
-    kind = rng.choice(list(PERSONAL_PATTERNS))
-    cue, value, _ = re.split("[{}]", _fill(rng, rng.choice(PERSONAL_PATTERNS[kind])))
-    ending = rng.choice(["", ".", _fill(rng, "<|,> ~ ") + after, _fill(rng, ". ^~ ") + after])
-    start = len(before + cue)
-    return before + cue + value + ending, [Span(kind, start, start + len(value))]
+    text, spans = before, []
+    for kind in rng.choices(list(PERSONAL_PATTERNS), k=rng.choice([1, 1, 1, 2])):
+        cue, value, _ = re.split("[{}]", _fill(rng, rng.choice(PERSONAL_PATTERNS[kind])))
+        spans.append(Span(kind, len(text + cue), len(text + cue + value)))
+        text += f"{cue}{value} "
+    ending = rng.choice(["", ".", _fill(rng, "<||,| ##.###.#.##> ~ ") + after, _fill(rng, "<.|.|> ^~ ") + after])
+    return text.rstrip() + ending, spans
 
 
 def _filler(rng: random.Random) -> str:

@@ -78,8 +78,12 @@ def test_report_equals_plain_regular_expressions(spark, corpus_dir, documents):
 def test_tagger_recovers_held_out_spans(spark, tagger):
     held_out = starter_examples(spark, 600, seed=1).withColumnRenamed("spans", "truth")
     rows = pii.find_personal_data(held_out, tagger).collect()
-    found = [{span[1:] for span in row.spans if span.kind not in ("ip", "card")} for row in rows]
-    assert np.mean([spans == {span[1:] for span in row.truth} for spans, row in zip(found, rows)]) > 0.96
+
+    def places(spans):
+        # Random digits only sometimes make a valid address or card number.
+        return {span[1:] for span in spans if span.kind not in ("ip", "card", "card_number")}
+
+    assert np.mean([places(row.spans) == places(row.truth) for row in rows]) > 0.96
 
 
 def test_redaction_covers_what_patterns_alone_would_miss(spark, tagger):
@@ -91,6 +95,10 @@ def test_redaction_covers_what_patterns_alone_would_miss(spark, tagger):
             "Please call [PHONE_NUMBER] or write to [EMAIL_ADDRESS] today."
         ),
         "The number 000-12-3456 is on file.": "The number [SOCIAL_SECURITY_NUMBER] is on file.",
+        "Pay with 4111111111111111 27.10.0.1, order 4111111111111112": (
+            "Pay with [CARD_NUMBER] [IP], order 4111111111111112"
+        ),
+        "It is +1 (555) 010-4477 4111111111111111 now": "It is [PHONE_NUMBER] [CARD_NUMBER] now",
         "a@b.co, +41111111111114.\nThen 10.0.0.1": "[EMAIL], [PHONE].\nThen [IP]",
     }
     cases |= {plain: plain for plain in ("The Apache License, Version 2.0 dates from 2004-01-21.", "La " * 60)}
