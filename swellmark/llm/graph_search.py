@@ -55,7 +55,7 @@ def search_graph(
         raise ValueError(f"k must be at least 1, at most the graph's {graph.max_k}, and below the beam width.")
     with prompt_shuffle_cleanup(queries.sparkSession):
         code = unit_code(F.col("embedding"), graph.dimension)
-        queries = materialize(usable_vectors(queries).withColumn("code", code))
+        queries = materialize(usable_vectors(queries).coalesce(graph.n_tasks).withColumn("code", code))
         codes = queries.select(F.col("vec_id").alias("query_id"), "code")
         n_blocks = 1 + codes.count() // QUERIES_PER_BLOCK
         truth = materialize(_brute_force(graph, codes.orderBy(F.xxhash64("query_id")).limit(audit_queries), k))
@@ -90,13 +90,13 @@ def _walk(graph: NeighbourGraph, codes: DataFrame, found: DataFrame, width: int,
     """Search from the nodes ``found`` so far and from one random group per query, until no beam changes."""
     group = F.pmod(F.xxhash64("query_id", F.lit(width)), F.lit(graph.n_entries))
     starts = codes.withColumns({"node": group, "floor": F.lit(BELOW_ANY_COSINE)})
-    candidates = found.union(_visit(starts, graph.entries, n_blocks)).withColumn("visited", F.lit(False))
+    candidates = found.union(_visit(starts, graph.entries, n_blocks, graph.n_tasks)).withColumn("visited", F.lit(False))
     while True:
-        beams = materialize(_beams(candidates, codes, width))
+        beams = materialize(_beams(candidates, codes, width).coalesce(graph.n_tasks))
         frontier = beams.where("not visited")
         if frontier.count() == 0:
             return beams
-        reached = _visit(frontier, graph.adjacency, n_blocks).withColumn("visited", F.lit(False))
+        reached = _visit(frontier, graph.adjacency, n_blocks, graph.n_tasks).withColumn("visited", F.lit(False))
         candidates = reached.union(beams.select("query_id", "node", "score", F.lit(True)))
 
 
@@ -115,13 +115,15 @@ def _beams(candidates: DataFrame, codes: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _visit(frontier: DataFrame, neighbourhoods: DataFrame, n_blocks: int) -> DataFrame:
+def _visit(frontier: DataFrame, neighbourhoods: DataFrame, n_blocks: int, n_tasks: int) -> DataFrame:
     return (
         frontier.groupBy("node", F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)))
         .agg(F.collect_list(F.struct("query_id", "floor", "code")).alias("visitors"))
+        .coalesce(n_tasks)
         .hint("shuffle_hash")
         .join(neighbourhoods, "node")
         .select("visitors", "members", "codes")
+        .coalesce(n_tasks)
         .mapInArrow(_score_members, SCORED)
     )
 
@@ -141,7 +143,7 @@ def _score_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _brute_force(graph: NeighbourGraph, sample: DataFrame, k: int) -> DataFrame:
     scan = partial(_closest_in_batches, sample.toArrow().to_pydict(), k + 1)
-    return _nearest_others(graph.nodes.select("node", "code").mapInArrow(scan, SCORED), k)
+    return _nearest_others(graph.nodes.select("node", "code").mapInArrow(scan, SCORED), k).coalesce(graph.n_tasks)
 
 
 def _closest_in_batches(sample: dict[str, list], n: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -24,7 +24,7 @@ from swellmark.workspace import materialize, materialize_bucketed, prompt_shuffl
 RANDOM_GROUP_SIZE = 32
 PROPOSALS_PER_MEMBER = 2
 NEIGHBOURHOODS_PER_STEP = 64
-BUCKET_BYTES = 32 * 2**20
+TASK_BYTES = 32 * 2**20
 BELOW_ANY_COSINE = -2.0
 
 
@@ -35,6 +35,7 @@ class NeighbourGraph:
     ``nodes`` has one row per distinct vector, with the smallest ``ids`` of its copies. ``adjacency`` has the
     ``members`` around each node with their half-precision ``codes``, so one lookup serves a search step.
     ``entries`` has the same form for the ``n_entries`` random groups at which searches start.
+    ``n_tasks`` follows the size of the graph, and is the width of the many short stages of a build or search.
     """
 
     nodes: DataFrame
@@ -42,6 +43,7 @@ class NeighbourGraph:
     entries: DataFrame
     n_nodes: int
     n_entries: int
+    n_tasks: int
     dimension: int
     max_k: int
 
@@ -69,25 +71,27 @@ def build_graph(vectors: DataFrame, degree: int = 24, settled_share: float = 0.3
     """
     bound_batches(vectors.sparkSession)
     with prompt_shuffle_cleanup(vectors.sparkSession):
-        dimension = vectors.select(F.max(F.size("embedding"))).first()[0] or 1
+        n_rows, dimension = vectors.select(F.count("*"), F.greatest(F.max(F.size("embedding")), F.lit(1))).first()
+        n_tasks = core_count(vectors) * (1 + n_rows * 2 * degree * 2 * dimension // TASK_BYTES // core_count(vectors))
         nodes = materialize(
             first_rows(usable_vectors(vectors), ["embedding"], ["vec_id"], max_k + 1)
             .groupBy("embedding")
             .agg(F.min("vec_id").alias("node"), F.collect_list("vec_id").alias("ids"))
+            .coalesce(n_tasks)
             .withColumn("code", unit_code(F.col("embedding"), dimension))
         )
         n_nodes = nodes.count()
         n_groups = max(1, n_nodes // RANDOM_GROUP_SIZE)
         unlinked = nodes.select(F.col("node").alias("member"), "code", F.lit(BELOW_ANY_COSINE).alias("floor"))
         groupings = [F.pmod(F.xxhash64("member", F.lit(n)), F.lit(n_groups)) + n * n_groups for n in range(2)]
-        entries = materialize(_gather(unlinked.withColumn("node", F.explode(F.array(*groupings)))))
-        links = _best_links(_proposals(entries, degree), degree)
+        entries = materialize(_gather(unlinked.withColumn("node", F.explode(F.array(*groupings))), n_tasks))
+        links = _best_links(_proposals(entries, degree), degree, n_tasks)
         while (links.select(F.avg(F.col("is_new").cast("int"))).first()[0] or 0) > settled_share:
-            proposals = _proposals(_neighbourhoods(links, nodes, degree), PROPOSALS_PER_MEMBER)
-            links = _best_links(proposals.union(links.withColumn("is_new", F.lit(False))), degree)
-        n_buckets = max(core_count(nodes), n_nodes * 2 * degree * 2 * dimension // BUCKET_BYTES)
-        adjacency = materialize_bucketed(_neighbourhoods(links, nodes, degree).drop("floors"), ["node"], n_buckets)
-    return NeighbourGraph(nodes, adjacency, entries.drop("floors"), n_nodes, 2 * n_groups, dimension, max_k)
+            proposals = _proposals(_neighbourhoods(links, nodes, degree, n_tasks), PROPOSALS_PER_MEMBER)
+            links = _best_links(proposals.union(links.withColumn("is_new", F.lit(False))), degree, n_tasks)
+        adjacency = _neighbourhoods(links, nodes, degree, n_tasks).drop("floors")
+        adjacency = materialize_bucketed(adjacency, ["node"], n_tasks)
+    return NeighbourGraph(nodes, adjacency, entries.drop("floors"), n_nodes, 2 * n_groups, n_tasks, dimension, max_k)
 
 
 def unit_code(embedding: Column, dimension: int) -> Column:
@@ -116,19 +120,20 @@ def cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left @ right.mT / np.sqrt(np.maximum(squares, 1e-30))
 
 
-def _gather(members: DataFrame) -> DataFrame:
-    listed = members.groupBy("node").agg(F.collect_list(F.struct("member", "floor", "code")).alias("listed"))
+def _gather(members: DataFrame, n_tasks: int) -> DataFrame:
+    details = F.collect_list(F.struct("member", "floor", "code"))
+    listed = members.groupBy("node").agg(details.alias("listed")).coalesce(n_tasks)
     return listed.selectExpr("node", "listed.member as members", "listed.floor as floors", "listed.code as codes")
 
 
-def _neighbourhoods(links: DataFrame, nodes: DataFrame, degree: int) -> DataFrame:
+def _neighbourhoods(links: DataFrame, nodes: DataFrame, degree: int, n_tasks: int) -> DataFrame:
     """Each node's neighbours and closest reverse neighbours, with the ``floors`` that their new links must beat."""
     floor = F.when(F.count("*") >= degree, F.min("score")).otherwise(BELOW_ANY_COSINE)
     members = links.groupBy("node").agg(floor.alias("floor")).join(nodes.select("node", "code"), "node")
     both_ways = links.selectExpr("stack(2, node, other, 2D, other, node, score) as (node, member, priority)")
     joined = both_ways.join(members.withColumnRenamed("node", "member").hint("shuffle_hash"), "member")
-    chosen = first_rows(joined, ["node"], [F.desc("priority"), "member"], 2 * degree)
-    return _gather(chosen.select("node", "member", "floor", "code").distinct())
+    chosen = first_rows(joined.coalesce(n_tasks), ["node"], [F.desc("priority"), "member"], 2 * degree)
+    return _gather(chosen.select("node", "member", "floor", "code").distinct(), n_tasks)
 
 
 def _proposals(neighbourhoods: DataFrame, per_member: int) -> DataFrame:
@@ -136,13 +141,14 @@ def _proposals(neighbourhoods: DataFrame, per_member: int) -> DataFrame:
     return found.withColumn("is_new", F.lit(True))
 
 
-def _best_links(links: DataFrame, degree: int) -> DataFrame:
+def _best_links(links: DataFrame, degree: int, n_tasks: int) -> DataFrame:
     best_first = Window.partitionBy("node").orderBy(F.desc("score"), "other")
     return materialize(
         links.withColumn("rank", F.dense_rank().over(best_first))
         .where(F.col("rank") <= degree)
         .groupBy("node", "other", "score")
         .agg(F.bool_and("is_new").alias("is_new"))
+        .coalesce(n_tasks)
     )
 
 
