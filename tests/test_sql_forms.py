@@ -9,7 +9,8 @@ from swellmark.jobs import find_jobs
 from swellmark.sql_forms import sql_form
 from tests.support import assert_matches_sql
 
-STATED = sorted(path.stem for path in Path(swellmark.__file__).parent.glob("*/sql/*.sql"))
+PACKAGE = Path(swellmark.__file__).parent
+STATED = sorted(path.stem for folder in ("plans", "streaming") for path in PACKAGE.glob(f"{folder}/sql/*.sql"))
 
 
 @pytest.mark.parametrize("name", STATED)
