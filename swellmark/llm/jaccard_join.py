@@ -2,61 +2,29 @@
 
 1. One pass signs every text. Texts with equal n-gram sets collapse into one, so exact copies, however
    many, are only counted.
-2. Band hashes are shuffled without the texts. A crowded bucket is cut into tiles of bounded size, and
-   each pair of tiles is a separate unit of work.
-3. A pair of texts belongs to the first band in which it collides. Full n-gram sets travel only to the
-   units that own a pair, where one matrix product verifies them all.
-4. A unit returns one row per text, with its count of links and a spanning edge. Pairs never become
-   rows, although counting the links within a group of near copies takes quadratic arithmetic.
+2. Band hashes are shuffled without the texts. Each text stays out of its few most crowded buckets, which
+   the banding allows for. So a passage that many texts share does not make them candidates.
+3. In a crowd of near copies, the texts close to its consensus are all linked to each other by the
+   triangle inequality. They too are only counted.
+4. All other pairs that share a bucket are verified on their full n-gram sets, tile by tile. This is
+   quadratic in a crowd of loosely similar texts, as exact counts of links require, but spread over tasks.
 """
 
-import hashlib
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swellmark.llm.batches import list_bounds, map_texts
-from swellmark.operators.components import component_roots, local_roots
+from swellmark.llm.batches import map_texts
+from swellmark.llm.bucket_links import verify_buckets
+from swellmark.llm.minhash import GRAM_SET, SIGNATURE, Banding, gram_sets, signatures
+from swellmark.operators.components import component_roots
+from swellmark.operators.ordered import first_rows
 from swellmark.operators.partitioning import broadcast_if_small, join_facts
 from swellmark.workspace import materialize, prompt_shuffle_cleanup
 
-SIGNATURE = pa.struct({"digest": pa.binary(), "size": pa.int32(), "bands": pa.list_(pa.int64())})
-GRAM_SET = pa.struct({"digest": pa.binary(), "grams": pa.binary()})
-UNIT = ("bucket", "low_tile", "high_tile")
-# A text takes one more place in a tile for each so many n-grams.
-GRAMS_PER_PLACE = 1024
-GRAMS_PER_STEP = 1024
-
-
-@dataclass(frozen=True)
-class Banding:
-    """Texts become candidates when all ``rows`` MinHash values of one of the ``bands`` agree."""
-
-    bands: int
-    rows: int
-
-    @classmethod
-    def for_recall(cls, threshold: float, recall: float, max_hashes: int) -> "Banding":
-        """The most selective banding within ``max_hashes`` that finds a pair at ``threshold`` with ``recall``."""
-        if not (0 < threshold <= 1 and 0 < recall < 1):
-            raise ValueError("The threshold must lie in (0, 1] and the recall in (0, 1).")
-        for rows in range(max_hashes, 0, -1):
-            for bands in range(1, max_hashes // rows + 1):
-                if cls(bands, rows).recall_at(threshold) >= recall:
-                    return cls(bands, rows)
-        raise ValueError(f"{max_hashes} hashes cannot reach a recall of {recall} at a similarity of {threshold}.")
-
-    def recall_at(self, similarity: float) -> float:
-        """The chance that two texts of this similarity collide in some band."""
-        return 1 - math.pow(1 - similarity**self.rows, self.bands)
+# So many texts vote on a crowd's consensus. A poor consensus would cost time, but could not change a result.
+VOTERS = 31
 
 
 def similarity_classes(
@@ -64,7 +32,8 @@ def similarity_classes(
     n: int = 5,
     threshold: float = 0.8,
     recall: float = 0.999999,
-    max_hashes: int = 192,
+    max_hashes: int = 360,
+    spare_bands: int = 6,
     tile_size: int = 1024,
 ) -> DataFrame:
     """One row ``doc_id, class_id, n_links`` for each document.
@@ -78,17 +47,20 @@ def similarity_classes(
     Rows without an id are left out. Rows that repeat an id are one document, and if their texts
     differ, the one with the smallest digest counts.
     """
-    banding = Banding.for_recall(threshold, recall, max_hashes)
+    banding = Banding.for_recall(threshold, recall, max_hashes, spare_bands)
     docs = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
     with prompt_shuffle_cleanup(docs.sparkSession):
-        signatures = map_texts(docs, "signature", partial(_signatures, n, banding), SIGNATURE)
-        signed = materialize(signatures.groupBy("doc_id").agg(F.min("signature").alias("s")).select("doc_id", "s.*"))
+        rows = map_texts(docs, "signature", partial(signatures, n, banding), SIGNATURE)
+        signed = materialize(rows.groupBy("doc_id").agg(F.min("signature").alias("s")).select("doc_id", "s.*"))
         texts = materialize(
             signed.where(F.col("size") > 0)
             .groupBy("digest", "size", "bands")
             .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
         )
-        verified = materialize(_verify(docs, _pair_owners(texts, tile_size), n, threshold))
+        candidates = _with_gram_sets(_candidates(texts, banding), docs, n)
+        cliques = _cliques(candidates, threshold, tile_size)
+        in_cliques = candidates.join(broadcast_if_small(cliques.select("doc_id", "clique")), "doc_id", "left")
+        verified = materialize(verify_buckets(in_cliques, threshold, tile_size).union(cliques.drop("clique")))
         roots = component_roots(verified.select(F.col("doc_id").alias("a"), F.col("root").alias("b")))
         linked = materialize(
             texts.join(verified.groupBy("doc_id").agg(F.sum("n_links").alias("n_near")), "doc_id", "left")
@@ -123,148 +95,65 @@ def keep_one_per_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
     return plain.union(chosen).select("row.*")
 
 
-def _pair_owners(texts: DataFrame, tile_size: int) -> DataFrame:
-    """Each text that has a candidate partner, with the ``units`` of work in which it first meets one."""
-    hashed = texts.select("doc_id", "size", F.posexplode("bands").alias("band", "bucket"))
-    n_tiles = F.ceil((F.count("*") + F.sum("size") / GRAMS_PER_PLACE) / tile_size)
-    shared = materialize(
-        hashed.groupBy("bucket")
-        .agg(F.count("*").alias("n_texts"), F.least(n_tiles, F.count("*")).alias("n_tiles"))
-        .where(F.col("n_texts") > 1)
-        .drop("n_texts")
-    )
-    owners = (
-        hashed.join(broadcast_if_small(shared), "bucket")
-        .join(texts.select("doc_id", "bands"), "doc_id")
-        .withColumn("tile", F.pmod(F.xxhash64("doc_id"), "n_tiles"))
-        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
-        .withColumns({"low_tile": F.least("tile", "other_tile"), "high_tile": F.greatest("tile", "other_tile")})
-        .select(*UNIT, F.struct("doc_id", "tile", F.slice("bands", 1, F.col("band")).alias("earlier")).alias("member"))
-        .transform(_gather_units)
-        .mapInArrow(_members_with_pairs, ", ".join(f"{name} bigint" for name in (*UNIT, "doc_id", "tile", "band")))
-    )
+def _candidates(texts: DataFrame, banding: Banding) -> DataFrame:
+    """The texts with more shared buckets than they may spare. Their spared and unshared ``bands`` become null."""
+    hashed = texts.select("doc_id", F.explode("bands").alias("bucket"))
+    shared = materialize(hashed.groupBy("bucket").count().where(F.col("count") > 1))
+    most_crowded_first = F.sort_array(F.collect_list(F.struct("count", "bucket")), asc=False).bucket
     return materialize(
-        owners.groupBy("doc_id")
-        .agg(F.collect_list(F.struct(*UNIT, "tile", "band")).alias("units"))
+        join_facts(hashed, shared, ["bucket"], "doc_id")
+        .groupBy("doc_id")
+        .agg(F.slice(most_crowded_first, banding.spare + 1, banding.bands).alias("kept"))
+        .where(F.size("kept") > 0)
         .join(texts, "doc_id")
+        .withColumn("bands", F.transform("bands", lambda bucket: F.when(F.array_contains("kept", bucket), bucket)))
+        .drop("kept")
     )
 
 
-def _verify(docs: DataFrame, owners: DataFrame, n: int, threshold: float) -> DataFrame:
-    wanted = docs.join(broadcast_if_small(owners.select("doc_id")), "doc_id", "left_semi")
-    earlier = F.slice("bands", 1, F.col("band").cast("int")).alias("earlier")
-    return (
-        map_texts(wanted, "set", partial(_packed_sets, n), GRAM_SET)
-        .select("doc_id", "set.*")
-        .dropDuplicates(["doc_id", "digest"])
-        .join(owners, ["doc_id", "digest"])
-        .select("doc_id", "copies", "bands", "grams", F.inline("units"))
-        .select(*UNIT, F.struct("doc_id", "tile", earlier, "copies", "grams").alias("member"))
-        .transform(_gather_units)
-        .mapInArrow(partial(_verified_links, threshold), "doc_id bigint, root bigint, n_links bigint")
+def _with_gram_sets(candidates: DataFrame, docs: DataFrame, n: int) -> DataFrame:
+    wanted = docs.join(broadcast_if_small(candidates.select("doc_id")), "doc_id", "left_semi")
+    texts = wanted.repartition("doc_id").distinct().join(candidates, "doc_id")
+    with_sets = map_texts(texts, "set", partial(gram_sets, n), GRAM_SET).where("set.digest = digest")
+    return materialize(with_sets.select(*candidates.columns, "set.grams").dropDuplicates(["doc_id"]))
+
+
+def _cliques(candidates: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+    """``doc_id, root, n_links, clique`` for the texts within half the allowed distance of their crowd's consensus."""
+    hashed = candidates.select("doc_id", F.explode(F.array_compact("bands")).alias("bucket"))
+    crowded = materialize(hashed.groupBy("bucket").count().where(F.col("count") > tile_size))
+    if crowded.isEmpty():
+        return candidates.selectExpr("doc_id", "doc_id as root", "copies as n_links", "doc_id as clique").limit(0)
+    # A crowd is a set of crowded buckets that texts connect.
+    memberships = materialize(
+        join_facts(hashed, crowded, ["bucket"], "doc_id")
+        .groupBy("doc_id")
+        .agg(F.min("bucket").alias("node"), F.collect_list("bucket").alias("buckets"))
     )
+    crowds = component_roots(memberships.select(F.col("node").alias("a"), F.explode("buckets").alias("b")))
+    members = (
+        memberships.join(broadcast_if_small(crowds), "node", "left")
+        .select("doc_id", F.coalesce("root", "node").alias("clique"))
+        .join(candidates, "doc_id")
+    )
+    shared = F.size(F.array_intersect("grams", "consensus"))
+    close = materialize(
+        join_facts(members, materialize(_consensus(members)), ["clique"], "doc_id")
+        .where(shared / (F.col("size") + F.size("consensus") - shared) > (1 + threshold) / 2 + 1e-12)
+        .select("doc_id", "clique", "copies")
+    )
+    totals = close.groupBy("clique").agg(F.min("doc_id").alias("root"), F.sum("copies").alias("total"))
+    counted = join_facts(close, materialize(totals), ["clique"], "doc_id")
+    return counted.select("doc_id", "root", (F.col("total") - F.col("copies")).alias("n_links"), "clique")
 
 
-def _gather_units(members: DataFrame) -> DataFrame:
-    return members.repartition(*UNIT).groupBy(*UNIT).agg(F.collect_list("member").alias("members"))
-
-
-def _gram_sets(n: int, texts: pa.Array) -> Iterator[np.ndarray]:
-    """Each text's distinct n-grams as sorted 64-bit hashes."""
-    split = pc.utf8_split_whitespace(pc.utf8_lower(texts))
-    words = split.flatten().dictionary_encode()
-    vocabulary = words.dictionary.to_numpy(zero_copy_only=False)
-    hashes = (pd.util.hash_array(vocabulary, categorize=False) * (vocabulary != ""))[words.indices.to_numpy()]
-    factors = _odd_numbers(n, np.uint64)
-    for bounds in list_bounds(split):
-        text = hashes[bounds][hashes[bounds] != 0]
-        grams = np.sort(np.correlate(text, factors[: len(text)])) if len(text) else text
-        yield np.concatenate([grams[:1], grams[1:][grams[1:] != grams[:-1]]])
-
-
-def _signatures(n: int, banding: Banding, texts: pa.Array) -> list[tuple[bytes, int, np.ndarray]]:
-    permutations = _odd_numbers((banding.bands, banding.rows, 1), np.uint32)
-    mixers = _odd_numbers((banding.bands, banding.rows), np.uint64)
-    signatures = []
-    for grams in _gram_sets(n, texts):
-        short = (grams >> 32).astype(np.uint32)
-        least = np.full(mixers.shape, 2**32 - 1, np.uint32)
-        for first in range(0, len(grams), GRAMS_PER_STEP):
-            np.minimum(least, (permutations * short[first : first + GRAMS_PER_STEP]).min(axis=2), out=least)
-        signatures.append((_digest(grams), len(grams), (mixers * least).sum(axis=1).view(np.int64)))
-    return signatures
-
-
-def _packed_sets(n: int, texts: pa.Array) -> list[tuple[bytes, bytes]]:
-    return [(_digest(grams), grams.tobytes()) for grams in _gram_sets(n, texts)]
-
-
-def _digest(grams: np.ndarray) -> bytes:
-    return hashlib.sha256(grams).digest()[:16]
-
-
-def _odd_numbers(shape: int | tuple[int, ...], dtype: type) -> np.ndarray:
-    return np.random.default_rng(0).integers(np.iinfo(dtype).max, size=shape, dtype=dtype) | 1
-
-
-def _candidate_pairs(units: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """For each unit, where its members lie, and their pairs across its two tiles that share no earlier band."""
-    members = units["members"].flatten()
-    tiles, earlier = members.field("tile").to_numpy(), members.field("earlier")
-    band_hashes, offsets = earlier.values.to_numpy(), earlier.offsets.to_numpy()
-    one_tile = pc.equal(units["low_tile"], units["high_tile"]).to_pylist()
-    for unit, within in zip(list_bounds(units["members"]), one_tile):
-        order = np.arange(unit.stop - unit.start) if within else tiles[unit]
-        a, b = np.nonzero(order[:, None] < order)
-        for band in band_hashes[offsets[unit.start] : offsets[unit.stop]].reshape(len(order), -1).T:
-            if not len(a):
-                break
-            differ = band[a] != band[b]
-            a, b = a[differ], b[differ]
-        if len(a):
-            yield unit, a, b
-
-
-def _members_with_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for units in batches:
-        members = units["members"].flatten()
-        paired = np.zeros(len(members), bool)
-        for unit, a, b in _candidate_pairs(units):
-            paired[unit][a] = paired[unit][b] = True
-        columns = {name: units[name].take(pc.list_parent_indices(units["members"])) for name in UNIT}
-        columns |= {name: members.field(name) for name in ("doc_id", "tile")}
-        band = pc.list_value_length(members.field("earlier")).cast(pa.int64())
-        yield pa.record_batch(columns | {"band": band}).filter(paired)
-
-
-def _verified_links(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for units in batches:
-        members = units["members"].flatten()
-        ids, copies = members.field("doc_id").to_numpy(), members.field("copies").to_numpy()
-        roots, n_links = ids.copy(), np.zeros(len(ids), np.int64)
-        for unit, a, b in _candidate_pairs(units):
-            sets = [np.frombuffer(grams, np.uint64) for grams in members.field("grams")[unit].to_pylist()]
-            sizes = np.array([len(grams) for grams in sets])
-            shared = _overlaps(sets, sizes)[a, b]
-            similar = shared / (sizes[a] + sizes[b] - shared) >= threshold
-            a, b = a[similar], b[similar]
-            np.add.at(n_links[unit], a, copies[unit][b])
-            np.add.at(n_links[unit], b, copies[unit][a])
-            roots[unit] = ids[unit][local_roots(a, b, len(sets))]
-        yield pa.record_batch({"doc_id": ids, "root": roots, "n_links": n_links}).filter(n_links > 0)
-
-
-def _overlaps(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
-    """How many n-grams each two different sets share, by products of slices of their incidence matrix."""
-    grams, _ = pd.factorize(np.concatenate(sets))
-    recurs = np.bincount(grams) > 1
-    owners, columns = np.repeat(np.arange(len(sets)), sizes)[recurs[grams]], np.cumsum(recurs)[grams[recurs[grams]]]
-    steps, columns = np.divmod(columns, GRAMS_PER_STEP)
-    overlaps = np.zeros((len(sets), len(sets)), np.int32)
-    for step in range(steps.max(initial=-1) + 1):
-        chosen = steps == step
-        present, rows = np.unique(owners[chosen], return_inverse=True)
-        incidence = np.zeros((len(present), GRAMS_PER_STEP), np.float32)
-        incidence[rows, columns[chosen]] = 1
-        overlaps[np.ix_(present, present)] += (incidence @ incidence.T).astype(np.int32)
-    return overlaps
+def _consensus(members: DataFrame) -> DataFrame:
+    return (
+        first_rows(members.select("clique", "doc_id", "grams"), ["clique"], [F.xxhash64("doc_id")], VOTERS)
+        .select("clique", F.explode("grams").alias("gram"))
+        .groupBy("clique", "gram")
+        .count()
+        .where(2 * F.col("count") > VOTERS)
+        .groupBy("clique")
+        .agg(F.collect_list("gram").alias("consensus"))
+    )

@@ -3,9 +3,13 @@
 import random
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from swellmark.llm.jaccard_join import Banding, keep_one_per_class, similarity_classes
+from swellmark.llm import bucket_links
+from swellmark.llm.jaccard_join import keep_one_per_class, similarity_classes
+from swellmark.llm.minhash import Banding, signatures
 from swellmark.llm.queries import near_duplicate_classes
 from tests.llm.support import numbered, with_clashing_columns
 from tests.support import assert_same_rows, frame, rows_of
@@ -33,6 +37,29 @@ def test_banding_is_the_most_selective_that_reaches_the_recall():
         Banding.for_recall(0.1, 0.999, 8)
 
 
+def test_bands_collide_as_often_as_the_recall_formula_says():
+    banding = Banding(20, 5, spare=5)
+    texts = [" ".join(f"{pair}.{word}" for word in range(length)) for pair in range(2000) for length in (84, 104)]
+    bands = np.array([bands for _, _, bands in signatures(5, banding, pa.array(texts))])
+    assert np.mean((bands[::2] == bands[1::2]).sum(axis=1) > 5) == pytest.approx(banding.recall_at(0.8), abs=0.03)
+
+
+def test_tight_crowds_and_shared_passages_cost_next_to_no_comparisons(spark, monkeypatch):
+    def words(name, count):
+        return " ".join(f"{name}.{number}" for number in range(count))
+
+    def count_members(memberships, tile_size, tiled=bucket_links._tiled):
+        members = tiled(memberships, tile_size)
+        assert members.count() < 100
+        return members
+
+    texts = [f"{words('page', 100)} visitor {number}" for number in range(1000)]
+    texts += [f"{words('footer', 50)} {words(number, 80)}" for number in range(2000)]
+    monkeypatch.setattr(bucket_links, "_tiled", count_members)
+    classes = sorted(rows_of(similarity_classes(numbered(spark, texts), tile_size=40)))
+    assert classes == [(n, 0, 999) if n < 1000 else (n, n, 0) for n in range(3000)]
+
+
 def test_report_equals_brute_force(spark, corpus_dir, documents):
     expected = brute_force({doc["doc_id"]: doc["text"] for doc in documents})
     assert any(n_links for _, _, n_links in expected)
