@@ -17,7 +17,7 @@ from functools import cached_property, partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swellmark.llm.batches import map_texts, run_starts
@@ -30,6 +30,7 @@ WORDS_PER_STEP, SENTENCES_PER_STEP = 8192, 512
 SENTENCES_PER_TEXT = 2
 # The likelihood-ratio statistic that chance exceeds once in 100,000 words.
 SIGNIFICANT = 19.5
+STEM_CHARS = 5
 # What an error costs, against one on a toxic sentence. A clean text has many sentences that must all pass,
 # and made-up misspellings should widen the margin only where no clean word objects.
 CLEAN_COST, MISSPELT_COST = 10.0, 0.2
@@ -161,7 +162,10 @@ def _distinct_words(texts: pa.Array) -> list[list[str]]:
 
 
 def _marker_words(labelled: DataFrame, limit: int) -> list[str]:
-    """The words that toxic texts hold far more often than clean ones, most significant first."""
+    """The words that toxic texts hold far more often than clean ones, most significant first.
+
+    A word too rare to be significant counts if the words with its stem are so together.
+    """
     # Near copies mostly share their least hashes. Counted once, they cannot make their rare words look typical.
     sketch = F.slice(F.sort_array(F.transform("words", lambda word: F.xxhash64(word))), 1, 4)
     texts = materialize(
@@ -177,15 +181,25 @@ def _marker_words(labelled: DataFrame, limit: int) -> list[str]:
         F.zeroifnull(found * F.log(found / F.count("*") * (n_toxic + n_clean) / total))
         for found, total in ((in_toxic, n_toxic), (in_clean, n_clean))
     )
+    is_typical = in_toxic / n_toxic > 10 * in_clean / n_clean
+
+    def typical(terms: Column, name: str) -> DataFrame:
+        counted = texts.select("toxic", F.explode(terms).alias(name)).groupBy(name)
+        return counted.agg(F.when(is_typical, statistic).alias(f"{name}_statistic")).dropna()
+
+    def stem(word: Column | str) -> Column:
+        return F.left(word, F.lit(STEM_CHARS))
+
     ranked = (
-        texts.select("toxic", F.explode("words").alias("word"))
-        .groupBy("word")
-        .agg(statistic.alias("statistic"), (in_toxic / n_toxic > 10 * in_clean / n_clean).alias("typical"))
-        .where("typical")
-        .orderBy(F.desc("statistic"), "word")
+        typical(F.col("words"), "word")
+        .join(typical(F.array_distinct(F.transform("words", stem)), "stem"), stem("word") == F.col("stem"), "left")
+        .withColumn("statistic", F.greatest("word_statistic", "stem_statistic"))
+        .orderBy(F.col("statistic") < SIGNIFICANT, F.desc("word_statistic"), "word")
         .take(limit)
     )
-    return [row.word for row in ranked if row.statistic >= min(SIGNIFICANT, ranked[0].statistic / 2)]
+    # A handful of examples can make nothing significant, so there the bar follows the best word.
+    bar = min(SIGNIFICANT, max((row.statistic / 2 for row in ranked), default=0))
+    return [row.word for row in ranked if row.statistic >= bar]
 
 
 def _even_model(markers: list[str]) -> ToxicityModel:
