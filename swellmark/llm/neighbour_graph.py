@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from swellmark.llm.batches import bound_batches, run_starts
 from swellmark.operators.ordered import first_rows
 from swellmark.operators.partitioning import core_count
-from swellmark.workspace import materialize, materialize_bucketed, prompt_shuffle_cleanup
+from swellmark.workspace import materialize, materialize_bucketed, prompt_shuffle_cleanup, scratch_tables
 
 RANDOM_GROUP_SIZE = 32
 PROPOSALS_PER_MEMBER = 2
@@ -85,12 +85,10 @@ def build_graph(vectors: DataFrame, degree: int = 24, settled_share: float = 0.3
         unlinked = nodes.select(F.col("node").alias("member"), "code", F.lit(BELOW_ANY_COSINE).alias("floor"))
         groupings = [F.pmod(F.xxhash64("member", F.lit(n)), F.lit(n_groups)) + n * n_groups for n in range(2)]
         entries = materialize(_gather(unlinked.withColumn("node", F.explode(F.array(*groupings))), n_tasks))
-        links = _best_links(_proposals(entries, degree), degree, n_tasks)
-        while (links.select(F.avg(F.col("is_new").cast("int"))).first()[0] or 0) > settled_share:
-            proposals = _proposals(_neighbourhoods(links, nodes, degree, n_tasks), PROPOSALS_PER_MEMBER)
-            links = _best_links(proposals.union(links.withColumn("is_new", F.lit(False))), degree, n_tasks)
-        adjacency = _neighbourhoods(links, nodes, degree, n_tasks).drop("floors")
-        adjacency = materialize_bucketed(adjacency, ["node"], n_tasks)
+        with scratch_tables():
+            links = _descend(nodes, entries, degree, settled_share, n_tasks)
+            adjacency = _neighbourhoods(links, nodes, degree, n_tasks).drop("floors")
+            adjacency = materialize_bucketed(adjacency, ["node"], n_tasks, lasting=True)
     return NeighbourGraph(nodes, adjacency, entries.drop("floors"), n_nodes, 2 * n_groups, n_tasks, dimension, max_k)
 
 
@@ -120,6 +118,14 @@ def cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left @ right.mT / np.sqrt(np.maximum(squares, 1e-30))
 
 
+def _descend(nodes: DataFrame, groups: DataFrame, degree: int, settled_share: float, n_tasks: int) -> DataFrame:
+    links = _best_links(_proposals(groups, degree), degree, n_tasks)
+    while (links.select(F.avg(F.col("is_new").cast("int"))).first()[0] or 0) > settled_share:
+        proposals = _proposals(_neighbourhoods(links, nodes, degree, n_tasks), PROPOSALS_PER_MEMBER)
+        links = _best_links(proposals.union(links.withColumn("is_new", F.lit(False))), degree, n_tasks)
+    return links
+
+
 def _gather(members: DataFrame, n_tasks: int) -> DataFrame:
     details = F.collect_list(F.struct("member", "floor", "code"))
     listed = members.groupBy("node").agg(details.alias("listed")).coalesce(n_tasks)
