@@ -84,8 +84,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 16_
         .agg(F.flatten(F.sort_array(F.collect_list("part")).ids).alias("token_ids"))
         .join(long, "row_no")
     )
-    encoded = short.select("row", "token_ids").union(joined.select("row", "token_ids"))
-    return encoded.select(F.col("row").withField("token_ids", F.col("token_ids")).alias("row")).select("row.*")
+    columns = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() != "token_ids"]
+    return short.select(*columns, "token_ids").union(joined.select(*columns, "token_ids"))
 
 
 def decode_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
