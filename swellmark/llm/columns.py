@@ -27,20 +27,3 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 def list_spans(spans: Column) -> Column:
     """An array of spans as the text ``kind:start:end,kind:start:end``."""
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
-
-
-def redact(text: Column, spans: Column) -> Column:
-    """Replace spans, sorted by start, with ``[KIND]``. Overlapping spans share the first one's placeholder."""
-
-    def state(done: Column, position: Column) -> Column:
-        return F.struct(done.alias("done"), position.alias("position"))
-
-    def replace(so_far: Column, span: Column) -> Column:
-        between = F.substr(text, so_far.position + 1, span.start - so_far.position)
-        longer = F.concat(so_far.done, between, F.lit("["), F.upper(span.kind), F.lit("]"))
-        done = F.when(span.start < so_far.position, so_far.done).otherwise(longer)
-        return state(done, F.greatest(so_far.position, span.end))
-
-    return F.aggregate(
-        spans, state(F.lit(""), F.lit(0)), replace, lambda last: F.concat(last.done, F.substr(text, last.position + 1))
-    )

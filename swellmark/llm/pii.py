@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swellmark.llm.batches import SPANS, Span, map_texts, run_lengths, run_starts
-from swellmark.llm.columns import redact, text_or_empty
+from swellmark.llm.columns import text_or_empty
 from swellmark.llm.crf import ChainCRF
 from swellmark.llm.word_shapes import LINE_START, N_FEATURES, tokenize
 
@@ -69,10 +69,15 @@ def find_personal_data(docs: DataFrame, tagger: ChainCRF) -> DataFrame:
 
 
 def redact_personal_data(docs: DataFrame, tagger: ChainCRF) -> DataFrame:
-    """The same rows and columns, with a placeholder such as ``[EMAIL]`` for each span. Null texts stay null."""
-    found = find_personal_data(docs.select(F.struct("*").alias("row"), "text"), tagger)
-    redacted = F.col("row").withField("text", redact(F.col("text"), F.col("spans")))
-    return found.select(redacted.alias("row")).select("row.*")
+    """The same rows and columns, with a placeholder such as ``[EMAIL]`` for each span.
+
+    Overlapping spans share the first one's placeholder. Null texts stay null, and texts without a span
+    are not sent back from Python.
+    """
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    found = map_texts(rows, "redacted", partial(_redacted_texts, tagger), pa.string())
+    row = F.col("row").withField("text", F.coalesce("redacted", "text"))
+    return found.select(row.alias("row")).select("row.*")
 
 
 def _blank_tagger() -> ChainCRF:
@@ -84,18 +89,38 @@ def _blank_tagger() -> ChainCRF:
     return ChainCRF(weights, FORBIDDEN * (continues & (kinds[:, None] != kinds)))
 
 
+def _redacted_texts(tagger: ChainCRF, batch: pa.Array) -> list[str | None]:
+    return [_redact(text.as_py(), spans) if spans else None for text, spans in zip(batch, _all_spans(tagger, batch))]
+
+
+def _redact(text: str, spans: list[Span]) -> str:
+    parts, position = [], 0
+    for span in spans:
+        if span.start >= position:
+            parts += [text[position : span.start], f"[{span.kind.upper()}]"]
+        position = max(position, span.end)
+    return "".join([*parts, text[position:]])
+
+
 def _all_spans(tagger: ChainCRF, batch: pa.Array) -> list[list[Span]]:
     texts = batch.to_pylist()
     worth_matching = pc.match_substring_regex(batch, "[0-9@]").to_pylist()
     spans = [list(_pattern_spans(text)) if worth else [] for text, worth in zip(texts, worth_matching)]
-    covered = [{place for span in found for place in range(span.start, span.end)} for found in spans]
+    covered = list(map(_coverage, texts, spans))
     for number, span in _tagged_spans(tagger, texts):
         plausible = span.kind != "card_number" or _is_card_number(_digits(texts[number][span.start : span.end]))
-        if plausible and not covered[number].issuperset(range(span.start, span.end)):
+        if plausible and not covered[number][span.start : span.end].all():
             spans[number].append(span)
     return [sorted(found, key=lambda span: span.start) for found in spans]
 
 
+def _coverage(text: str, spans: list[Span]) -> np.ndarray:
+    covered = np.zeros(len(text), bool)
+    for span in spans:
+        covered[span.start : span.end] = True
+    return covered
+
+
 def _tagged_spans(tagger: ChainCRF, texts: list[str]) -> Iterator[tuple[int, Span]]:
     tokens = tokenize(texts)
     tags = tagger.decode(tokens.features, tokens.line_lengths)

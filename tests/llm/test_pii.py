@@ -1,6 +1,7 @@
 """Personal data: the random field against enumeration, the patterns against plain regular expressions."""
 
 import re
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -105,6 +106,13 @@ def test_redaction_covers_what_patterns_alone_would_miss(spark, tagger):
     assert in_order(pii.redact_personal_data(numbered(spark, cases), tagger), "text") == list(cases.values())
 
 
+def test_a_mailing_list_of_megabytes_is_redacted_whole(spark, tagger):
+    # The address is made up for the test.
+    docs = numbered(spark, ["é write to kim@example.com\n" * 100_000])
+    (text,) = in_order(pii.redact_personal_data(docs, tagger), "text")
+    assert Counter(text.splitlines()) == {"é write to [EMAIL]": 100_000}
+
+
 def test_redaction_keeps_nulls_repeats_and_other_columns(spark, tagger):
     docs = with_clashing_columns(numbered(spark, [None, "", "plain"]))
     redacted = pii.redact_personal_data(docs.union(docs), tagger)
