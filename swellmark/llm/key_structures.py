@@ -9,6 +9,9 @@ import re
 # DER tags (ITU-T X.690).
 INTEGER, OCTET_STRING, OBJECT_ID, SEQUENCE, CONSTRUCTED = 0x02, 0x04, 0x06, 0x30, 0x20
 OPENSSH_MAGIC = b"openssh-key-v1\0"
+# A DER key opens a sequence with its version or, if it is encrypted, with the sequence that names the cipher.
+DER_LENGTH = rb"(?:[\x00-\x7f]|\x81.|\x82..)"
+DER_OPENING = re.compile(rb"\x30%b(?:\x02\x01[\x00\x01]|\x30%b\x06)" % (DER_LENGTH, DER_LENGTH), re.DOTALL)
 # The lengths in bytes that signatures have under each algorithm of RFC 7518 and RFC 8037.
 SIGNATURE_BYTES = {
     "HS256": [32],
@@ -22,6 +25,11 @@ SIGNATURE_BYTES = {
 }
 
 
+def may_open_key(head: bytes) -> bool:
+    """Whether a private key can begin with these nine or more bytes."""
+    return bool(DER_OPENING.match(head)) or OPENSSH_MAGIC.startswith(head[: len(OPENSSH_MAGIC)])
+
+
 def private_key_kind(data: bytes) -> tuple[str, int] | None:
     """The kind and the length in bytes of the private key with which ``data`` begins, if it does."""
     try:

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from swellmark.llm.batches import SPANS, Span, map_texts
-from swellmark.llm.key_structures import is_signed_token, private_key_kind
+from swellmark.llm.key_structures import is_signed_token, may_open_key, private_key_kind
 
 PATTERN_KINDS = ("assign", "access", "hex")
 ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
@@ -70,7 +70,7 @@ def _keys(text: str, opening: str, digit: str, gap: str, bits: int, decode: Call
     end = 0
     for candidate in re.finditer(rf"(?:(?<!{digit})|(?<=\\[nr])){opening}", text):
         start = candidate.start()
-        if start < end:
+        if start < end or not may_open_key(decode(re.sub(gap, "", candidate[0]))):
             continue
         key = private_key_kind(decode(re.sub(gap, "", run.match(text, start, start + MAX_KEY_CHARS)[0])))
         if key:

@@ -8,8 +8,10 @@ import random
 import re
 import textwrap
 
+import pyarrow as pa
 import pytest
 
+from swellmark.llm import secret_scan
 from swellmark.llm.key_structures import private_key_kind
 from swellmark.llm.queries import secret_report
 from swellmark.llm.secret_scan import PATTERN_KINDS, find_secrets
@@ -78,6 +80,14 @@ def test_public_cut_and_damaged_structures_are_not_reported(spark):
     assert confirmed(spark, [f"{encoded(data)}." for data in harmless]) == [[]] * len(harmless)
 
 
+def test_among_many_look_alikes_only_the_key_is_decoded_in_full(monkeypatch):
+    parsed = []
+    monkeypatch.setattr(secret_scan, "private_key_kind", lambda data: parsed.append(1) or private_key_kind(data))
+    look_alikes = "MAabcdefghijklmnopqrstuvw 30AA00BB11CC22DD33EE44FF5566778899\n" * 1000
+    (spans,) = secret_scan._scan(pa.array([look_alikes + encoded(KEYS["ec_private_key"])]))
+    assert ([span[:2] for span in spans], len(parsed)) == ([("ec_private_key", len(look_alikes))], 1)
+
+
 def test_a_token_needs_a_header_that_fits_its_signature(spark):
     good = [token(b'{"alg":"HS256","typ":"JWT"}', 32), token(b'{ "alg": "RS256" }', 256)]
     bad = [token(b'{"alg":"HS512"}', 32), token(b'{"alg":"none"}', 32), token(b'{"alg":"HS256"', 32)]
