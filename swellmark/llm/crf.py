@@ -1,16 +1,21 @@
 """A linear-chain conditional random field (Lafferty, McCallum and Pereira, 2001) over batches of chains.
 
 A batch is a matrix of feature numbers, one row per feature template and one column per token, together
-with the chains' lengths. All chains advance together, so each step is one NumPy operation.
+with the chains' lengths. All chains advance together, so each step is one NumPy operation. A very long
+chain would advance alone, so it is decoded in segments, between seams whose best tags are worked out first.
 """
 
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 
 from swellmark.llm.batches import run_places, run_starts
 
+SEGMENT_TOKENS = 128
+# Finding the seams' tags pays off for chains of more segments than this.
+LONG_CHAIN_SEGMENTS = 64
+
 
 @dataclass(frozen=True)
 class ChainCRF:
@@ -48,8 +53,11 @@ class ChainCRF:
 
     def decode(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The likeliest tag of each token by Viterbi's algorithm; ties go to the lower tag."""
-        order, steps = _by_step(lengths)
-        best = np.ascontiguousarray(self._emissions(features)[order].T)
+        emissions, starts = self._emissions(features), run_starts(lengths)
+        is_long = lengths > LONG_CHAIN_SEGMENTS * SEGMENT_TOKENS
+        cuts = [first + self._cut(emissions[first : first + n]) for first, n in zip(starts[is_long], lengths[is_long])]
+        order, steps = _by_step(np.diff(np.sort(np.concatenate([starts, *cuts])), append=len(emissions)))
+        best = np.ascontiguousarray(emissions[order].T)
         for before, now in pairwise(steps):
             best[:, now] += (best[:, None, _continued(before, now)] + self.transitions[:, :, None]).max(axis=0)
         tags, following = np.empty(len(order), np.intp), np.empty(0, np.intp)
@@ -78,6 +86,32 @@ class ChainCRF:
         by_weight = [np.bincount(features.ravel(), error, len(self.weights)) for error in errors.T]
         return np.stack(by_weight, axis=1), by_transition
 
+    def _cut(self, emissions: np.ndarray) -> np.ndarray:
+        """Pin the seams' tags in a chain's emissions, which makes its segments independent. Returns where to cut."""
+        seams = np.arange((len(emissions) - 1) % SEGMENT_TOKENS, len(emissions) - 1, SEGMENT_TOKENS)
+        tags = self._seam_tags(emissions[: seams[0] + 1], emissions[seams[0] + 1 :])
+        emissions[seams] = -np.inf
+        emissions[seams, tags] = 0
+        emissions[seams + 1] += self.transitions[tags]
+        return seams + 1
+
+    def _seam_tags(self, head: np.ndarray, segments: np.ndarray) -> np.ndarray:
+        """The best path's tag before each full segment, from the segments' best scores between any two tags."""
+        best, moves = head[0].astype(np.float64), self.transitions[:, :, None]
+        for scores in head[1:]:
+            best = (best[:, None] + self.transitions).max(axis=0) + scores
+        steps = np.ascontiguousarray(segments.reshape(-1, SEGMENT_TOKENS, len(best)).transpose(1, 2, 0))
+        across = moves + steps[0]
+        for scores in steps[1:]:
+            across = (across[:, :, None] + moves).max(axis=1) + scores
+        origins = []
+        for segment in across.transpose(2, 0, 1):
+            paths = best[:, None] + segment
+            best = paths.max(axis=0)
+            origins.append(paths.argmax(axis=0))
+        backward = accumulate(reversed(origins), lambda tag, origin: origin[tag], initial=best.argmax())
+        return np.array(list(backward))[:0:-1]
+
     def _emissions(self, features: np.ndarray) -> np.ndarray:
         scores = self.weights.take(features[0], axis=0)
         for template in features[1:]:

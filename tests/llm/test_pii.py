@@ -7,7 +7,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from swellmark.llm import pii
+from swellmark.llm import crf, pii
 from swellmark.llm.crf import ChainCRF
 from swellmark.llm.pii_examples import starter_examples
 from swellmark.llm.queries import personal_data_report
@@ -39,6 +39,17 @@ def test_viterbi_finds_the_best_of_all_paths(chains):
     assert model.decode(features, lengths).tolist() == best
 
 
+@pytest.mark.parametrize("segment_tokens", [1, 2, 7])
+def test_segments_do_not_change_the_best_path(monkeypatch, segment_tokens):
+    rng, lengths = np.random.default_rng(2), np.arange(1, 60)
+    model = ChainCRF(rng.normal(size=(500, 4)), 3 * rng.normal(size=(4, 4)))
+    features = rng.integers(500, size=(3, lengths.sum()))
+    whole = model.decode(features, lengths).tolist()
+    monkeypatch.setattr(crf, "SEGMENT_TOKENS", segment_tokens)
+    monkeypatch.setattr(crf, "LONG_CHAIN_SEGMENTS", 1)
+    assert model.decode(features, lengths).tolist() == whole
+
+
 def test_gradients_match_differences_of_the_enumerated_likelihood(chains):
     model, features, lengths = chains
     tags = np.arange(17) % 3
