@@ -20,8 +20,11 @@ from swellmark.workspace import materialize, prompt_shuffle_cleanup, scratch_tab
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model learnt from ``labels`` rejects. Null texts stay; repeated rows share a fate."""
-    return toxicity.drop_toxic(docs, toxicity_model(spark, docs, sf_dir))
+    """Drop the rows that the toxicity model rejects. Null texts stay, and repeated rows share a fate.
+
+    The model learns from the labelled documents in ``sf_dir``, so ``docs`` need no labels of their own.
+    """
+    return toxicity.drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,8 +23,9 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
-def toxicity_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> toxicity.ToxicityModel:
-    """The toxicity model, learnt from the labels of ``docs`` that are not held out."""
+def toxicity_model(spark: SparkSession, sf_dir: str) -> toxicity.ToxicityModel:
+    """The toxicity model, learnt from the ``documents`` whose ``labels`` are not held out."""
+    docs = read_corpus_table(spark, sf_dir, "documents")
     labels = read_corpus_table(spark, sf_dir, "labels").where(~is_held_out())
     return toxicity.train_toxicity(toxicity.labelled_texts(docs, labels))
 
@@ -39,7 +40,7 @@ def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def toxicity_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's toxicity score and verdict, and whether its label was held out from training."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    return toxicity.score_toxicity(docs, toxicity_model(spark, docs, sf_dir)).select(
+    return toxicity.score_toxicity(docs, toxicity_model(spark, sf_dir)).select(
         "doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
 

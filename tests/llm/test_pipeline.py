@@ -8,7 +8,7 @@ import corpus_pipeline
 from swellmark.llm.byte_bpe import Vocabulary, decode_tokens
 from swellmark.llm.tables import SCHEMAS
 from tests.llm.support import ODD_TEXTS, with_clashing_columns, write_corpus_table
-from tests.support import frame
+from tests.support import frame, rows_of
 
 
 def test_every_stage_takes_effect(spark, tmp_path):
@@ -29,6 +29,12 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert {bytes(row.decoded[-8:]) for row in rows if row.doc_id == 34} == {b" [EMAIL]"}
 
 
+def test_new_documents_are_filtered_by_the_labels_of_the_stored_ones(spark, corpus_dir):
+    rows = [(10**9, "You worthless moron, you disgusting loser."), (10**9 + 1, "The tide turns at noon.")]
+    docs = frame(spark, "doc_id bigint, text string", rows)
+    assert rows_of(corpus_pipeline.remove_toxic(spark, docs, corpus_dir)) == rows[1:]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stages_take_odd_repeated_and_wide_rows(spark, corpus_dir, name, stage):
     rows = [(n or None, text, None, None, None) for n, text in enumerate(ODD_TEXTS)]
