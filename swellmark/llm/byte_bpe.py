@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from swellmark.llm.batches import bound_batches, map_texts
+from swellmark.llm.batches import map_slices, map_texts
 from swellmark.llm.byte_pairs import PieceEncoder
 from swellmark.llm.columns import text_or_empty
 from swellmark.operators.partitioning import broadcast_if_small
@@ -33,6 +33,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 LOOKAHEAD = 4
 BOUNDARIES = pa.struct({"head": pa.list_(pa.int32()), "tail": pa.list_(pa.int32())})
 TOKEN_IDS = pa.list_(pa.int32())
+# Stands for an unknown token among hexadecimal ones, which makes their whole text null.
+NOT_HEX = "??"
 
 
 @dataclass(frozen=True)
@@ -62,11 +64,14 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 16_
     def encode_whole(texts: pa.Array) -> pa.Array:
         return encoder([_pieces(pattern, text) for text in texts.to_pylist()])
 
-    @F.arrow_udf("array<int>")
-    def encode_between(texts: pa.Array, firsts: pa.Array, ends: pa.Array) -> pa.Array:
+    def encode_stretches(texts: pa.Array, firsts: pa.Array, ends: pa.Array) -> pa.Array:
         stretches = zip(texts.to_pylist(), firsts.to_pylist(), ends.to_pylist())
         return encoder([_pieces(pattern, *stretch) for stretch in stretches])
 
+    @F.arrow_udf("array<int>")
+    def encode_between(texts: pa.Array, firsts: pa.Array, ends: pa.Array) -> pa.Array:
+        return map_slices(encode_stretches, TOKEN_IDS, texts, firsts, ends)
+
     rows = docs.select(F.struct("*").alias("row"), F.make_valid_utf8(text_or_empty()).alias("text"))
     one_chunk = F.length("text") <= chunk_chars + overlap
     short = map_texts(rows.where(one_chunk), "token_ids", encode_whole, TOKEN_IDS)
@@ -92,20 +97,13 @@ def decode_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``: the raw bytes of each row's ``token_ids``, one after the other.
 
     Bytes, because a slice of ids may end inside a character. The result is null for a null list and for
-    a list with a null or unknown id.
+    a list with a null or unknown id. The lookup runs in the JVM, so a task that encodes and then decodes
+    needs one Python worker instead of two.
     """
-    bound_batches(docs.sparkSession)
-    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
-    tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
-
-    @F.arrow_udf("binary")
-    def decode(id_lists: pa.Array) -> pa.Array:
-        ids = id_lists.flatten()
-        known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
-        offsets = pa.array(np.cumsum([0, *pc.list_value_length(id_lists).fill_null(0).to_pylist()]), pa.int32())
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.take(known), mask=id_lists.is_null()), b"")
-
-    return docs.withColumn("decoded", decode("token_ids"))
+    by_id = {rank: token.hex() for token, rank in vocabulary.ranks.items()}
+    tokens = F.split(F.lit(",".join(by_id.get(rank, NOT_HEX) for rank in range(max(by_id) + 1))), ",")
+    digits = F.transform("token_ids", lambda token_id: F.get(tokens, token_id.try_cast("int")))
+    return docs.withColumn("decoded", F.unhex(F.array_join(digits, "", NOT_HEX)))
 
 
 def _pieces(pattern: str, text: str, first: int = 0, end: int | None = None) -> list[str]:

@@ -51,3 +51,8 @@ def test_decoding_gives_raw_bytes_or_null(spark, vocabulary):
     lists = [[vocabulary.ranks[b"a"], vocabulary.ranks[b"\xc3"]], [], None, [0, None], [-1], [10**6], [0]]
     docs = frame(spark, "doc_id bigint, token_ids array<int>", list(enumerate(lists))).coalesce(1)
     assert in_order(decode_tokens(docs, vocabulary), "decoded") == [b"a\xc3", b"", None, None, None, None, b"!"]
+
+
+def test_decoding_needs_no_python_worker_of_its_own(spark, vocabulary, capsys):
+    decode_tokens(frame(spark, "token_ids array<int>", [([0],)]).repartition(2), vocabulary).explain()
+    assert "Python" not in capsys.readouterr().out
