@@ -14,6 +14,7 @@ LINES = file_lines(OBSERVED, [",x.1,y.1,z.1", *[f"{3600 * n},{n},{n % 3},7" for
 PROFILING_JOBS = [
     profiles.profile_csv_files,
     profiles.profile_with_older_rules,
+    profiles.refresh_stale_profiles,
 ]
 READINGS = [reading(n, "A", "x.1", NEW_YEAR + 3600 * n, float(n % 7)) for n in range(100)]
 
