@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from swellmark.operators import partitioning
+from swellmark.operators.observations import ObservationFiles
 from swellmark.plans import profiles
-from tests.support import NEW_YEAR, file_lines, reading, source_file, write_table
+from swellmark.sources.filesystem import Location
+from swellmark.sources.text_files import read_lines, write_lines
+from tests.support import NEW_YEAR, file_lines, frame, reading, rows_of, source_file, write_table
 
 OBSERVED = "sea/2020/02/csv/NDBC_A_1.csv"
 LINES = file_lines(OBSERVED, [",x.1,y.1,z.1", *[f"{3600 * n},{n},{n % 3},7" for n in range(49)]])
@@ -46,3 +49,21 @@ def test_profiling_takes_a_task_for_each_share_of_cells(plans_of, job):
     plans = plans_of(job)
     for keys in ("file_path, block", "file_path, pos", "file_path"):
         assert f"hashpartitioning({keys}, 5)" in plans
+
+
+def test_lines_of_many_splits_are_numbered_without_being_shuffled(spark, tmp_path, settings, capsys):
+    root = Location(spark, str(tmp_path))
+    write_lines(frame(spark, "csv_lines", LINES), root)
+    settings("spark.sql.files.maxPartitionBytes", "150")
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    lines = read_lines(root, "*", root)
+    lines.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("FileScan text [value") < plan.index("Exchange")
+    assert sorted(rows_of(lines)) == LINES
+
+
+def test_choosing_a_few_files_shuffles_no_lines(spark, settings, capsys):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    ObservationFiles(frame(spark, "csv_lines", LINES), frame(spark, "file_path string", [(OBSERVED,)])).rows().explain()
+    assert re.findall(r"(\w+Join) .*LeftSemi", capsys.readouterr().out) == ["BroadcastHashJoin"]
