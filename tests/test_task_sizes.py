@@ -7,7 +7,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from swellmark.operators import partitioning
 from swellmark.operators.observations import ObservationFiles
-from swellmark.plans import profiles
+from swellmark.plans import profiles, workflows
 from swellmark.sources.filesystem import Location
 from swellmark.sources.text_files import read_lines, write_lines
 from tests.support import NEW_YEAR, file_lines, frame, reading, rows_of, source_file, write_table
@@ -18,6 +18,7 @@ PROFILING_JOBS = [
     profiles.profile_csv_files,
     profiles.profile_with_older_rules,
     profiles.refresh_stale_profiles,
+    workflows.update_archive_from_sources,
 ]
 READINGS = [reading(n, "A", "x.1", NEW_YEAR + 3600 * n, float(n % 7)) for n in range(100)]
 
