@@ -118,10 +118,11 @@ class ObservationFiles:
             .otherwise("data")
         )
         # Headers compress so well that their size on disk would lure Spark into a huge broadcast.
+        # Commas are counted first, as a join straight after the shuffle would overrule its number of tasks.
         return (
             self._lines.repartition(self.n_tasks, *BLOCK)
-            .join(blocks.hint("merge"), BLOCK)
             .withColumn("n_commas", F.octet_length(text) - F.octet_length(F.replace(text, F.lit(","))))
+            .join(blocks.hint("merge"), BLOCK)
             .withColumn("line_kind", kind)
             .drop("has_header", "header_line")
         )

@@ -7,7 +7,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from swellmark.operators import partitioning
 from swellmark.operators.observations import ObservationFiles
-from swellmark.plans import profiles, workflows
+from swellmark.plans import observations, profiles, workflows
 from swellmark.sources.filesystem import Location
 from swellmark.sources.text_files import read_lines, write_lines
 from tests.support import NEW_YEAR, file_lines, frame, reading, rows_of, source_file, write_table
@@ -69,3 +69,8 @@ def test_choosing_a_few_files_shuffles_no_lines(spark, settings, capsys):
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     ObservationFiles(frame(spark, "csv_lines", LINES), frame(spark, "file_path string", [(OBSERVED,)])).rows().explain()
     assert re.findall(r"(\w+Join) .*LeftSemi", capsys.readouterr().out) == ["BroadcastHashJoin"]
+
+
+def test_loading_deals_the_lines_straight_to_a_task_for_each_share_of_cells(plans_of):
+    plans = plans_of(observations.load_csv_cells)
+    assert set(re.findall(r"hashpartitioning\(file_path, block, (\d+)\), REPARTITION", plans)) == {"5"}
