@@ -1,5 +1,7 @@
 """One first-order autoregression per series: how an hour follows from the hour before."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,9 +12,9 @@ from swellmark.operators.readings import SERIES
 MIN_PAIRS = 3
 
 
-def hours_before(column: str, hours: int = 1) -> Column:
+def hours_before(column: str, hours: int = 1, within: Sequence[str] = tuple(SERIES)) -> Column:
     """In hourly rows, the series' ``column`` that many hours earlier; null if an hour in between is missing."""
-    by_hour = Window.partitionBy(*SERIES).orderBy("hour_ts")
+    by_hour = Window.partitionBy(*within).orderBy("hour_ts")
     unbroken = F.col("hour_ts") - F.lag("hour_ts", hours).over(by_hour) == hours * HOUR
     return F.when(unbroken, F.lag(column, hours).over(by_hour))
 

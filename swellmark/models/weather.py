@@ -26,15 +26,15 @@ from pyspark.sql import functions as F
 from swellmark.functions.fields import WIND_GUST, WIND_SPEED, is_direction
 from swellmark.functions.geometry import signed_turn
 from swellmark.functions.statistics import clip, normal_quantile, pearson
-from swellmark.functions.times import DAY, HOUR, floor_to, month_start_ts, rows_in_month, utc_date
+from swellmark.functions.times import DAY, HOUR, floor_to, hour_of_day, month_start_ts, rows_in_month, utc_date
 from swellmark.models.persistence import hours_before
 from swellmark.operators.correlation import correlate_fields
 from swellmark.operators.neighbours import link_groups
-from swellmark.operators.partitioning import join_facts
+from swellmark.operators.partitioning import broadcast_if_small, join_facts, tasks_for_rows
 from swellmark.operators.positions import station_homes
-from swellmark.operators.readings import QC_GOOD, SERIES, SERIES_MONTH
+from swellmark.operators.readings import QC_GOOD, SERIES, SERIES_DAY, SERIES_MONTH, with_day
 from swellmark.operators.series import resample
-from swellmark.workspace import materialize
+from swellmark.workspace import materialize, materialize_bucketed
 
 # The normal scores at which quantiles are kept. The outermost stand for the least and the greatest value.
 KNOTS = np.linspace(-3.4, 3.4, 35)
@@ -48,15 +48,22 @@ POOLED_CYCLE_HOURS = 48
 MAX_PERSISTENCE = 0.995
 # Added to gust and wind, in m/s, so that their ratio stays finite in a calm.
 CALM_OFFSET = 1.0
+STATION_MONTH = ["station", "month"]
 DRAWN_SCHEMA = "station string, field_name string, start_ts bigint, values array<double>, codes array<int>"
 
 
-def synthesize_weather(current: DataFrame, year: int, seed: int = 0) -> DataFrame:
-    """Hourly ``value`` and ``qc`` in ``year``, for every series and calendar month with good readings."""
+def synthesize_weather(current: DataFrame, year: int, seed: int = 0, n_tasks: int | None = None) -> DataFrame:
+    """Hourly ``value`` and ``qc`` in ``year``, for every series and calendar month with good readings.
+
+    Readings are stored once by series and day, and their hours by station and month, each in ``n_tasks``
+    buckets, so that most passes over them need no shuffle.
+    """
+    n_tasks = n_tasks or tasks_for_rows(current)
+    current = materialize_bucketed(with_day(current).select(*SERIES_DAY, "ts", "value", "qc"), SERIES_DAY, n_tasks)
     areas = link_groups(station_homes(current)).select("station", F.col("group_name").alias("area"))
     hours = materialize(
-        _hourly_anomalies(current.where((F.col("qc") == QC_GOOD) & F.col("value").isNotNull()))
-        .join(areas, "station", "left")
+        _hourly_anomalies(current.where((F.col("qc") == QC_GOOD) & F.col("value").isNotNull()), n_tasks)
+        .join(broadcast_if_small(materialize(areas)), "station", "left")
         .withColumn("area", F.coalesce("area", "station"))
     )
     target, month = F.lit(year), F.col("month")
@@ -65,9 +72,9 @@ def synthesize_weather(current: DataFrame, year: int, seed: int = 0) -> DataFram
         return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(scope), scope, "field_name", target, month), 1)
 
     models = (
-        _series_models(hours)
+        _series_models(hours.repartition(n_tasks, *SERIES))
         .join(_field_links(hours), SERIES, "left")
-        .join(_area_coherence(hours), ["area", "field_name"], "left")
+        .join(_area_coherence(hours, n_tasks), ["area", "field_name"], "left")
         .join(_flag_chains(current), "field_name")
         .fillna(0.0)
         .withColumns(
@@ -81,7 +88,7 @@ def synthesize_weather(current: DataFrame, year: int, seed: int = 0) -> DataFram
     )
     value = F.col("hour.values")
     return (
-        models.groupBy("station", "month")
+        models.groupBy(*STATION_MONTH)
         .applyInPandas(_draw_month, DRAWN_SCHEMA)
         .select("*", F.posexplode(F.arrays_zip("values", "codes")).alias("step", "hour"))
         .select(
@@ -93,12 +100,12 @@ def synthesize_weather(current: DataFrame, year: int, seed: int = 0) -> DataFram
     )
 
 
-def _hourly_levels(good: DataFrame) -> DataFrame:
+def _hourly_levels(good: DataFrame, n_tasks: int) -> DataFrame:
     """The hourly ``level`` that is modelled: a mean, a turn from the ``origin``, or a ratio ``relative_to`` a wind."""
     month, name = Window.partitionBy(*SERIES_MONTH), F.col("field_name")
     gust, wind = (field.removesuffix("1") for field in (WIND_GUST, WIND_SPEED))
     partner = F.when(name.startswith(gust), F.replace(name, F.lit(gust), F.lit(wind)))
-    same_hour = Window.partitionBy("station", F.coalesce(partner, name), "hour_ts")
+    same_hour = Window.partitionBy(*STATION_MONTH, F.coalesce(partner, name), "hour_ts")
     ratio = F.try_divide(F.col("mean") + CALM_OFFSET, F.col("wind") + CALM_OFFSET)
     angle, circular = F.radians("mean"), is_direction(name)
     # Directions are measured from the prevailing one, so that north is no edge.
@@ -109,6 +116,7 @@ def _hourly_levels(good: DataFrame) -> DataFrame:
         .where(F.col("mean").isNotNull())
         .withColumnRenamed("bucket_ts", "hour_ts")
         .withColumn("month", F.month(utc_date(F.col("hour_ts"))))
+        .repartition(n_tasks, *STATION_MONTH)
         .withColumn("wind", F.max(F.when(name.startswith(wind), F.col("mean"))).over(same_hour))
         .withColumn("relative_to", F.when(F.count("wind").over(month) > 0, partner))
         .withColumn("origin", F.when(circular, prevailing).otherwise(0.0))
@@ -118,19 +126,21 @@ def _hourly_levels(good: DataFrame) -> DataFrame:
     )
 
 
-def _hourly_anomalies(good: DataFrame) -> DataFrame:
+def _hourly_anomalies(good: DataFrame, n_tasks: int) -> DataFrame:
     """Hourly levels without spikes and, as ``value``, the standardized normal score that the daily cycle leaves."""
     month = Window.partitionBy(*SERIES_MONTH)
     n_hours, by_level = F.count("*").over(month), month.orderBy("level")
     low, high = F.col("middle")[0], F.col("middle")[1]
     mid_rank = ((F.rank().over(by_level) - 1) / n_hours + F.cume_dist().over(by_level)) / 2
-    scored = materialize(
-        _hourly_levels(good)
+    scored = materialize_bucketed(
+        _hourly_levels(good, n_tasks)
         .withColumn("middle", F.percentile("level", [0.05, 0.95]).over(month))
         .where(F.col("level").between(low - SPIKE_RANGES * (high - low), high + SPIKE_RANGES * (high - low)))
         .withColumn("mid_rank", mid_rank)
         .withColumn("score", normal_quantile(F.col("mid_rank")))
-        .drop("middle", "mid_rank")
+        .drop("middle", "mid_rank"),
+        STATION_MONTH,
+        n_tasks,
     )
     phase = F.pmod("hour_ts", F.lit(DAY)) * (math.tau / DAY)
     waves = [wave(phase * harmonic) for harmonic in DAILY_HARMONICS for wave in (F.cos, F.sin)]
@@ -169,11 +179,13 @@ def _field_links(hours: DataFrame) -> DataFrame:
     return by_field.agg(F.collect_list(F.struct("field_b", "correlation")).alias("links"))
 
 
-def _area_coherence(hours: DataFrame) -> DataFrame:
+def _area_coherence(hours: DataFrame, n_tasks: int) -> DataFrame:
     """The mean correlation between an area's stations. The square of a sum gives it without any pairs."""
     value, n = F.col("value"), F.count("*")
     return (
-        hours.groupBy("area", "field_name", "hour_ts")
+        hours.withColumn("day", floor_to(F.col("hour_ts"), DAY))
+        .repartition(n_tasks, "area", "field_name", "day")
+        .groupBy("area", "field_name", "day", "hour_ts")
         .agg((F.sum(value) ** 2 - F.sum(value**2)).alias("products"), (n * (n - 1)).alias("n_pairs"))
         .groupBy("area", "field_name")
         .agg(clip(F.try_divide(F.sum("products"), F.sum("n_pairs")), 0.0, 1.0).alias("coherence"))
@@ -182,10 +194,21 @@ def _area_coherence(hours: DataFrame) -> DataFrame:
 
 def _flag_chains(current: DataFrame) -> DataFrame:
     """Per field, how often an hour opens with a ``code`` after the ``previous`` one. No flag counts as good."""
+
+    def steps(readings: DataFrame, within: list[str]) -> DataFrame:
+        return (
+            readings.groupBy(*SERIES_DAY, floor_to(F.col("ts"), HOUR).alias("hour_ts"))
+            .agg(F.min_by(F.coalesce("qc", F.lit(QC_GOOD)), "ts").alias("code"))
+            .withColumn("previous", hours_before("code", within=within))
+        )
+
+    # Only the step across midnight needs another day, so only its two hours are shuffled.
+    opens_day = hour_of_day(F.col("hour_ts")).eqNullSafe(0)
+    across_midnight = steps(current.where(hour_of_day(F.col("ts")).isin(23, 0)), SERIES).where(opens_day)
     return (
-        current.groupBy(*SERIES, floor_to(F.col("ts"), HOUR).alias("hour_ts"))
-        .agg(F.min_by(F.coalesce("qc", F.lit(QC_GOOD)), "ts").alias("code"))
-        .withColumn("previous", hours_before("code"))
+        steps(current, SERIES_DAY)
+        .where(~opens_day)
+        .unionByName(across_midnight)
         .groupBy("field_name", "code", "previous")
         .count()
         .groupBy("field_name")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 BROADCAST_BYTES = 64 * 2**20
 # The most rows of a group without a natural bound that one task is asked to sort.
 SORT_LIMIT = 1_000_000
-# A task that counts or sorts so many cells needs a few hundred MB.
+# A task that counts or sorts so many cells, or so many narrow rows, needs a few hundred MB.
 CELLS_PER_TASK = 1_000_000
+ROWS_PER_TASK = 500_000
 # Spark allows a table no more buckets than this.
 MAX_TASKS = 100_000
 
@@ -33,6 +34,16 @@ def tasks_for_cells(rows: DataFrame, n_cells: Column) -> int:
     return _enough_tasks(rows, rows.select(F.zeroifnull(F.sum(n_cells))).first()[0] / CELLS_PER_TASK)
 
 
+def tasks_for_rows(rows: DataFrame, growth: float = 1) -> int:
+    """The same for narrow rows, each of which becomes ``growth`` rows. A Parquet table is counted from its footers."""
+    return _enough_tasks(rows, rows.count() * growth / ROWS_PER_TASK)
+
+
+def spread(rows: DataFrame, keys: Sequence[str], n_tasks: int | None) -> DataFrame:
+    """Deal whole groups to ``n_tasks`` tasks or, given None, to as many as Spark chooses by their compressed bytes."""
+    return rows.repartition(*keys) if n_tasks is None else rows.repartition(n_tasks, *keys)
+
+
 def groups_fit(rows: DataFrame, keys: Sequence[str], limit: int) -> bool:
     """Whether no group has more than ``limit`` rows."""
     return rows.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()

@@ -8,11 +8,13 @@ sorted by one task only after it has been reduced to a row or two per hour or da
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swellmark.functions.times import HOUR, floor_to, month_label, month_of
+from swellmark.functions.times import DAY, HOUR, floor_to, month_label, month_of
 from swellmark.functions.values import is_valid, valid_or_null
+from swellmark.operators.partitioning import tasks_for_rows
 
 SERIES = ["station", "field_name"]
 READING = [*SERIES, "ts"]
+SERIES_DAY = [*SERIES, "day"]
 SERIES_MONTH = [*SERIES, "month"]
 STATION_DAY = ["station", "day"]
 FLAGS = ["qc", "detail_qc", "release_flag"]
@@ -22,10 +24,17 @@ QC_GOOD = 0
 QC_NOT_REPORTED = -9
 
 
-def current_readings(deliveries: DataFrame) -> DataFrame:
-    """Per series and time, the delivery with the highest id. ``value`` is its measurement if valid."""
+def current_readings(deliveries: DataFrame, *, by_day: bool = False) -> DataFrame:
+    """Per series and time, the delivery with the highest id. ``value`` is its measurement if valid.
+
+    Few deliveries share a key, so combining them before the shuffle would only hold a whole input split
+    in memory. They are dealt to tasks of a fixed size first. With ``by_day``, readings also get their
+    ``day``, and those of a series' day lie in one task, where they can be grouped without another shuffle.
+    """
+    rows, spread_by = (with_day(deliveries), SERIES_DAY) if by_day else (deliveries, READING)
     return (
-        deliveries.groupBy(*READING)
+        rows.repartition(tasks_for_rows(deliveries), *spread_by)
+        .groupBy([*READING, "day"] if by_day else READING)
         .agg(F.max("reading_id").alias("reading_id"), *_of_newest("raw_value", *FLAGS))
         .withColumns({"value": valid_or_null(F.col("raw_value")), "month": month_of(F.col("ts"))})
     )
@@ -41,6 +50,11 @@ def good_readings(deliveries: DataFrame) -> DataFrame:
     return valid_readings(deliveries).where(F.col("qc") == QC_GOOD)
 
 
+def with_day(readings: DataFrame) -> DataFrame:
+    """Add ``day``, the start of the UTC day. Readings that have it keep it, and with it their partitioning."""
+    return readings if "day" in readings.columns else readings.withColumn("day", floor_to(F.col("ts"), DAY))
+
+
 def of_fields(deliveries: DataFrame, *field_names: str) -> DataFrame:
     """Only the rows of the named fields."""
     return deliveries.where(F.col("field_name").isin(*field_names))

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from swellmark.functions.fields import is_direction
 from swellmark.functions.geometry import direction_of
 from swellmark.functions.statistics import ROUNDING_SPAN, pearson, span
-from swellmark.functions.times import DAY, HOUR, floor_to, hour_of_day, utc_date
-from swellmark.operators.readings import SERIES
+from swellmark.functions.times import HOUR, floor_to, hour_of_day, utc_date
+from swellmark.operators.partitioning import spread
+from swellmark.operators.readings import SERIES, SERIES_DAY, with_day
 
 # The sampling intervals that synthesis offers, in hours.
 FREQUENCIES = (1, 2, 4, 6, 8, 12, 24)
@@ -19,17 +20,18 @@ CYCLE_PERIODS = (43_200, 44_712, 86_400, 604_800)
 MAX_LAG_HOURS = 24
 
 
-def resample(values: DataFrame, frequencies: Sequence[int] = FREQUENCIES) -> DataFrame:
+def resample(values: DataFrame, frequencies: Sequence[int] = FREQUENCIES, n_tasks: int | None = None) -> DataFrame:
     """Statistics per series and bucket of each frequency. Directions are averaged as unit vectors.
 
-    All buckets are put together from hours, within the task that holds the series' day.
+    All buckets are put together from hours, within the task that holds the series' day. Readings
+    that are current ``by_day`` stay where they are; others are dealt to ``n_tasks`` tasks.
     """
     if any(hours < 1 or 24 % hours for hours in frequencies):
         raise ValueError("Every frequency must divide the day into whole buckets.")
-    days = values.withColumn("day", floor_to(F.col("ts"), DAY)).repartition(*SERIES, "day")
+    days = values if "day" in values.columns else spread(with_day(values), SERIES_DAY, n_tasks)
     circular = is_direction(F.col("field_name"))
     angle = F.when(circular, F.radians("value"))
-    hours = days.groupBy(*SERIES, "day", floor_to(F.col("ts"), HOUR).alias("hour_ts")).agg(
+    hours = days.groupBy(*SERIES_DAY, floor_to(F.col("ts"), HOUR).alias("hour_ts")).agg(
         F.count("*").alias("n_values"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
@@ -37,20 +39,18 @@ def resample(values: DataFrame, frequencies: Sequence[int] = FREQUENCIES) -> Dat
         F.sum(F.sin(angle)).alias("east"),
         F.sum(F.cos(angle)).alias("north"),
     )
-    n = F.sum("n_values")
-    mean = F.when(circular, direction_of(F.sum("east") / n, F.sum("north") / n)).otherwise(F.sum("total") / n)
-    return (
-        hours.withColumn("freq_hours", F.explode(F.lit(list(frequencies))))
-        .withColumn("bucket_ts", floor_to(F.col("hour_ts"), F.col("freq_hours") * HOUR))
-        .groupBy(*SERIES, "day", "freq_hours", "bucket_ts")
-        .agg(
-            n.alias("n_values"),
+    buckets = hours.withColumn("freq_hours", F.explode(F.lit(list(frequencies)))).withColumn(
+        "bucket_ts", floor_to(F.col("hour_ts"), F.col("freq_hours") * HOUR)
+    )
+    if list(frequencies) != [1]:
+        buckets = buckets.groupBy(*SERIES_DAY, "freq_hours", "bucket_ts").agg(
             F.min("min_value").alias("min_value"),
             F.max("max_value").alias("max_value"),
-            mean.alias("mean"),
+            *[F.sum(name).alias(name) for name in ("n_values", "total", "east", "north")],
         )
-        .drop("day")
-    )
+    n = F.col("n_values")
+    mean = F.when(circular, direction_of(F.col("east") / n, F.col("north") / n)).otherwise(F.col("total") / n)
+    return buckets.select(*SERIES, "freq_hours", "bucket_ts", n, "min_value", "max_value", mean.alias("mean"))
 
 
 def fill_hours(hourly: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from swellmark.models.patterns import principal_components
 from swellmark.models.persistence import fit_persistence
 from swellmark.models.waves import estimate_wave_height
 from swellmark.models.weather import synthesize_weather
+from swellmark.operators.partitioning import tasks_for_rows
 from swellmark.operators.readings import current_readings, good_readings, hourly_means, valid_readings
 from swellmark.sources.tables import read_table
 
@@ -19,7 +20,8 @@ LEARN_BEFORE = 1_609_459_200
 
 def synthesize_correlated_weather(spark: SparkSession, data_dir: str, *, year: int = 2022, seed: int = 0) -> DataFrame:
     """Draw months that keep persistence, daily cycles, limits, flag runs and links of fields and stations."""
-    return synthesize_weather(current_readings(_deliveries(spark, data_dir)), year, seed)
+    deliveries = _deliveries(spark, data_dir)
+    return synthesize_weather(current_readings(deliveries, by_day=True), year, seed, tasks_for_rows(deliveries))
 
 
 def fit_persistence_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from swellmark.operators import partitioning
 from swellmark.operators.observations import ObservationFiles
-from swellmark.plans import observations, profiles, workflows
+from swellmark.plans import learning, observations, profiles, workflows
 from swellmark.sources.filesystem import Location
 from swellmark.sources.text_files import read_lines, write_lines
 from tests.support import NEW_YEAR, file_lines, frame, reading, rows_of, source_file, write_table
@@ -35,6 +35,7 @@ def plans_of(spark, tmp_path, settings, monkeypatch, capsys):
     write_table(tmp_path, "run_requests", [(1, OBSERVED, "1", "csv", "s_", "24", "2024", "2")])
     monkeypatch.setattr(partitioning, "core_count", lambda rows: 2)
     monkeypatch.setattr(partitioning, "CELLS_PER_TASK", 40)
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 20)
     write = DataFrame.write.fget
     monkeypatch.setattr(DataFrame, "write", property(lambda rows: rows.explain() or write(rows)))
     settings("spark.sql.maxMetadataStringLength", "1000")
@@ -74,3 +75,7 @@ def test_choosing_a_few_files_shuffles_no_lines(spark, settings, capsys):
 def test_loading_deals_the_lines_straight_to_a_task_for_each_share_of_cells(plans_of):
     plans = plans_of(observations.load_csv_cells)
     assert set(re.findall(r"hashpartitioning\(file_path, block, (\d+)\), REPARTITION", plans)) == {"5"}
+
+
+def test_weather_is_learnt_from_one_pass_over_the_deliveries(plans_of):
+    assert len(re.findall(r"FileScan .*/readings\.parquet", plans_of(learning.synthesize_correlated_weather))) == 1
