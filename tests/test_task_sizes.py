@@ -20,6 +20,7 @@ PROFILING_JOBS = [
     profiles.refresh_stale_profiles,
     workflows.update_archive_from_sources,
     profiles.profile_new_files,
+    workflows.execute_run_requests,
 ]
 READINGS = [reading(n, "A", "x.1", NEW_YEAR + 3600 * n, float(n % 7)) for n in range(100)]
 
