@@ -8,7 +8,7 @@ from swellmark.functions.paths import OBSERVATION, is_synthetic
 from swellmark.functions.times import DAY, floor_to, utc_time
 from swellmark.functions.values import cell_or_null, is_whole, parse_number
 from swellmark.operators.observations import ObservationFiles
-from swellmark.operators.readings import READING, STATION_DAY
+from swellmark.operators.readings import READING
 
 # Each flag of a reading, and what its field adds to the name of the measured quantity.
 FLAG_SUFFIXES = {"qc": "_qc", "detail_qc": "_detail_qc", "release_flag": "_release"}
@@ -20,6 +20,7 @@ def merged_readings(files: ObservationFiles) -> DataFrame:
     Of the ``n_candidates`` that have a value or a flag, the one with the smallest path, line and
     position wins whole. Fill codes stay. Lines are gathered by station and day before they are split
     into readings, so no reading is shuffled and a busy station spreads over as many tasks as it has days.
+    A task takes neighbouring days, so that a table by month gets few files from it.
     """
     path = OBSERVATION.parse()
     layouts = (
@@ -38,7 +39,7 @@ def merged_readings(files: ObservationFiles) -> DataFrame:
     return (
         files.rows(layouts)
         .withColumn("day", floor_to(F.col("ts"), DAY))
-        .repartition(*STATION_DAY)
+        .repartitionByRange(files.n_tasks, "day", "station")
         .withColumn("field", F.explode("measured"))
         .withColumns({"field_name": F.col("field.name"), **values})
         .dropna("all", subset=list(values))

@@ -80,3 +80,8 @@ def test_loading_deals_the_lines_straight_to_a_task_for_each_share_of_cells(plan
 
 def test_weather_is_learnt_from_one_pass_over_the_deliveries(plans_of):
     assert len(re.findall(r"FileScan .*/readings\.parquet", plans_of(learning.synthesize_correlated_weather))) == 1
+
+
+def test_extracting_readings_takes_a_range_of_days_for_each_share_of_cells(plans_of):
+    plans = plans_of(observations.extract_archive_readings)
+    assert "rangepartitioning(day ASC NULLS FIRST, station ASC NULLS FIRST, 5)" in plans
