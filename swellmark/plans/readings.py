@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from swellmark.operators import export, quality, reading_profiles, sensors, series, sketches
 from swellmark.operators.correlation import correlate_fields
+from swellmark.operators.partitioning import tasks_for_rows
 from swellmark.operators.readings import current_readings, hourly_means, valid_readings
 from swellmark.sources.reading_store import ReadingStore
 from swellmark.sources.tables import read_table
@@ -61,7 +62,8 @@ def month_to_month_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resample_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring real readings to every frequency that synthesis offers, so that the two can be compared."""
-    return series.resample(_valid(spark, data_dir))
+    buckets_per_hour = sum(1 / hours for hours in series.FREQUENCIES)
+    return series.resample(_valid(spark, data_dir), n_tasks=_task_count(spark, data_dir, buckets_per_hour))
 
 
 def regular_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,6 +150,10 @@ def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "readings")
 
 
+def _task_count(spark: SparkSession, data_dir: str, growth: float = 1) -> int:
+    return tasks_for_rows(_deliveries(spark, data_dir), growth)
+
+
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_readings(_deliveries(spark, data_dir))
 

@@ -7,7 +7,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from swellmark.operators import partitioning
 from swellmark.operators.observations import ObservationFiles
-from swellmark.plans import learning, observations, profiles, workflows
+from swellmark.plans import learning, observations, profiles, readings, workflows
 from swellmark.sources.filesystem import Location
 from swellmark.sources.text_files import read_lines, write_lines
 from tests.support import NEW_YEAR, file_lines, frame, reading, rows_of, source_file, write_table
@@ -85,3 +85,7 @@ def test_weather_is_learnt_from_one_pass_over_the_deliveries(plans_of):
 def test_extracting_readings_takes_a_range_of_days_for_each_share_of_cells(plans_of):
     plans = plans_of(observations.extract_archive_readings)
     assert "rangepartitioning(day ASC NULLS FIRST, station ASC NULLS FIRST, 5)" in plans
+
+
+def test_resampling_takes_a_task_for_each_share_of_the_buckets_that_it_makes(plans_of):
+    assert "hashpartitioning(station, field_name, day, 11)" in plans_of(readings.resample_readings)
