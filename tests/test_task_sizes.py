@@ -7,7 +7,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from swellmark.operators import partitioning
 from swellmark.operators.observations import ObservationFiles
-from swellmark.plans import learning, observations, profiles, readings, workflows
+from swellmark.plans import learning, observations, profiles, readings, synthesis, workflows
 from swellmark.sources.filesystem import Location
 from swellmark.sources.text_files import read_lines, write_lines
 from tests.support import NEW_YEAR, file_lines, frame, reading, rows_of, source_file, write_table
@@ -21,6 +21,7 @@ PROFILING_JOBS = [
     workflows.update_archive_from_sources,
     profiles.profile_new_files,
     workflows.execute_run_requests,
+    synthesis.generate_from_basis_year,
 ]
 READINGS = [reading(n, "A", "x.1", NEW_YEAR + 3600 * n, float(n % 7)) for n in range(100)]
 
