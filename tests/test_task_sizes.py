@@ -7,7 +7,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from swellmark.operators import partitioning
 from swellmark.operators.observations import ObservationFiles
-from swellmark.plans import learning, observations, profiles, readings, synthesis, workflows
+from swellmark.plans import conversion, learning, observations, profiles, readings, synthesis, workflows
 from swellmark.sources.filesystem import Location
 from swellmark.sources.text_files import read_lines, write_lines
 from tests.support import NEW_YEAR, file_lines, frame, reading, rows_of, source_file, write_table
@@ -90,3 +90,8 @@ def test_extracting_readings_takes_a_range_of_days_for_each_share_of_cells(plans
 
 def test_resampling_takes_a_task_for_each_share_of_the_buckets_that_it_makes(plans_of):
     assert "hashpartitioning(station, field_name, day, 11)" in plans_of(readings.resample_readings)
+
+
+def test_source_files_are_counted_and_described_by_a_task_for_each_share_of_cells(plans_of):
+    shuffles = re.findall(r"hashpartitioning\((.*?)\)", plans_of(conversion.profile_source_files))
+    assert shuffles == ["file_path, pos, 5", "file_path, offset, 5"]
