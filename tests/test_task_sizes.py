@@ -95,3 +95,8 @@ def test_resampling_takes_a_task_for_each_share_of_the_buckets_that_it_makes(pla
 def test_source_files_are_counted_and_described_by_a_task_for_each_share_of_cells(plans_of):
     shuffles = re.findall(r"hashpartitioning\((.*?)\)", plans_of(conversion.profile_source_files))
     assert shuffles == ["file_path, pos, 5", "file_path, offset, 5"]
+
+
+def test_deliveries_are_dealt_out_in_shares_before_any_task_gathers_them(plans_of):
+    plan = plans_of(readings.approx_field_quantiles)
+    assert plan.rindex("Aggregate") < plan.index("hashpartitioning(station, field_name, ts, 5)")
