@@ -7,19 +7,20 @@ from swellmark.functions.fields import TIME_FIELDS
 from swellmark.functions.paths import OBSERVATION
 from swellmark.functions.times import DAY, datetime_text, floor_to, month_label, month_of
 from swellmark.functions.values import csv_cell, csv_line
+from swellmark.operators.partitioning import spread
 from swellmark.operators.readings import STATION_DAY
 from swellmark.workspace import materialize
 
 
-def wide_rows(current: DataFrame) -> DataFrame:
+def wide_rows(current: DataFrame, n_tasks: int | None = None) -> DataFrame:
     """One row per station and time, with one of ``cells`` for each of its month's ``columns``.
 
     Stations are pivoted day by day. A small table of days tells each day its month's columns and
     how many lines come before it, so the busiest station spreads over as many tasks as it has days.
     """
     values = F.map_from_entries(F.collect_list(F.struct("field_name", "value")))
-    readings = current.withColumn("day", floor_to(F.col("ts"), DAY))
-    lines = materialize(readings.repartition(*STATION_DAY).groupBy("ts", *STATION_DAY).agg(values.alias("values")))
+    readings = spread(current.withColumn("day", floor_to(F.col("ts"), DAY)), STATION_DAY, n_tasks)
+    lines = materialize(readings.groupBy("ts", *STATION_DAY).agg(values.alias("values")))
     names = F.array_distinct(F.flatten(F.collect_set(F.sort_array(F.map_keys("values")))))
 
     by_day = Window.partitionBy("station", month_of(F.col("day"))).orderBy("day")
@@ -35,11 +36,12 @@ def wide_rows(current: DataFrame) -> DataFrame:
         )
     )
     place = F.row_number().over(Window.partitionBy(*STATION_DAY).orderBy("ts"))
-    return lines.join(days.hint("shuffle_hash"), STATION_DAY).select(
+    placed = spread(lines, STATION_DAY, n_tasks).withColumn("place", place)
+    return placed.join(days.hint("shuffle_hash"), STATION_DAY).select(
         "station",
         "ts",
         "year_month",
-        (F.col("lines_before") + place).alias("line_no"),
+        (F.col("lines_before") + F.col("place")).alias("line_no"),
         datetime_text(F.col("ts")).alias("datetime_text"),
         F.size("columns").alias("n_columns"),
         F.transform("columns", lambda name: F.try_element_at("values", name)).alias("cells"),

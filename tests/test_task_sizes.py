@@ -100,3 +100,7 @@ def test_source_files_are_counted_and_described_by_a_task_for_each_share_of_cell
 def test_deliveries_are_dealt_out_in_shares_before_any_task_gathers_them(plans_of):
     plan = plans_of(readings.approx_field_quantiles)
     assert plan.rindex("Aggregate") < plan.index("hashpartitioning(station, field_name, ts, 5)")
+
+
+def test_export_pivots_and_numbers_lines_in_a_task_for_each_share_of_readings(plans_of):
+    assert plans_of(readings.export_station_months).count("hashpartitioning(station, day, 5), REPARTITION") == 2
