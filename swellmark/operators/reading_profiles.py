@@ -9,6 +9,7 @@ from swellmark.functions.fields import quantity_of
 from swellmark.functions.statistics import normal_cdf, pearson
 from swellmark.functions.times import each_period, month_label, month_of
 from swellmark.operators.frequencies import describe_counts
+from swellmark.operators.partitioning import spread
 from swellmark.operators.readings import SERIES, SERIES_MONTH, current_readings, label_months
 from swellmark.workspace import materialize
 
@@ -103,7 +104,9 @@ def monthly_drift(values: DataFrame) -> DataFrame:
     )
 
 
-def sigma_clipped(values: DataFrame, sigmas: float = CLIP_SIGMAS, passes: int = CLIP_PASSES) -> DataFrame:
+def sigma_clipped(
+    values: DataFrame, sigmas: float = CLIP_SIGMAS, passes: int = CLIP_PASSES, n_tasks: int | None = None
+) -> DataFrame:
     """Per series and month, statistics after repeatedly dropping values beyond ``sigmas`` deviations.
 
     Each month stops as soon as a pass drops nothing, which a chain of Spark stages could not do.
@@ -113,7 +116,7 @@ def sigma_clipped(values: DataFrame, sigmas: float = CLIP_SIGMAS, passes: int =
     def clip_months(months: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([_clip(month, sigmas, passes) for month in months])
 
-    months = values.groupBy(*SERIES_MONTH).agg(F.collect_list("value").alias("values"))
+    months = spread(values, SERIES_MONTH, n_tasks).groupBy(*SERIES_MONTH).agg(F.collect_list("value").alias("values"))
     return label_months(months.withColumn("clipped", clip_months("values")).select(*SERIES_MONTH, "clipped.*"))
 
 

@@ -47,7 +47,7 @@ def fleet_profile_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sigma_clipped_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give monthly means and deviations that spikes and undeclared fill codes cannot inflate."""
-    return reading_profiles.sigma_clipped(_valid(spark, data_dir))
+    return reading_profiles.sigma_clipped(_valid(spark, data_dir), n_tasks=_task_count(spark, data_dir))
 
 
 def normal_fit_distance(spark: SparkSession, data_dir: str) -> DataFrame:

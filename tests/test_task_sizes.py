@@ -104,3 +104,8 @@ def test_deliveries_are_dealt_out_in_shares_before_any_task_gathers_them(plans_o
 
 def test_export_pivots_and_numbers_lines_in_a_task_for_each_share_of_readings(plans_of):
     assert plans_of(readings.export_station_months).count("hashpartitioning(station, day, 5), REPARTITION") == 2
+
+
+@pytest.mark.parametrize("job", [readings.sigma_clipped_profile])
+def test_months_of_series_are_gathered_by_a_task_for_each_share_of_readings(plans_of, job):
+    assert "hashpartitioning(station, field_name, month, 5)" in plans_of(job)
