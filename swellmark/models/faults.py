@@ -5,6 +5,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from swellmark.operators.partitioning import spread
 from swellmark.operators.readings import QC_GOOD, READING, SERIES_MONTH
 from swellmark.workspace import materialize
 
@@ -13,13 +14,13 @@ FEATURES = ["spike", "wide_spike", "repeats", "stuck"]
 LARGEST_JUMP = 50.0
 
 
-def score_faults(values: DataFrame, learn_before: int) -> DataFrame:
+def score_faults(values: DataFrame, learn_before: int, n_tasks: int | None = None) -> DataFrame:
     """Learn from the flags before ``learn_before`` and give every later reading its chance of being flagged.
 
     Features come from the values alone and have no unit, so one logistic model serves all fields.
     """
     cases = materialize(
-        _with_features(values)
+        _with_features(spread(values, SERIES_MONTH, n_tasks))
         .where(F.col("qc") >= QC_GOOD)
         .select(*READING, (F.col("qc") > QC_GOOD).alias("flagged"), *FEATURES)
     )

@@ -51,7 +51,8 @@ def forecast_next_hour(spark: SparkSession, data_dir: str, *, learn_before: int
 
 def predict_quality_flags(spark: SparkSession, data_dir: str, *, learn_before: int = LEARN_BEFORE) -> DataFrame:
     """Learn from past quality flags which values are faulty, and score later readings."""
-    return score_faults(valid_readings(_deliveries(spark, data_dir)), learn_before)
+    deliveries = _deliveries(spark, data_dir)
+    return score_faults(valid_readings(deliveries), learn_before, tasks_for_rows(deliveries))
 
 
 def impute_wave_height(spark: SparkSession, data_dir: str, *, learn_before: int = LEARN_BEFORE) -> DataFrame:

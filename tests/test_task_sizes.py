@@ -106,6 +106,6 @@ def test_export_pivots_and_numbers_lines_in_a_task_for_each_share_of_readings(pl
     assert plans_of(readings.export_station_months).count("hashpartitioning(station, day, 5), REPARTITION") == 2
 
 
-@pytest.mark.parametrize("job", [readings.sigma_clipped_profile])
+@pytest.mark.parametrize("job", [readings.sigma_clipped_profile, learning.predict_quality_flags])
 def test_months_of_series_are_gathered_by_a_task_for_each_share_of_readings(plans_of, job):
     assert "hashpartitioning(station, field_name, month, 5)" in plans_of(job)
