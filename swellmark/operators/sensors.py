@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from swellmark.functions.fields import WAVE_HEIGHT, WIND_DIRECTION, WIND_SPEED, is_direction, quantity_of, sensor_number
 from swellmark.functions.geometry import signed_turn
-from swellmark.functions.times import DAY, HOUR
-from swellmark.operators.readings import QC_GOOD, label_months, side_by_side
+from swellmark.functions.times import DAY, HOUR, floor_to
+from swellmark.operators.readings import QC_GOOD, SERIES, label_months, side_by_side
+from swellmark.workspace import materialize
 
 MEASUREMENT = ["station", "quantity", "ts"]
 
@@ -37,13 +38,22 @@ def twin_agreement(values: DataFrame) -> DataFrame:
 def agreement_with_neighbours(hourly: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Compare each series hour by hour with the same field at each of its station's ``neighbours``.
 
-    ``hourly`` has a ``mean`` per series and ``bucket_ts``.
+    ``hourly`` has a ``mean`` per series and ``bucket_ts``. It is computed once and packed into one row per
+    series and day, so the joins shuffle and sort days instead of hours.
     """
-    theirs = hourly.select(F.col("station").alias("neighbour"), "field_name", "bucket_ts", F.col("mean").alias("other"))
+    days = materialize(
+        hourly.where(F.col("bucket_ts").isNotNull())
+        .groupBy(*SERIES, floor_to(F.col("bucket_ts"), DAY).alias("day"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("bucket_ts", "mean"))).alias("means"))
+    )
+    # Days compress so well that their size on disk would lure Spark into a huge broadcast.
+    theirs = days.withColumnsRenamed({"station": "neighbour", "means": "others"}).hint("merge")
     gap, difference = F.col("mean") - F.col("other"), F.col("difference")
     return (
-        hourly.join(neighbours, "station")
-        .join(theirs, ["neighbour", "field_name", "bucket_ts"])
+        days.join(neighbours, "station")
+        .join(theirs, ["neighbour", "field_name", "day"])
+        .select("*", F.explode("means").alias("bucket_ts", "mean"))
+        .withColumn("other", F.try_element_at("others", F.col("bucket_ts")))
         .where(gap.isNotNull())
         .withColumn("difference", F.when(is_direction(F.col("field_name")), signed_turn(gap)).otherwise(gap))
         .groupBy("station", "field_name", "neighbour", "distance_km")

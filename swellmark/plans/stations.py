@@ -20,7 +20,7 @@ def nearest_stations(spark: SparkSession, data_dir: str, *, k: int = 3) -> DataF
 
 def neighbour_agreement(spark: SparkSession, data_dir: str, *, k: int = 3, link_km: float = LINK_KM) -> DataFrame:
     """Check each sensor against the station's nearest neighbours within reach, which needs no twin sensor."""
-    current = _current(spark, data_dir)
+    current = _current(spark, data_dir, by_day=True)
     neighbours = nearest(station_homes(current), k).where(F.col("distance_km") <= link_km)
     weather = current.where(F.col("value").isNotNull() & ~F.col("field_name").isin(LATITUDE, LONGITUDE))
     return agreement_with_neighbours(resample(weather, [1]), materialize(neighbours))
@@ -36,5 +36,5 @@ def mooring_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_drift(_current(spark, data_dir))
 
 
-def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_readings(read_table(spark, data_dir, "readings"))
+def _current(spark: SparkSession, data_dir: str, *, by_day: bool = False) -> DataFrame:
+    return current_readings(read_table(spark, data_dir, "readings"), by_day=by_day)

@@ -7,6 +7,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from swellmark.operators import partitioning
 from swellmark.operators.observations import ObservationFiles
+from swellmark.operators.sensors import agreement_with_neighbours
 from swellmark.plans import conversion, learning, observations, profiles, readings, synthesis, workflows
 from swellmark.sources.filesystem import Location
 from swellmark.sources.text_files import read_lines, write_lines
@@ -109,3 +110,14 @@ def test_export_pivots_and_numbers_lines_in_a_task_for_each_share_of_readings(pl
 @pytest.mark.parametrize("job", [readings.sigma_clipped_profile, learning.predict_quality_flags])
 def test_months_of_series_are_gathered_by_a_task_for_each_share_of_readings(plans_of, job):
     assert "hashpartitioning(station, field_name, month, 5)" in plans_of(job)
+
+
+def test_neighbours_are_joined_by_day_and_compared_by_hour(spark, capsys):
+    means = {"A": {22: 9.0, 23: 5.0, 24: 7.0, 25: None}, "B": {23: 2.0, 24: 4.0, 25: 1.0, 26: 1.0}}
+    rows = [(station, "x.1", 3600 * hour, mean) for station in means for hour, mean in means[station].items()]
+    hourly = frame(spark, "station string, field_name string, bucket_ts bigint, mean double", rows)
+    neighbours = frame(spark, "station string, neighbour string, distance_km double", [("A", "B", 8.0)])
+    agreement = agreement_with_neighbours(hourly, neighbours)
+    agreement.explain()
+    assert not re.search(r"Join .*bucket_ts", capsys.readouterr().out)
+    assert rows_of(agreement) == [("A", "x.1", "B", 8.0, 2, 3.0, 3.0)]
