@@ -1,6 +1,7 @@
 """Larger inputs get more tasks, not larger ones, and large tables are not moved more often than needed."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
@@ -121,3 +122,19 @@ def test_neighbours_are_joined_by_day_and_compared_by_hour(spark, capsys):
     agreement.explain()
     assert not re.search(r"Join .*bucket_ts", capsys.readouterr().out)
     assert rows_of(agreement) == [("A", "x.1", "B", 8.0, 2, 3.0, 3.0)]
+
+
+@pytest.fixture
+def long_files(monkeypatch):
+    """Profiling takes any file of more than ten lines for a long one."""
+    monkeypatch.setattr(observations, "ObservationFiles", partial(ObservationFiles, long_file_lines=10))
+    monkeypatch.setattr(profiles, "ObservationFiles", partial(ObservationFiles, long_file_lines=10))
+
+
+def test_every_step_on_long_files_takes_a_task_for_each_share_of_cells(plans_of, long_files):
+    plans = plans_of(profiles.profile_with_older_rules)
+    transforms = re.findall(r"FlatMapGroupsInPandas (?s:.*?)hashpartitioning\(.*, (\d+)\)", plans)
+    assert transforms == ["5"] * 4
+    assert set(re.findall(r"hashpartitioning\(file_path, row_no, (\d+)\)", plans)) == {"5"}
+    assert re.search(r"Sort .*num_value ASC.*\n.*hashpartitioning\(file_path, pos, 5\)", plans)
+    assert "hashpartitioning(file_path, pos, block, 2), REPARTITION_BY_NUM" in plans
