@@ -138,3 +138,10 @@ def test_every_step_on_long_files_takes_a_task_for_each_share_of_cells(plans_of,
     assert set(re.findall(r"hashpartitioning\(file_path, row_no, (\d+)\)", plans)) == {"5"}
     assert re.search(r"Sort .*num_value ASC.*\n.*hashpartitioning\(file_path, pos, 5\)", plans)
     assert "hashpartitioning(file_path, pos, block, 2), REPARTITION_BY_NUM" in plans
+
+
+def test_refreshing_deals_out_the_fresh_profiles_and_broadcasts_each_of_their_paths_once(plans_of):
+    plans = plans_of(profiles.refresh_stale_profiles)
+    assert "hashpartitioning(file_path, field_name" not in plans
+    merge = plans[plans.rindex("LeftAnti") :]
+    assert re.search(r"BroadcastExchange .*\n.*HashAggregate\(keys=\[file_path\]", merge)
