@@ -145,3 +145,18 @@ def test_refreshing_deals_out_the_fresh_profiles_and_broadcasts_each_of_their_pa
     assert "hashpartitioning(file_path, field_name" not in plans
     merge = plans[plans.rindex("LeftAnti") :]
     assert re.search(r"BroadcastExchange .*\n.*HashAggregate\(keys=\[file_path\]", merge)
+
+
+def test_converted_lines_are_written_and_stored_by_a_task_for_each_share_of_them(plans_of, monkeypatch):
+    monkeypatch.setattr(partitioning, "CELLS_PER_TASK", 10)
+    plans = plans_of(conversion.convert_source_files)
+    assert re.search(r"Sort .*line_no ASC.*\n.*hashpartitioning\(file_path, 3\), REPARTITION_BY_NUM", plans)
+
+
+def test_updating_an_archive_deals_out_its_lines_and_fields_and_broadcasts_neither(plans_of, tmp_path):
+    variables = {name: [1.0] * 100 for name in "abcdefgh"}
+    write_table(tmp_path, "source_files", [source_file("sea/2021/02/NDBC_B_1.nc", list(range(100)), **variables)])
+    plans = plans_of(workflows.update_archive_from_sources)
+    assert re.search(r"hashpartitioning\(file_path, 3\).*\n.*FileScan parquet \[file_path,line_no,line_text\]", plans)
+    assert "hashpartitioning(file_path, pos, 4), REPARTITION_BY_NUM" in plans
+    assert "BroadcastHashJoin [file_path, pos]" not in plans
