@@ -25,6 +25,7 @@ PROFILING_JOBS = [
     workflows.execute_run_requests,
     synthesis.generate_from_basis_year,
 ]
+STORED = [{"file_path": "wide.csv", "pos": pos, "field_name": f"x.{pos}"} for pos in range(1, 28)]
 READINGS = [reading(n, "A", "x.1", NEW_YEAR + 3600 * n, float(n % 7)) for n in range(100)]
 
 
@@ -160,3 +161,10 @@ def test_updating_an_archive_deals_out_its_lines_and_fields_and_broadcasts_neith
     assert re.search(r"hashpartitioning\(file_path, 3\).*\n.*FileScan parquet \[file_path,line_no,line_text\]", plans)
     assert "hashpartitioning(file_path, pos, 4), REPARTITION_BY_NUM" in plans
     assert "BroadcastHashJoin [file_path, pos]" not in plans
+
+
+def test_profiles_enter_the_store_by_a_task_for_each_share_of_them(plans_of, tmp_path):
+    write_table(tmp_path, "stored_profiles", STORED)
+    plans = plans_of(profiles.profile_new_files)
+    assert "hashpartitioning(file_path, 7), REPARTITION_BY_NUM" in plans
+    assert not re.search(r"hashpartitioning.*REPARTITION_BY_COL", plans)
