@@ -168,3 +168,10 @@ def test_profiles_enter_the_store_by_a_task_for_each_share_of_them(plans_of, tmp
     plans = plans_of(profiles.profile_new_files)
     assert "hashpartitioning(file_path, 7), REPARTITION_BY_NUM" in plans
     assert not re.search(r"hashpartitioning.*REPARTITION_BY_COL", plans)
+
+
+def test_requests_gather_their_recipes_in_a_task_for_each_share_of_stored_fields(plans_of, tmp_path):
+    write_table(tmp_path, "stored_profiles", STORED * 2)
+    plans = plans_of(workflows.execute_run_requests)
+    assert re.search(r"hashpartitioning\(file_path, 15\), REPARTITION_BY_NUM.*\n.*Union", plans)
+    assert not re.search(r"hashpartitioning.*REPARTITION_BY_COL", plans)
