@@ -175,3 +175,9 @@ def test_requests_gather_their_recipes_in_a_task_for_each_share_of_stored_fields
     plans = plans_of(workflows.execute_run_requests)
     assert re.search(r"hashpartitioning\(file_path, 15\), REPARTITION_BY_NUM.*\n.*Union", plans)
     assert not re.search(r"hashpartitioning.*REPARTITION_BY_COL", plans)
+
+
+def test_a_long_basis_file_is_transformed_by_a_task_for_each_share_of_cells(plans_of, long_files):
+    plans = plans_of(synthesis.generate_from_basis_year)
+    assert re.findall(r"_transform_whole(?s:.*?)hashpartitioning\((.*?)\)", plans) == ["file_path, pos, 5"]
+    assert not re.search(r"hashpartitioning.*REPARTITION_BY_COL", plans)
