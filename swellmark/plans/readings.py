@@ -31,7 +31,7 @@ def upsert_readings(
 def export_station_months(spark: SparkSession, data_dir: str, *, output_root: str | None = None) -> DataFrame:
     """Write the current readings as one wide CSV file per station and month, and return the lines' values."""
     rows = materialize(export.wide_rows(_current(spark, data_dir), _task_count(spark, data_dir)))
-    write_lines(export.exported_lines(rows), output_folder(spark, output_root))
+    write_lines(export.exported_lines(rows), output_folder(spark, output_root), n_tasks=_task_count(spark, data_dir))
     return rows.drop("columns")
 
 
