@@ -137,7 +137,7 @@ def test_every_step_on_long_files_takes_a_task_for_each_share_of_cells(plans_of,
     transforms = re.findall(r"FlatMapGroupsInPandas (?s:.*?)hashpartitioning\(.*, (\d+)\)", plans)
     assert transforms == ["5"] * 4
     assert set(re.findall(r"hashpartitioning\(file_path, row_no, (\d+)\)", plans)) == {"5"}
-    assert re.search(r"Sort .*num_value ASC.*\n.*hashpartitioning\(file_path, pos, 5\)", plans)
+    assert re.search(r"Sort .*num_value ASC.*\n.*Project .*\n.*hashpartitioning\(file_path, pos, 5\)", plans)
     assert "hashpartitioning(file_path, pos, block, 2), REPARTITION_BY_NUM" in plans
 
 
