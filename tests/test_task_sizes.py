@@ -3,11 +3,14 @@
 import re
 from functools import partial
 
+import numpy as np
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from swellmark.operators import partitioning
+from swellmark.operators.long_fft import amplitude_segments
 from swellmark.operators.observations import ObservationFiles
+from swellmark.operators.profiling import profile_files
 from swellmark.operators.sensors import agreement_with_neighbours
 from swellmark.plans import conversion, learning, observations, profiles, readings, synthesis, workflows
 from swellmark.sources.filesystem import Location
@@ -181,3 +184,36 @@ def test_a_long_basis_file_is_transformed_by_a_task_for_each_share_of_cells(plan
     plans = plans_of(synthesis.generate_from_basis_year)
     assert re.findall(r"_transform_whole(?s:.*?)hashpartitioning\((.*?)\)", plans) == ["file_path, pos, 5"]
     assert not re.search(r"hashpartitioning.*REPARTITION_BY_COL", plans)
+
+
+def steps_of(step, stop_at=None):
+    """A step of a physical plan and those below it, down to the steps named ``stop_at``."""
+    yield step
+    for child in map(step.children().apply, range(step.children().size())):
+        if child.nodeName() != stop_at:
+            yield from steps_of(child, stop_at)
+
+
+def test_no_task_holds_the_sorts_of_all_parts_of_a_profile(spark, settings):
+    settings("spark.sql.adaptive.enabled", "false")
+    lines = frame(spark, "csv_lines", LINES + file_lines("short.csv", [",x.1", "0,1", "3600,2"]))
+    profile = profile_files(ObservationFiles(lines, several_passes=True, long_file_lines=10))
+    plan = profile._jdf.queryExecution().executedPlan()
+    stages = [plan, *[step for step in steps_of(plan) if step.nodeName() == "Exchange"]]
+    assert max(sum(step.nodeName() == "Sort" for step in steps_of(stage, "Exchange")) for stage in stages) <= 2
+
+
+def test_a_whole_series_reaches_its_task_without_a_path_beside_each_value(spark, settings):
+    settings("spark.sql.adaptive.enabled", "false")
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    rng = np.random.default_rng(0)
+    series = rng.normal(size=(3, 2000))
+    samples = [(OBSERVED, pos, 2000, index, value) for (pos, index), value in np.ndenumerate(series)]
+    rng.shuffle(samples)
+    schema = "file_path string, pos int, n bigint, index bigint, value double"
+    segments = amplitude_segments(frame(spark, schema, samples).coalesce(2), 2000, 2)
+    amplitudes = [segment.amplitudes for segment in sorted(segments.collect())]
+    np.testing.assert_allclose(amplitudes, np.abs(np.fft.rfft(series)), atol=1e-8)
+    plan = segments._jdf.queryExecution().executedPlan()
+    shuffles = [step for step in steps_of(plan) if step.nodeName() == "Exchange"]
+    assert 0 < sum(step.metrics().apply("dataSize").value() for step in shuffles) < 20 * series.size
